@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import cleaning, cycles, engagement, funnel, opportunity, reasons, volumes
+from leadflow.config import new_run_dir
+from leadflow.operators import (
+    calls,
+    cleaning,
+    conversion_model,
+    cycles,
+    engagement,
+    funnel,
+    opportunity,
+    profiling,
+    quality,
+    reasons,
+    volumes,
+)
 from leadflow.sources.tables import read_raw
 
 
@@ -367,3 +380,143 @@ def recovery_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunity.recovery_projection(
         *(_t(spark, data_dir, n) for n in ("leads", "reasons", "interactions"))
     )
+
+
+# Call log ---------------------------------------------------------------------
+
+def lead_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each called lead's calls as one ordered list."""
+    return calls.lead_journey(_t(spark, data_dir, "interactions"))
+
+
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of consecutive call pairs by stage."""
+    return calls.stage_transitions(_t(spark, data_dir, "interactions"))
+
+
+def calls_per_lead_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the number of calls per lead."""
+    return calls.calls_per_lead_histogram(_t(spark, data_dir, "interactions"))
+
+
+def weekly_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per calendar week and outcome."""
+    return calls.weekly_call_volume(_t(spark, data_dir, "interactions"))
+
+
+def first_contact_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from assignment to the first successful call per junior manager."""
+    return calls.first_contact_delay(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
+def demo_to_followup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the first demo view to the first successful post-demo call."""
+    return calls.demo_to_followup_delay(_t(spark, data_dir, "demos"), _t(spark, data_dir, "interactions"))
+
+
+def top_called_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most-called leads."""
+    return calls.top_called_leads(_t(spark, data_dir, "interactions"))
+
+
+def approx_distinct_leads_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct leads per call stage."""
+    return calls.approx_distinct_leads_by_stage(_t(spark, data_dir, "interactions"))
+
+
+def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate watched-percentage quantiles per language."""
+    return calls.approx_watch_quantiles(_t(spark, data_dir, "demos"))
+
+
+def approx_time_to_convert_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median days from assignment to conversion per cycle."""
+    return calls.approx_time_to_convert_median(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
+def conversion_probability_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of eventually converting from each call stage."""
+    return conversion_model.conversion_probability_by_stage(_t(spark, data_dir, "interactions"))
+
+
+def lead_conversion_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-lead conversion score from a logistic regression."""
+    return conversion_model.lead_conversion_score(
+        *(_t(spark, data_dir, n) for n in ("leads", "assignments", "demos", "interactions"))
+    )
+
+
+# Profiling and quality ------------------------------------------------------------
+
+def _tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    names = names or ["leads", "demos", "reasons", "assignments", "interactions"]
+    return {n: _t(spark, data_dir, n) for n in names}
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the five raw tables."""
+    return profiling.profile_shape(_tables(spark, data_dir))
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every column of the five raw tables."""
+    return profiling.profile_nulls(_tables(spark, data_dir))
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and non-null count of every column."""
+    return profiling.profile_schema(_tables(spark, data_dir))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated lead ids in the lead and reason tables."""
+    return profiling.duplicate_keys(_tables(spark, data_dir, ["leads", "reasons"]))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully repeated rows per table."""
+    return profiling.duplicate_rows(_tables(spark, data_dir, ["demos", "reasons", "assignments", "interactions"]))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every integer column."""
+    return profiling.describe_numeric(_tables(spark, data_dir))
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every text column."""
+    return profiling.describe_categorical(_tables(spark, data_dir))
+
+
+def describe_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the parsed demo date."""
+    return profiling.describe_dates(_t(spark, data_dir, "demos"))
+
+
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of every column of leads, demos, calls and assignments."""
+    return profiling.distinct_values(_tables(spark, data_dir, ["leads", "demos", "interactions", "assignments"]))
+
+
+def profile_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of the five raw tables."""
+    return profiling.profile_all_tables(_tables(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of raw watched percentages."""
+    return profiling.box_stats(_t(spark, data_dir, "demos"))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child-table rows whose lead is missing, written to a quarantine folder too."""
+    tables = _tables(spark, data_dir)
+    quality.write_quarantine(quality.orphan_quarantine(tables), new_run_dir(spark, "orphan_rows"))
+    return quality.orphan_rows(tables)
+
+
+def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each value rule, written to a quarantine folder too."""
+    tables = _tables(spark, data_dir, ["leads", "demos", "assignments", "interactions"])
+    quality.write_quarantine(quality.invalid_quarantine(tables), new_run_dir(spark, "invalid_rows"))
+    return quality.invalid_rows(tables)

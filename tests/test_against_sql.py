@@ -6,7 +6,18 @@ repeated rows and repeated keys.
 
 import pytest
 
-from leadflow.operators import cleaning, cycles, engagement, funnel, opportunity, reasons, volumes
+from leadflow.operators import (
+    calls,
+    cleaning,
+    cycles,
+    engagement,
+    funnel,
+    opportunity,
+    profiling,
+    quality,
+    reasons,
+    volumes,
+)
 from leadflow.plans import jobs
 from oracle import assert_same
 
@@ -72,6 +83,21 @@ CASES = {
     "dropped_before_demo": (jobs.dropped_before_demo, opportunity.DROPPED_BEFORE_DEMO_SQL),
     "missed_followups": (jobs.missed_followups, opportunity.MISSED_FOLLOWUPS_SQL),
     "recovery_sizing": (jobs.recovery_sizing, opportunity.RECOVERY_SIZING_SQL),
+    "calls_per_lead_histogram": (jobs.calls_per_lead_histogram, calls.CALLS_PER_LEAD_HISTOGRAM_SQL),
+    "stage_transitions": (jobs.stage_transitions, calls.STAGE_TRANSITIONS_SQL),
+    "weekly_call_volume": (jobs.weekly_call_volume, calls.WEEKLY_CALL_VOLUME_SQL),
+    "first_contact_delay": (jobs.first_contact_delay, calls.FIRST_CONTACT_DELAY_SQL),
+    "demo_to_followup_delay": (jobs.demo_to_followup_delay, calls.DEMO_TO_FOLLOWUP_DELAY_SQL),
+    "top_called_leads": (jobs.top_called_leads, calls.TOP_CALLED_LEADS_SQL),
+    "profile_shape": (jobs.profile_shape, profiling.PROFILE_SHAPE_SQL),
+    "profile_nulls": (jobs.profile_nulls, profiling.PROFILE_NULLS_SQL),
+    "duplicate_keys": (jobs.duplicate_keys, profiling.DUPLICATE_KEYS_SQL),
+    "duplicate_rows": (jobs.duplicate_rows, profiling.DUPLICATE_ROWS_SQL),
+    "describe_numeric": (jobs.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
+    "describe_categorical": (jobs.describe_categorical, profiling.DESCRIBE_CATEGORICAL_SQL),
+    "box_stats": (jobs.box_stats, profiling.BOX_STATS_SQL),
+    "orphan_rows": (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
+    "invalid_rows": (jobs.invalid_rows, quality.INVALID_ROWS_SQL),
 }
 
 
