@@ -22,6 +22,7 @@ from leadflow.operators import (
     reasons,
     volumes,
 )
+from leadflow.sources import catalog
 from leadflow.sources.tables import read_raw
 
 
@@ -520,3 +521,13 @@ def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir, ["leads", "demos", "assignments", "interactions"])
     quality.write_quarantine(quality.invalid_quarantine(tables), new_run_dir(spark, "invalid_rows"))
     return quality.invalid_rows(tables)
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the leads twice to a new named table and read it back."""
+    run = new_run_dir(spark, "table_append")
+    name = "leads_" + run.rsplit("run-", 1)[1]
+    leads = _t(spark, data_dir, "leads")
+    for _ in range(2):
+        catalog.write_table(leads, name, mode="append", path=f"{run}/{name}")
+    return catalog.read_table(spark, name)
