@@ -27,8 +27,11 @@ def stage_rank(stage: Column) -> Column:
 
 
 def stage_name(rank: Column) -> Column:
-    """Inverse of :func:`stage_rank`."""
-    return F.element_at(F.array(*[F.lit(s) for s in STAGES]), rank)
+    """Inverse of :func:`stage_rank`; null for a null rank."""
+    expr = F.lit(None).cast("string")
+    for r, name in reversed(list(enumerate(STAGES, start=1))):
+        expr = F.when(rank == r, F.lit(name)).otherwise(expr)
+    return expr
 
 
 def is_successful(status: Column) -> Column:

@@ -21,15 +21,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV text that :func:`read_csv` reads back unchanged."""
+    """Write headed CSV text that :func:`read_csv` reads back unchanged.
+
+    Spaces around values are kept (Spark trims them by default when writing).
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("timeZone", "UTC")
         .csv(path)
