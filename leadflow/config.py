@@ -33,16 +33,15 @@ def build_session(master: str | None = None, app_name: str = "leadflow", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Jobs
-    that persist tables, progress or streaming state write below it, so
-    every executor and a restarted driver see the same files.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``), so
+    every executor and a restarted driver see the same files.  When that
+    is not set, the session's warehouse folder (``spark.sql.warehouse.dir``),
+    where the catalog keeps its tables, is used instead.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder that every executor can reach"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir") + "/leadflow-work"
     return folder.rstrip("/")
 
 

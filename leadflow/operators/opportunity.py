@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct
 from leadflow.functions.stages import REASON_INTERESTED, REASON_TO_CONVERT
+from leadflow.functions.text import canonical_reason
 from leadflow.operators.cleaning import canonical_reason_sql, merge_reason_spellings
 from leadflow.operators.funnel import converted_leads
-from leadflow.operators.reasons import CONSIDER, CONVERT, DEMO, recoverable_by_reason
+from leadflow.operators.reasons import CONSIDER, CONVERT, DEMO
 
 
 def dropped_before_demo(leads: DataFrame, demos: DataFrame) -> DataFrame:
@@ -46,15 +47,25 @@ def missed_followups(interactions: DataFrame) -> DataFrame:
 
 
 def recovery_sizing(leads: DataFrame, demos: DataFrame, reasons: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The recoverable groups side by side in one row."""
-    raw = recoverable_by_reason(reasons).select(F.col("potential_conversions").alias("affordability_raw"))
-    merged = recoverable_by_reason(merge_reason_spellings(reasons)).select(
-        F.col("potential_conversions").alias("affordability_merged")
+    """The recoverable groups side by side in one row.
+
+    The reason table is scanned once: one partial aggregation per lead
+    decides both the exact-spelling and the merged-spelling test.
+    """
+    raw = F.lit(False)
+    merged = F.lit(False)
+    for c in (DEMO, CONSIDER, CONVERT):
+        raw = raw | F.coalesce(F.col(c) == "Can't afford", F.lit(False))
+        merged = merged | F.coalesce(canonical_reason(F.col(c)) == "Can't afford", F.lit(False))
+    affordability = (
+        reasons.where(F.col("lead_id").isNotNull() & merged)
+        .groupBy("lead_id")
+        .agg(F.bool_or(raw).alias("raw"))
+        .agg(F.count_if("raw").alias("affordability_raw"), F.count("*").alias("affordability_merged"))
     )
     return (
         dropped_before_demo(leads, demos)
-        .crossJoin(raw)
-        .crossJoin(merged)
+        .crossJoin(affordability)
         .crossJoin(missed_followups(interactions))
     )
 
