@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.config import new_run_dir
-from leadflow.functions.dates import parse_date_text
 from leadflow.operators.cleaning import clean_table, split_by_date_validity
 from leadflow.schemas import DATE_COLUMNS, RAW_TABLES
 from leadflow.sources.committed import read_unit, write_once
@@ -117,7 +116,3 @@ def as_date_text(df: DataFrame) -> DataFrame:
         {c: F.date_format(F.col(c), "M/d/yyyy") for c in df.columns if c in DATE_COLUMNS.values()}
     )
 
-
-def text_dates_roundtrip(df: DataFrame, col: str) -> DataFrame:
-    """Parse then format a date column; valid texts come back in ``M/d/yyyy`` form."""
-    return df.withColumn(col, F.date_format(parse_date_text(F.col(col)), "M/d/yyyy"))

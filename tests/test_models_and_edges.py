@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct
-from leadflow.operators import calls, conversion_model, funnel, opportunity, profiling
+from leadflow.operators import calls, funnel, opportunity, profiling
 from leadflow.operators.cleaning import impute_watch, parse_dates
 from leadflow.plans import jobs
 from leadflow.schemas import DEMOS, INTERACTIONS, LEADS
@@ -223,3 +223,21 @@ def test_invalid_dates_are_null_in_lenient_parse(spark):
     )
     got = [r.demo_watched_date for r in parse_dates(df, ["demo_watched_date"]).collect()]
     assert [str(g) if g else None for g in got] == ["2022-01-04", None, None, None, None]
+
+
+def test_approx_time_to_convert_median_rank_bound(spark, odd_dir):
+    from leadflow.functions.dates import parse_date_text
+
+    a = read_raw(spark, odd_dir, "assignments").where("cycle IS NOT NULL").select(
+        "cycle", "lead_id", parse_date_text(F.col("assigned_date")).alias("d")).where("d IS NOT NULL")
+    starts = a.groupBy("cycle", "lead_id").agg(F.min("d").alias("s"))
+    ends = (read_raw(spark, odd_dir, "interactions").where("lead_stage = 'conversion'")
+            .select("lead_id", parse_date_text(F.col("call_done_date")).alias("e")).where("e IS NOT NULL")
+            .groupBy("lead_id").agg(F.min("e").alias("e")))
+    days = starts.join(ends, "lead_id").select("cycle", F.datediff("e", "s").alias("x")).toPandas()
+    rows = jobs.approx_time_to_convert_median(spark, odd_dir).collect()
+    assert {r.cycle for r in rows} == set(days["cycle"])
+    for r in rows:
+        vals = list(days[days["cycle"] == r.cycle]["x"])
+        assert r.n_converted == len(vals)
+        assert rank_ok(vals, r.median_days, 0.5)
