@@ -6,13 +6,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the funnel jobs: adaptive execution re-plans joins
-# and coalesces small shuffle partitions at run time, and splits skewed
-# join partitions (one house lead holds a large share of the call log).
+# Settings that suit the funnel jobs on a large cluster.  Adaptive
+# execution re-plans joins from measured sizes (a join side is broadcast
+# only when it is measured to be small), coalesces small shuffle
+# partitions and splits skewed ones: one house lead holds a large share of
+# the call log.  The shuffle starts wide and is coalesced down to about
+# 256 MB per partition, and scans read about 256 MB per task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

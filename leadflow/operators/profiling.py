@@ -386,3 +386,38 @@ SELECT q1, median, q3, min(v) FILTER (WHERE v >= lo) AS whisker_low, max(v) FILT
        count(*) FILTER (WHERE v < lo OR v > hi) AS n_outliers
 FROM v, f GROUP BY q1, median, q3
 """
+
+# DuckDB type names of the raw columns as Spark names them.
+_SPARK_TYPE_SQL = (
+    "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' "
+    "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"
+)
+PROFILE_SCHEMA_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"(SELECT {_SPARK_TYPE_SQL} FROM information_schema.columns WHERE table_name = '{t}' AND column_name = '{c}')"
+    f" AS data_type, count({c}) AS n_non_null FROM {t}"
+    for t in _TABLES for i, c in enumerate(_COLUMNS[t])
+)
+
+
+def _text_sql(c: str) -> str:
+    if c == "logged_at":
+        return (
+            "regexp_replace(regexp_replace(strftime(timezone('UTC', logged_at), '%Y-%m-%d %H:%M:%S.%f'), "
+            "'0+$', ''), '\\.$', '')"
+        )
+    return f"CAST({c} AS VARCHAR)"
+
+
+DISTINCT_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, {_text_sql(c)} AS value FROM {t}"
+    for t in ["leads", "demos", "interactions", "assignments"] for c in _COLUMNS[t]
+)
+PROFILE_ALL_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"(SELECT {_SPARK_TYPE_SQL} FROM information_schema.columns WHERE table_name = '{t}' AND column_name = '{c}')"
+    f" AS data_type, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_duplicate_rows FROM {t}"
+    for t in _TABLES for i, c in enumerate(_COLUMNS[t])
+)

@@ -96,6 +96,9 @@ CASES = {
     "describe_numeric": (jobs.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
     "describe_categorical": (jobs.describe_categorical, profiling.DESCRIBE_CATEGORICAL_SQL),
     "box_stats": (jobs.box_stats, profiling.BOX_STATS_SQL),
+    "profile_schema": (jobs.profile_schema, profiling.PROFILE_SCHEMA_SQL),
+    "distinct_values": (jobs.distinct_values, profiling.DISTINCT_VALUES_SQL),
+    "profile_all_tables": (jobs.profile_all_tables, profiling.PROFILE_ALL_TABLES_SQL),
     "orphan_rows": (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
     "invalid_rows": (jobs.invalid_rows, quality.INVALID_ROWS_SQL),
 }
