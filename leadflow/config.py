@@ -29,9 +29,13 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "leadflow", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(RECOMMENDED_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+        if master.startswith("local"):
+            # One machine: a shuffle as wide as a cluster's only adds tasks.
+            settings["spark.sql.shuffle.partitions"] = "16"
+    for key, value in {**settings, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

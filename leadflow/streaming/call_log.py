@@ -8,9 +8,12 @@ so a stopped job resumes after the last committed micro-batch:
   the Parquet file sink, whose commit log makes each micro-batch appear
   exactly once, never overwritten and never repeated.
 * :func:`upsert_lead_status` merges each micro-batch into a status table
-  keyed by ``lead_id``.  Version ``k`` of the table is version ``k-1``
-  merged with micro-batch ``k`` and written once; a replayed micro-batch
-  finds its version already committed and is skipped.
+  keyed by ``lead_id``, merge-on-read: micro-batch ``k`` appends only its
+  own per-lead partial status (``delta/b=k``), so its cost follows the
+  batch, not the table; every ``compact_every`` batches the deltas are
+  folded into a new base (``base/b=k``).  Readers merge the newest base
+  with the deltas after it.  Every unit is written once under its batch
+  id, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -93,42 +96,56 @@ def status_view(status: DataFrame) -> DataFrame:
     )
 
 
-def _version(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
+def _unit(kind: str, batch_id: int) -> str:
+    return f"{kind}/b={batch_id:012d}"
 
 
-def latest_status(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The newest committed version of the status table, or None."""
-    versions = committed_units(spark, state_dir, "v=")
-    return read_unit(spark, versions[-1]) if versions else None
+def _batch_of(unit: str) -> int:
+    return int(unit.rsplit("b=", 1)[1])
 
 
-def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the status table exactly once."""
-    unit = f"{state_dir}/{_version(batch_id)}"
-    earlier = [u for u in committed_units(spark, state_dir, "v=") if u < unit]
-    if unit in committed_units(spark, state_dir, "v="):
-        return
-    partial = summarize_calls(batch)
-    merged = merge_status(read_unit(spark, earlier[-1]), partial) if earlier else partial
-    write_once(merged, unit)
+def current_status(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame | None:
+    """The merged status over every committed batch (up to batch ``upto``), or None.
+
+    It is the newest base merged with the deltas written after it.
+    """
+    bases = [u for u in committed_units(spark, f"{state_dir}/base", "b=") if upto is None or _batch_of(u) <= upto]
+    since = _batch_of(bases[-1]) if bases else -1
+    deltas = [
+        u for u in committed_units(spark, f"{state_dir}/delta", "b=")
+        if since < _batch_of(u) and (upto is None or _batch_of(u) <= upto)
+    ]
+    parts = ([read_unit(spark, bases[-1])] if bases else []) + [read_unit(spark, u) for u in deltas]
+    if not parts:
+        return None
+    return merge_status(*parts) if len(parts) > 1 else parts[0]
+
+
+def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int,
+                compact_every: int = 16) -> None:
+    """Record one micro-batch exactly once; fold the deltas into a base every ``compact_every`` batches."""
+    write_once(summarize_calls(batch), f"{state_dir}/{_unit('delta', batch_id)}")
+    if (batch_id + 1) % compact_every == 0:
+        write_once(current_status(spark, state_dir, upto=batch_id), f"{state_dir}/{_unit('base', batch_id)}")
 
 
 def upsert_lead_status(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Merge every arrived micro-batch into the status table; return the newest version."""
+                       files_per_batch: int = 1, compact_every: int = 16) -> DataFrame:
+    """Merge every arrived micro-batch into the status table; return the merged table."""
     query = (
         read_call_stream(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, state_dir, df, batch_id))
+        .writeStream.foreachBatch(
+            lambda df, batch_id: merge_batch(spark, state_dir, df, batch_id, compact_every)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    latest = latest_status(spark, state_dir)
-    if latest is None:
-        latest = summarize_calls(spark.createDataFrame([], INTERACTIONS))
-    return status_view(latest)
+    status = current_status(spark, state_dir)
+    if status is None:
+        status = summarize_calls(spark.createDataFrame([], INTERACTIONS))
+    return status_view(status)
 
 
 def lead_status(interactions: DataFrame) -> DataFrame:

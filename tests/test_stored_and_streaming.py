@@ -152,6 +152,15 @@ def test_lead_status_upsert_equals_one_pass(spark, odd_dir):
     assert multiset(streamed) == multiset(call_log.lead_status(calls))
 
 
+def test_lead_status_compaction_keeps_the_result(spark, odd_dir):
+    run, calls = make_landing(spark, odd_dir, parts=5)
+    streamed = call_log.upsert_lead_status(
+        spark, f"{run}/landing/*", f"{run}/status", f"{run}/ckpt", compact_every=2
+    )
+    assert multiset(streamed) == multiset(call_log.lead_status(calls))
+    assert committed_attempt(spark, f"{run}/status/base/b=000000000003") is not None
+
+
 def test_lead_status_furthest_stage_rule(spark):
     # Made-up call rows for the test.
     rows = [
