@@ -85,17 +85,28 @@ def education_group(education: Column) -> Column:
     )
 
 
+def lead_marks(df: DataFrame, name: str) -> DataFrame:
+    """A table's lead ids as ``lead_id`` plus a true flag called ``name``."""
+    return df.select(LEAD, F.lit(True).alias(name))
+
+
 def funnel_counts(leads: DataFrame, demos: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Four independent distinct counts: leads, demo viewers, interested, converted."""
-    total = leads.agg(F.count_distinct(LEAD).alias("total_leads"))
-    aware = demos.agg(F.count_distinct(LEAD).alias("awareness_leads"))
-    calls = any_per_lead(
-        call_flags(interactions, interested=is_interested(), converted=is_conversion_stage())
-    ).agg(
+    """Four independent distinct counts: leads, demo viewers, interested, converted.
+
+    The three tables are reduced together: one union and one ``groupBy``
+    per lead give every lead's memberships, then one aggregate counts them.
+    """
+    per_lead = any_per_lead(
+        lead_marks(leads, "in_leads"),
+        lead_marks(demos, "in_demos"),
+        call_flags(interactions, interested=is_interested(), converted=is_conversion_stage()),
+    )
+    return per_lead.agg(
+        F.count_if("in_leads").alias("total_leads"),
+        F.count_if("in_demos").alias("awareness_leads"),
         F.count_if("interested").alias("consideration_leads"),
         F.count_if("converted").alias("conversion_leads"),
     )
-    return total.crossJoin(aware).crossJoin(calls)
 
 
 def drop_rates(counts: DataFrame) -> DataFrame:
@@ -126,10 +137,11 @@ def funnel_summary(leads: DataFrame, demos: DataFrame, interactions: DataFrame)
 
 def conversion_rate(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Converted leads (any lead with a conversion-stage call) over distinct leads."""
-    total = leads.agg(F.count_distinct(LEAD).alias("total"))
-    converted = converted_leads(interactions).agg(F.count("*").alias("converted"))
-    return total.crossJoin(converted).select(
-        pct(F.col("converted"), F.col("total")).alias("conversion_rate")
+    per_lead = any_per_lead(
+        lead_marks(leads, "in_leads"), call_flags(interactions, converted=is_conversion_stage())
+    )
+    return per_lead.agg(
+        pct(F.count_if("converted"), F.count_if("in_leads")).alias("conversion_rate")
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leadflow.functions.metrics import pct
 from leadflow.functions.stages import REASON_INTERESTED, REASON_TO_CONVERT
 from leadflow.functions.text import canonical_reason
-from leadflow.operators.cleaning import canonical_reason_sql, merge_reason_spellings
-from leadflow.operators.funnel import converted_leads
+from leadflow.operators.cleaning import canonical_reason_sql
+from leadflow.operators.funnel import any_per_lead, call_flags, lead_marks
 from leadflow.operators.reasons import CONSIDER, CONVERT, DEMO
 
 
@@ -46,27 +46,43 @@ def missed_followups(interactions: DataFrame) -> DataFrame:
     return missed_followup_leads(interactions).agg(F.count("*").alias("missed_followups"))
 
 
-def recovery_sizing(leads: DataFrame, demos: DataFrame, reasons: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The recoverable groups side by side in one row.
-
-    The reason table is scanned once: one partial aggregation per lead
-    decides both the exact-spelling and the merged-spelling test.
-    """
+def _affordability_flags(reasons: DataFrame) -> DataFrame:
+    """Reason rows as ``lead_id`` plus: cites affordability exactly, after merging spellings."""
     raw = F.lit(False)
     merged = F.lit(False)
     for c in (DEMO, CONSIDER, CONVERT):
         raw = raw | F.coalesce(F.col(c) == "Can't afford", F.lit(False))
         merged = merged | F.coalesce(canonical_reason(F.col(c)) == "Can't afford", F.lit(False))
-    affordability = (
-        reasons.where(F.col("lead_id").isNotNull() & merged)
-        .groupBy("lead_id")
-        .agg(F.bool_or(raw).alias("raw"))
-        .agg(F.count_if("raw").alias("affordability_raw"), F.count("*").alias("affordability_merged"))
+    return reasons.select("lead_id", raw.alias("afford_raw"), merged.alias("afford_merged"))
+
+
+def _followup_flags(interactions: DataFrame) -> DataFrame:
+    interested = (F.col("lead_stage") == "consideration") & (F.col("call_reason") == REASON_INTERESTED)
+    return call_flags(
+        interactions,
+        interested=interested,
+        followed=F.col("call_reason") == REASON_TO_CONVERT,
+        converted=F.col("lead_stage") == "conversion",
     )
-    return (
-        dropped_before_demo(leads, demos)
-        .crossJoin(affordability)
-        .crossJoin(missed_followups(interactions))
+
+
+def recovery_sizing(leads: DataFrame, demos: DataFrame, reasons: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The recoverable groups side by side in one row.
+
+    All four tables are reduced together by one union and one ``groupBy``
+    per lead; a final aggregate counts each group.
+    """
+    per_lead = any_per_lead(
+        lead_marks(leads, "in_leads"),
+        lead_marks(demos, "in_demos"),
+        _affordability_flags(reasons),
+        _followup_flags(interactions),
+    )
+    return per_lead.agg(
+        F.count_if(F.col("in_leads") & ~F.col("in_demos")).alias("dropped_before_demo"),
+        F.count_if("afford_raw").alias("affordability_raw"),
+        F.count_if("afford_merged").alias("affordability_merged"),
+        F.count_if(F.col("interested") & ~F.col("followed")).alias("missed_followups"),
     )
 
 
@@ -78,36 +94,34 @@ def recovery_projection(
 ) -> DataFrame:
     """Conversions won back if ``recovery_rate`` of each recoverable group converts.
 
-    Levers: leads who cited affordability at any stage (a pricing change)
-    and interested leads never followed up (a follow-up change).  A lead in
-    both groups is counted once in the combined row.  The uplift is the
-    projected extra conversions as a percentage of today's conversions.
+    Levers: unconverted leads who cited affordability at any stage (a
+    pricing change) and unconverted interested leads never followed up (a
+    follow-up change); ``combined`` counts a lead in both once.  The uplift
+    is the projected extra conversions as a percentage of today's
+    conversions.  Only leads of the lead table count.
     """
-    known = leads.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
-    converted = converted_leads(interactions)
-    cited = F.lit(False)
-    for c in (DEMO, CONSIDER, CONVERT):
-        cited = cited | F.coalesce(F.col(c) == "Can't afford", F.lit(False))
-    pricing = (
-        merge_reason_spellings(reasons).where(cited).select("lead_id").distinct()
-        .join(known, "lead_id", "left_semi")
-        .join(converted, "lead_id", "left_anti")
-        .withColumn("lever", F.lit("pricing"))
-    )
-    followup = (
-        missed_followup_leads(interactions)
-        .join(known, "lead_id", "left_semi")
-        .join(converted, "lead_id", "left_anti")
-        .withColumn("lever", F.lit("followup"))
+    per_lead = any_per_lead(
+        lead_marks(leads, "in_leads"), _affordability_flags(reasons), _followup_flags(interactions)
+    ).where("in_leads")
+    open_lead = ~F.col("converted")
+    pricing = open_lead & F.col("afford_merged")
+    followup = open_lead & F.col("interested") & ~F.col("followed")
+    totals = per_lead.agg(
+        F.count_if("converted").alias("current_conversions"),
+        F.count_if(pricing).alias("pricing"),
+        F.count_if(followup).alias("followup"),
+        F.count_if(pricing | followup).alias("combined"),
     )
-    per_lever = pricing.unionByName(followup)
-    both = per_lever.select("lead_id").distinct().withColumn("lever", F.lit("combined"))
-    current = converted.join(known, "lead_id", "left_semi").agg(F.count("*").alias("current_conversions"))
-    sized = per_lever.unionByName(both).groupBy("lever").agg(F.count("*").alias("recoverable_leads"))
+    levers = totals.select(
+        "current_conversions",
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("lever"), F.col(n).alias("recoverable_leads"))
+                      for n in ("pricing", "followup", "combined")])
+        ).alias("l"),
+    ).select("l.lever", "l.recoverable_leads", "current_conversions")
     projected = F.round(F.col("recoverable_leads") * F.lit(recovery_rate)).cast("long")
     return (
-        sized.crossJoin(current)
-        .withColumn("recovery_rate", F.lit(recovery_rate))
+        levers.withColumn("recovery_rate", F.lit(recovery_rate))
         .withColumn("projected_conversions", projected)
         .withColumn("uplift_pct", pct(F.col("projected_conversions"), F.col("current_conversions")))
         .withColumn(

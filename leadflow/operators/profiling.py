@@ -11,6 +11,7 @@ rank, and only the values inside the bracket are ranked exactly.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,10 +87,13 @@ def duplicate_keys(tables: dict[str, DataFrame], key: str = "lead_id") -> DataFr
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows minus distinct whole rows (nulls equal nulls), as one row."""
-    rows = df.agg(F.count("*").alias("_rows"))
-    distinct_rows = df.distinct().agg(F.count("*").alias("_distinct"))
-    return rows.crossJoin(distinct_rows).select((F.col("_rows") - F.col("_distinct")).alias("n_duplicates"))
+    """Rows minus distinct whole rows (nulls equal nulls), as one row.
+
+    Grouping by every column collapses copies map-side, so a row repeated
+    very many times costs one partial row per task.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("n_duplicates"))
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,64 +102,86 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float], exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Linearly interpolated quantiles of ``v`` per key: position (n-1)*q.
+def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
+                    exact_below: int = EXACT_BELOW) -> dict[tuple, list[float]]:
+    """Linearly interpolated quantiles of ``v`` per group of ``keys``: position (n-1)*q.
+
+    ``values`` has the ``keys`` and a double column ``v``; the keys must
+    form few groups (such as column names), because the result is a small
+    dict ``{key values: [quantile per q]}``.  No group is ever sorted whole:
 
-    ``values`` has the ``keys`` and a double column ``v`` (nulls dropped).
-    Output: the keys, ``n`` and one column ``q{i}`` per quantile.  For large
-    groups the sketch bracket [lo, hi] is proven to contain the order
-    statistics at ranks floor and ceil of the position, so only those
-    values are sorted, per (key, quantile).
+    1. One aggregate gives, per group, the count and a bracket [lo, hi] per
+       quantile: the whole range for groups under ``exact_below`` values,
+       else sketch quantiles at q -/+ BRACKET, which provably enclose the
+       order statistics at ranks floor and ceil of the position.
+    2. One aggregate counts the values below each bracket.
+    3. Only the values inside a bracket are ranked (one window partition per
+       bracket), and the two order statistics are read off.
     """
-    probs = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-BRACKET, BRACKET)})
     v = values.where(F.col("v").isNotNull())
+    probs = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-BRACKET, BRACKET)})
     stats = v.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.min("v").alias("_min"),
         F.max("v").alias("_max"),
         F.percentile_approx("v", probs, SKETCH_ACCURACY).alias("_sketch"),
+    ).collect()
+
+    def at(row, p: float) -> float:
+        return row["_sketch"][probs.index(min(1.0, max(0.0, p)))]
+
+    def in_group(key_values) -> Column:
+        cond = F.lit(True)
+        for k, val in zip(keys, key_values):
+            cond = cond & F.col(k).eqNullSafe(F.lit(val))
+        return cond
+
+    brackets = []
+    for row in stats:
+        small = row["n"] < exact_below
+        for q in qs:
+            lo = row["_min"] if small else at(row, q - BRACKET)
+            hi = row["_max"] if small else at(row, q + BRACKET)
+            brackets.append((tuple(row[k] for k in keys), (row["n"] - 1) * q, lo, hi))
+    if not brackets:
+        return {}
+    below = v.agg(
+        *[F.count_if(in_group(kv) & (F.col("v") < F.lit(lo))).alias(f"b{j}")
+          for j, (kv, _, lo, _) in enumerate(brackets)]
+    ).first()
+    inside = v.select(
+        "v",
+        F.explode(F.filter(
+            F.array(*[
+                F.when(in_group(kv) & F.col("v").between(F.lit(lo), F.lit(hi)), F.lit(j))
+                for j, (kv, _, lo, hi) in enumerate(brackets)
+            ]),
+            lambda x: x.isNotNull(),
+        )).alias("_j"),
     )
-
-    def at(p: float) -> Column:
-        return F.col("_sketch")[probs.index(min(1.0, max(0.0, p)))]
-
-    small = F.col("n") < exact_below
-    brackets = stats.select(
-        *keys,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        ((F.col("n") - 1).cast("double") * F.lit(q)).alias("pos"),
-                        F.when(small, F.col("_min")).otherwise(at(q - BRACKET)).alias("lo"),
-                        F.when(small, F.col("_max")).otherwise(at(q + BRACKET)).alias("hi"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
-            )
-        ).alias("b"),
-    ).select(*keys, "n", "b.*")
-    # Brackets are one row per (key, quantile), so the join broadcasts them.
-    joined = v.join(F.broadcast(brackets), keys)
-    below = joined.groupBy(*keys, "qi").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    ranked = inside.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*keys, "qi").orderBy("v")) - 1
-    ).join(below, [*keys, "qi"])
-    lo_rank = F.floor("pos") - F.col("below")
-    hi_rank = F.ceil("pos") - F.col("below")
-    picked = ranked.where((F.col("_r") == lo_rank) | (F.col("_r") == hi_rank)).groupBy(*keys, "qi", "pos").agg(
-        F.min("v").alias("v_lo"), F.max("v").alias("v_hi")
-    )
-    frac = F.col("pos") - F.floor("pos")
-    interpolated = picked.select(
-        *keys, "qi", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias("value")
-    )
-    wide = interpolated.groupBy(*keys).pivot("qi", list(range(len(qs)))).agg(F.first("value"))
-    wide = wide.select(*keys, *[F.col(str(i)).alias(f"q{i}") for i in range(len(qs))])
-    return stats.select(*keys, "n").join(wide, keys, "left")
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_j").orderBy("v")) - 1)
+    wanted = F.lit(False)
+    for j, (_, pos, _, _) in enumerate(brackets):
+        ranks = {math.floor(pos) - below[f"b{j}"], math.ceil(pos) - below[f"b{j}"]}
+        wanted = wanted | ((F.col("_j") == j) & F.col("_r").isin(sorted(ranks)))
+    order_stats = {(r["_j"], r["_r"]): r["v"] for r in ranked.where(wanted).select("_j", "_r", "v").collect()}
+    result: dict[tuple, list[float]] = {}
+    for j, (kv, pos, _, _) in enumerate(brackets):
+        v_lo = order_stats[(j, math.floor(pos) - below[f"b{j}"])]
+        v_hi = order_stats[(j, math.ceil(pos) - below[f"b{j}"])]
+        result.setdefault(kv, []).append(v_lo + (v_hi - v_lo) * (pos - math.floor(pos)))
+    return result
+
+
+def by_group(keys: list[str], per_group: dict[tuple, list[float]], i: int) -> Column:
+    """The ``i``-th value of :func:`exact_quantiles` for each row's group, as a column."""
+    expr = F.lit(None).cast("double")
+    for kv, vals in per_group.items():
+        cond = F.lit(True)
+        for k, val in zip(keys, kv):
+            cond = cond & F.col(k).eqNullSafe(F.lit(val))
+        expr = F.when(cond, F.lit(vals[i])).otherwise(expr)
+    return expr
 
 
 NUMERIC_TYPES = (IntegerType, LongType)
@@ -179,6 +205,7 @@ def describe_numeric(tables: dict[str, DataFrame], exact_below: int = EXACT_BELO
     """Count, mean, sample deviation, extremes and quartiles of every integer column."""
     long = numeric_long(tables).where(F.col("v").isNotNull())
     keys = ["table_name", "column_name"]
+    quarts = exact_quantiles(long, keys, [0.25, 0.5, 0.75], exact_below)
     basic = long.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.avg("v").alias("mean"),
@@ -186,10 +213,10 @@ def describe_numeric(tables: dict[str, DataFrame], exact_below: int = EXACT_BELO
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    quarts = exact_quantiles(long, keys, [0.25, 0.5, 0.75], exact_below).drop("n")
-    return basic.join(quarts, keys).select(
+    return basic.select(
         *keys, "n", "mean", "std", "min",
-        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
+        *[by_group(keys, quarts, i).alias(name) for i, name in enumerate(["p25", "p50", "p75"])],
+        "max",
     )
 
 
@@ -208,16 +235,18 @@ def describe_dates(demos: DataFrame, col: str = "demo_watched_date", exact_below
         F.lit(col).alias("column_name"),
         F.unix_date(parse_date_text(F.col(col))).cast("double").alias("v"),
     ).where(F.col("v").isNotNull())
+    quarts = exact_quantiles(days, ["column_name"], [0.25, 0.5, 0.75], exact_below)
     basic = days.groupBy("column_name").agg(
         F.count("*").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
     )
-    quarts = exact_quantiles(days, ["column_name"], [0.25, 0.5, 0.75], exact_below).drop("n")
-    joined = basic.join(quarts, "column_name")
-    return joined.select(
+    quartile = {name: by_group(["column_name"], quarts, i) for i, name in enumerate(["p25", "p50", "p75"])}
+    return basic.select(
         "column_name",
         "n",
-        *[_days_to_ntz(F.col(c)).alias(a) for c, a in
-          [("mean", "mean"), ("min", "min"), ("q0", "p25"), ("q1", "p50"), ("q2", "p75"), ("max", "max")]],
+        _days_to_ntz(F.col("mean")).alias("mean"),
+        _days_to_ntz(F.col("min")).alias("min"),
+        *[_days_to_ntz(quartile[n]).alias(n) for n in ["p25", "p50", "p75"]],
+        _days_to_ntz(F.col("max")).alias("max"),
     )
 
 
@@ -318,16 +347,24 @@ def box_stats(demos: DataFrame, col: str = "watched_percentage", whis: float = 1
     values = demos.select(F.lit(col).alias("column_name"), F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull()
     )
-    q = exact_quantiles(values, ["column_name"], [0.25, 0.5, 0.75], exact_below).select(
-        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fenced = q.withColumn("_low", F.col("q1") - whis * iqr).withColumn("_high", F.col("q3") + whis * iqr)
-    joined = values.join(F.broadcast(fenced), "column_name")
-    return joined.groupBy("q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("_low"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_high"), F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < F.col("_low")) | (F.col("v") > F.col("_high"))).alias("n_outliers"),
+    quarts = exact_quantiles(values, ["column_name"], [0.25, 0.5, 0.75], exact_below)
+    if not quarts:
+        q1 = median = q3 = None
+        low = high = None
+    else:
+        q1, median, q3 = quarts[(col,)]
+        low, high = q1 - whis * (q3 - q1), q3 + whis * (q3 - q1)
+
+    def lit(x):
+        return F.lit(x).cast("double")
+
+    return values.agg(
+        lit(q1).alias("q1"),
+        lit(median).alias("median"),
+        lit(q3).alias("q3"),
+        F.min(F.when(F.col("v") >= lit(low), F.col("v"))).alias("whisker_low"),
+        F.max(F.when(F.col("v") <= lit(high), F.col("v"))).alias("whisker_high"),
+        F.count_if((F.col("v") < lit(low)) | (F.col("v") > lit(high))).alias("n_outliers"),
     )
 
 

@@ -54,15 +54,14 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
             kept, rejected = raw, raw.limit(0)
         write_once(kept, table_unit, PARTITION_COLUMNS.get(name))
         write_once(_quarantine_rows(name, rejected), quarantine_unit)
-        written = read_unit(spark, table_unit).agg(F.count("*").alias("rows_written"))
-        rejected_n = read_unit(spark, quarantine_unit).agg(F.count("*").alias("rows_rejected"))
+        written = read_unit(spark, table_unit).select(F.lit(True).alias("_written"))
+        rejected_rows = read_unit(spark, quarantine_unit).select(F.lit(False).alias("_written"))
         reports.append(
-            written.crossJoin(rejected_n).select(
-                F.lit(name).alias("table_name"),
-                (F.col("rows_written") + F.col("rows_rejected")).alias("rows_read"),
-                "rows_written",
-                "rows_rejected",
-            )
+            written.unionByName(rejected_rows).agg(
+                F.count("*").alias("rows_read"),
+                F.count_if("_written").alias("rows_written"),
+                F.count_if(~F.col("_written")).alias("rows_rejected"),
+            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_rejected")
         )
     return reduce(lambda a, b: a.unionByName(b), reports)
 

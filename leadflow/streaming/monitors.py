@@ -130,11 +130,13 @@ def _daily_sink(spark: SparkSession, out_dir: str):
     def write(df: DataFrame, batch_id: int) -> None:
         write_once(df, f"{out_dir}/snapshots/b={batch_id:012d}")
         snapshot = read_unit(spark, committed_units(spark, f"{out_dir}/snapshots", "b=")[-1])
-        horizon = snapshot.agg(F.max("last_logged_at").alias("_h"))
-        finished = snapshot.crossJoin(horizon).where(
-            (F.unix_date("call_date").cast("long") + LATE_AFTER_DAYS) * F.lit(DAY_MICROS)
-            <= F.unix_micros("_h")
-        ).drop("_h", "last_logged_at")
+        # The snapshot has one row per (day, stage), so its newest log time is a cheap scalar.
+        horizon = snapshot.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
+        if horizon is None:
+            return
+        finished = snapshot.where(
+            (F.unix_date("call_date").cast("long") + LATE_AFTER_DAYS) * F.lit(DAY_MICROS) <= F.lit(horizon)
+        ).drop("last_logged_at")
         done = committed_units(spark, f"{out_dir}/finished_days", "b=")
         if done:
             already = _read_units(spark, done).select("call_date").distinct()

@@ -73,4 +73,4 @@ READ_ONLY_JOBS = [
 def test_plans_have_no_python_udf(spark, odd_dir, name):
     plan = getattr(jobs, name)(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
