@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.cleaning import replace_values
 
-# The two age repairs that the original analysis made by hand.
+# Known typing errors in age and the values they stand for.
 AGE_REPAIRS = {211: 21, 116: 16}
 
 

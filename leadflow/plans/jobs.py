@@ -106,7 +106,7 @@ def replace_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demos with the two hand-repaired watched percentages replaced."""
-    # The two watched-percentage repairs of the original analysis.
+    # Known typing errors in watched percentage and the values they stand for.
     return cleaning.replace_values(_t(spark, data_dir, "demos"), "watched_percentage", {510: 55, 233: 50})
 
 
