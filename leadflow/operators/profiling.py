@@ -299,11 +299,18 @@ def value_text(col: Column, data_type) -> Column:
     return col.cast("string")
 
 
-def long_values(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every value of every column as (table_name, column_name, value text)."""
+def long_values(tables: dict[str, DataFrame], readable: bool = True) -> DataFrame:
+    """Every value of every column as (table_name, column_name, value text).
+
+    With ``readable`` false, values are plain string casts: still one text
+    per distinct value, which is all that counting distinct values needs.
+    """
     frames = []
     for name, df in tables.items():
-        texts = df.select(*[value_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+        texts = df.select(*[
+            (value_text(F.col(f.name), f.dataType) if readable else F.col(f.name).cast("string")).alias(f.name)
+            for f in df.schema.fields
+        ])
         frames.append(
             texts.unpivot([], df.columns, "column_name", "value").select(
                 F.lit(name).alias("table_name"), "column_name", "value"
@@ -327,7 +334,7 @@ def profile_all_tables(tables: dict[str, DataFrame]) -> DataFrame:
     schema = spark.createDataFrame(
         schema_rows, "table_name string, column_name string, position int, data_type string"
     )
-    per_column = long_values(tables).groupBy("table_name", "column_name").agg(
+    per_column = long_values(tables, readable=False).groupBy("table_name", "column_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.count_distinct("value").alias("n_distinct"),
