@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.dates import parse_date_text
+from leadflow.functions.metrics import pct
 from leadflow.functions.stages import is_successful
 
 
@@ -76,3 +78,64 @@ DEMO_ATTENDANCE_SQL = "SELECT count(DISTINCT lead_id) AS total_leads_that_watche
 def demo_attendance(demos: DataFrame) -> DataFrame:
     """Distinct leads who watched a demo, however little."""
     return demos.agg(F.count_distinct("lead_id").alias("total_leads_that_watched_demo"))
+
+
+def followup_coverage_by_manager(assignments: DataFrame, interactions: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per junior manager: interested leads and the share followed up in time.
+
+    A lead is interested from its first valid call date at stage
+    ``consideration`` with reason ``interested_for_conversion``; it is
+    followed up in time when a call with reason ``followup_for_conversion``
+    has a valid date 0 to ``within_days`` days later.  Each lead is reduced
+    to its first interest date and the set of its follow-up dates (at most
+    one entry per calendar day), so a lead with very many calls stays one
+    small row.  A lead counts for every junior manager it was assigned to.
+    """
+    day = parse_date_text(F.col("call_done_date"))
+    interested = (F.col("lead_stage") == "consideration") & (F.col("call_reason") == "interested_for_conversion")
+    followup = F.col("call_reason") == "followup_for_conversion"
+    per_lead = (
+        interactions.where(F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(
+            F.min(F.when(interested, day)).alias("interested_date"),
+            F.collect_set(F.when(followup, day)).alias("followup_dates"),
+        )
+        .where(F.col("interested_date").isNotNull())
+    )
+    in_time = F.exists(
+        "followup_dates",
+        lambda d: (F.datediff(d, F.col("interested_date")) >= 0)
+        & (F.datediff(d, F.col("interested_date")) <= within_days),
+    )
+    managers = assignments.select("jnr_sm_id", "lead_id").distinct()
+    return (
+        managers.join(per_lead.select("lead_id", in_time.alias("in_time")), "lead_id")
+        .groupBy("jnr_sm_id")
+        .agg(F.count("*").alias("interested_leads"), F.count_if("in_time").alias("followed_up_in_time"))
+        .withColumn("coverage_pct", pct(F.col("followed_up_in_time"), F.col("interested_leads")))
+    )
+
+
+MANAGER_FOLLOWUP_COVERAGE_SQL = """
+WITH c AS (
+  SELECT lead_id, lead_stage, call_reason,
+         CASE WHEN regexp_full_match(call_done_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(call_done_date, '%m/%d/%Y') AS DATE) END AS d
+  FROM interactions WHERE lead_id IS NOT NULL),
+     i AS (SELECT lead_id, min(d) AS interested_date FROM c
+           WHERE lead_stage = 'consideration' AND call_reason = 'interested_for_conversion' AND d IS NOT NULL
+           GROUP BY lead_id),
+     f AS (SELECT i.lead_id, bool_or(c.d IS NOT NULL AND c.d - i.interested_date BETWEEN 0 AND 7) AS in_time
+           FROM i LEFT JOIN c ON c.lead_id = i.lead_id AND c.call_reason = 'followup_for_conversion'
+           GROUP BY i.lead_id),
+     m AS (SELECT DISTINCT jnr_sm_id, lead_id FROM assignments),
+     g AS (SELECT jnr_sm_id, count(*) AS interested_leads, count(*) FILTER (WHERE in_time) AS followed_up_in_time
+           FROM m JOIN f USING (lead_id) GROUP BY jnr_sm_id)
+SELECT jnr_sm_id, CAST(interested_leads AS BIGINT) AS interested_leads,
+       CAST(followed_up_in_time AS BIGINT) AS followed_up_in_time,
+       CASE WHEN interested_leads = 0 THEN NULL ELSE CAST(sign(followed_up_in_time) *
+         ((abs(followed_up_in_time) * 20000 + interested_leads) // (2 * interested_leads)) AS DOUBLE) / 100 END
+         AS coverage_pct
+FROM g
+"""

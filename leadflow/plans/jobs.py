@@ -531,3 +531,8 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         catalog.write_table(leads, name, mode="append", path=f"{run}/{name}")
     return catalog.read_table(spark, name)
+
+
+def manager_followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interested leads and the share followed up within seven days, per junior manager."""
+    return engagement.followup_coverage_by_manager(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))

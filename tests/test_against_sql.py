@@ -101,6 +101,7 @@ CASES = {
     "profile_all_tables": (jobs.profile_all_tables, profiling.PROFILE_ALL_TABLES_SQL),
     "orphan_rows": (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
     "invalid_rows": (jobs.invalid_rows, quality.INVALID_ROWS_SQL),
+    "manager_followup_coverage": (jobs.manager_followup_coverage, engagement.MANAGER_FOLLOWUP_COVERAGE_SQL),
 }
 
 
