@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.dates import parse_date_text
-from leadflow.functions.stages import REASON_POST_DEMO, is_successful
+from leadflow.functions.stages import REASON_POST_DEMO, STAGES, is_successful
 
 # Width of the time buckets that split a lead's calls for ordering.
 HOUR_MICROS = 3_600_000_000
@@ -286,3 +286,28 @@ TOP_CALLED_LEADS_SQL = """
 SELECT lead_id, count(*) AS n_calls_estimate FROM interactions
 GROUP BY lead_id ORDER BY n_calls_estimate DESC, lead_id LIMIT 20
 """
+
+
+def stage_dwell_time(interactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Days between a lead's first calls at consecutive stages, summarised per stage pair.
+
+    Per lead, the first valid call date at each of the four stages; for each
+    adjacent pair (lead to awareness, awareness to consideration,
+    consideration to conversion) where both exist, the days between them
+    (negative when the later stage was called first).  One row per pair:
+    leads, mean days and an approximate median.
+    """
+    day = parse_date_text(F.col("call_done_date"))
+    firsts = interactions.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+        *[F.min(F.when(F.col("lead_stage") == s, day)).alias(s) for s in STAGES]
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(f"{a}->{b}").alias("stage_pair"), F.datediff(F.col(b), F.col(a)).alias("days"))
+        for a, b in zip(STAGES, STAGES[1:])
+    ])
+    gaps = firsts.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("days").isNotNull())
+    return gaps.groupBy("stage_pair").agg(
+        F.count("*").alias("n_leads"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", 0.5, accuracy).cast("int").alias("median_days"),
+    )

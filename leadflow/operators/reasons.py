@@ -145,3 +145,35 @@ SELECT column_name, raw_value, {canonical_reason_sql('raw_value')} AS canonical_
        count(*) AS n_rows
 FROM l WHERE raw_value IS NOT NULL GROUP BY column_name, raw_value
 """
+
+
+def reasons_by_cycle(reasons: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Distinct leads per (assignment cycle, stage, merged reason).
+
+    Reasons are taken with the affordability spellings merged; each of the
+    three reason columns is a stage (demo, consider, convert).  A lead
+    assigned in two cycles counts in both; null cycles are left out.
+    """
+    stage_names = {DEMO: "demo", CONSIDER: "consider", CONVERT: "convert"}
+    long = reasons.select(
+        "lead_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(stage).alias("stage"), canonical_reason(F.col(c)).alias("reason"))
+            for c, stage in stage_names.items()
+        ])).alias("r"),
+    ).where(F.col("r.reason").isNotNull()).select("lead_id", "r.stage", "r.reason").distinct()
+    cycles = assignments.where(F.col("cycle").isNotNull()).select("cycle", "lead_id").distinct()
+    return long.join(cycles, "lead_id").groupBy("cycle", "stage", "reason").agg(
+        F.count("*").alias("n_leads")
+    )
+
+
+REASONS_BY_CYCLE_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT lead_id, 'demo' AS stage, {canonical_reason_sql(DEMO)} AS reason FROM reasons
+  UNION SELECT DISTINCT lead_id, 'consider', {canonical_reason_sql(CONSIDER)} FROM reasons
+  UNION SELECT DISTINCT lead_id, 'convert', {canonical_reason_sql(CONVERT)} FROM reasons),
+     c AS (SELECT DISTINCT cycle, lead_id FROM assignments WHERE cycle IS NOT NULL)
+SELECT c.cycle, l.stage, l.reason, count(*) AS n_leads
+FROM l JOIN c ON l.lead_id = c.lead_id WHERE l.reason IS NOT NULL GROUP BY 1, 2, 3
+"""

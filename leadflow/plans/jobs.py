@@ -536,3 +536,13 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interested leads and the share followed up within seven days, per junior manager."""
     return engagement.followup_coverage_by_manager(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
+def reasons_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct leads per assignment cycle, stage and merged drop-out reason."""
+    return reasons.reasons_by_cycle(_t(spark, data_dir, "reasons"), _t(spark, data_dir, "assignments"))
+
+
+def stage_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between first calls at consecutive stages, per stage pair."""
+    return calls.stage_dwell_time(_t(spark, data_dir, "interactions"))

@@ -102,6 +102,7 @@ CASES = {
     "orphan_rows": (jobs.orphan_rows, quality.ORPHAN_ROWS_SQL),
     "invalid_rows": (jobs.invalid_rows, quality.INVALID_ROWS_SQL),
     "manager_followup_coverage": (jobs.manager_followup_coverage, engagement.MANAGER_FOLLOWUP_COVERAGE_SQL),
+    "reasons_by_cycle": (jobs.reasons_by_cycle, reasons.REASONS_BY_CYCLE_SQL),
 }
 
 

@@ -241,3 +241,20 @@ def test_approx_time_to_convert_median_rank_bound(spark, odd_dir):
         vals = list(days[days["cycle"] == r.cycle]["x"])
         assert r.n_converted == len(vals)
         assert rank_ok(vals, r.median_days, 0.5)
+
+
+def test_stage_dwell_time_against_pandas(spark, odd_dir):
+    from leadflow.functions.dates import parse_date_text
+
+    calls_ = read_raw(spark, odd_dir, "interactions").select(
+        "lead_id", "lead_stage", parse_date_text(F.col("call_done_date")).alias("d")
+    ).where("d IS NOT NULL AND lead_stage IS NOT NULL").toPandas()
+    firsts = calls_.groupby(["lead_id", "lead_stage"])["d"].min().unstack()
+    rows = {r.stage_pair: r for r in jobs.stage_dwell_time(spark, odd_dir).collect()}
+    for a, b in zip(STAGES, STAGES[1:]):
+        both = firsts[[a, b]].dropna()
+        days = [(y - x).days for x, y in zip(both[a], both[b])]
+        r = rows[f"{a}->{b}"]
+        assert r.n_leads == len(days)
+        assert r.mean_days == pytest.approx(np.mean(days))
+        assert rank_ok(days, r.median_days, 0.5)
