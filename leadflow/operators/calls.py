@@ -31,6 +31,7 @@ def with_next_call(
     ts: str = "logged_at",
     tiebreak: str = "call_id",
     bucket_micros: int = HOUR_MICROS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Adds ``next``: a struct of ``carry`` columns of the key's following call.
 
@@ -38,10 +39,21 @@ def with_next_call(
     last call of a key gets a null ``next``.  Ordering runs per
     (key, bucket) chunk, then each chunk's last call takes the first call
     of the key's next non-empty chunk.
+
+    With ``drop_copies``, rows repeating the previous row's ``tiebreak``
+    are dropped first.  Copies of a call share its key and time, so they
+    sit next to each other in the same chunk, and no separate shuffle is
+    needed to remove them.
     """
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))
     chunked = calls.withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
+    if drop_copies:
+        chunked = (
+            chunked.withColumn("_copy", F.coalesce(F.lag(tiebreak).over(inner) == F.col(tiebreak), F.lit(False)))
+            .where(~F.col("_copy"))
+            .drop("_copy")
+        )
     chunked = chunked.withColumn("_next_inside", F.lead(F.struct(*carry)).over(inner))
     firsts = chunked.groupBy(key, "_bucket").agg(
         F.min_by(F.struct(*carry), F.struct(F.col(ts), F.col(tiebreak))).alias("_first")
@@ -59,11 +71,12 @@ def with_next_call(
 def lead_journey(interactions: DataFrame) -> DataFrame:
     """Each called lead's calls as one list ordered by log time, then call id.
 
-    The list of a lead is one output value, so it is built once per lead
-    after partial aggregation; a lead with very many calls yields a large
-    row by definition.
+    Copies of a call are equal rows, so a set of call structs holds each
+    call once; the set is built with partial aggregation, which drops
+    copies before the shuffle.  The list of a lead is one output value, so
+    a lead with very many calls yields a large row by definition.
     """
-    calls = distinct_calls(interactions).select(
+    calls = interactions.select(
         "lead_id",
         F.struct(
             "logged_at",
@@ -74,7 +87,7 @@ def lead_journey(interactions: DataFrame) -> DataFrame:
             "call_status",
         ).alias("call"),
     )
-    per_lead = calls.groupBy("lead_id").agg(F.array_sort(F.collect_list("call")).alias("_calls"))
+    per_lead = calls.groupBy("lead_id").agg(F.array_sort(F.collect_set("call")).alias("_calls"))
     journey = F.transform(
         "_calls",
         lambda c: F.struct(
@@ -91,8 +104,7 @@ def lead_journey(interactions: DataFrame) -> DataFrame:
 def stage_transitions(interactions: DataFrame) -> DataFrame:
     """Counts of consecutive call pairs per (from stage, to stage); null is a stage."""
     pairs = with_next_call(
-        distinct_calls(interactions).select("lead_id", "logged_at", "call_id", "lead_stage"),
-        ["lead_stage"],
+        interactions.select("lead_id", "logged_at", "call_id", "lead_stage"), ["lead_stage"], drop_copies=True
     ).where(F.col("next").isNotNull())
     return pairs.groupBy(
         F.col("lead_stage").alias("from_stage"), F.col("next.lead_stage").alias("to_stage")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.stages import REASON_DEMO_SCHEDULE, STAGES, is_successful
-from leadflow.operators.calls import distinct_calls, with_next_call
+from leadflow.operators.calls import with_next_call
 from leadflow.operators.cleaning import impute_ages
 from leadflow.operators.funnel import education_group
 
@@ -38,17 +38,15 @@ def stage_transition_counts(interactions: DataFrame) -> DataFrame:
     call are ignored; a lead's last call moves to ``exit`` unless it is at
     ``conversion``.
     """
-    calls = (
-        distinct_calls(interactions)
-        .where(F.col("lead_stage").isin(STAGES))
-        .select("lead_id", "logged_at", "call_id", "lead_stage")
+    calls = interactions.where(F.col("lead_stage").isin(STAGES)).select(
+        "lead_id", "logged_at", "call_id", "lead_stage"
     )
     first_conversion = (
         calls.where(F.col("lead_stage") == "conversion")
         .groupBy("lead_id")
         .agg(F.min(F.struct("logged_at", "call_id")).alias("_fc"))
     )
-    ordered = with_next_call(calls, ["lead_stage"]).join(first_conversion, "lead_id", "left")
+    ordered = with_next_call(calls, ["lead_stage"], drop_copies=True).join(first_conversion, "lead_id", "left")
     kept = ordered.where(
         F.col("_fc").isNull() | (F.struct("logged_at", "call_id") < F.col("_fc"))
     )
