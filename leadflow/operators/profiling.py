@@ -115,8 +115,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
        else sketch quantiles at q -/+ BRACKET, which provably enclose the
        order statistics at ranks floor and ceil of the position.
     2. One aggregate counts the values below each bracket.
-    3. Only the values inside a bracket are ranked (one window partition per
-       bracket), and the two order statistics are read off.
+    3. Only the values inside a bracket are ranked: equal values are first
+       counted together, then a running count over the bracket's distinct
+       values (one window partition per bracket) locates the two order
+       statistics.
     """
     v = values.where(F.col("v").isNotNull())
     probs = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-BRACKET, BRACKET)})
@@ -159,16 +161,30 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
             lambda x: x.isNotNull(),
         )).alias("_j"),
     )
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_j").orderBy("v")) - 1)
-    wanted = F.lit(False)
+    # Equal values collapse into one (value, count) row before the shuffle,
+    # so a bracket made of a single frequent value is one row, not a sort
+    # of every copy of it.  Each distinct value covers the ranks
+    # [_before, _before + _n) of its bracket.
+    tallies = inside.groupBy("_j", "v").agg(F.count("*").alias("_n"))
+    running = Window.partitionBy("_j").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tallies.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+    targets = []
     for j, (_, pos, _, _) in enumerate(brackets):
-        ranks = {math.floor(pos) - below[f"b{j}"], math.ceil(pos) - below[f"b{j}"]}
-        wanted = wanted | ((F.col("_j") == j) & F.col("_r").isin(sorted(ranks)))
-    order_stats = {(r["_j"], r["_r"]): r["v"] for r in ranked.where(wanted).select("_j", "_r", "v").collect()}
+        for rank in sorted({math.floor(pos) - below[f"b{j}"], math.ceil(pos) - below[f"b{j}"]}):
+            targets.append((j, rank))
+    wanted = F.lit(False)
+    for j, rank in targets:
+        covers = (F.col("_before") <= rank) & (F.lit(rank) < F.col("_before") + F.col("_n"))
+        wanted = wanted | ((F.col("_j") == j) & covers)
+    hits = ranked.where(wanted).select("_j", "_before", "_n", "v").collect()
+
+    def order_stat(j: int, rank: int) -> float:
+        return next(r["v"] for r in hits if r["_j"] == j and r["_before"] <= rank < r["_before"] + r["_n"])
+
     result: dict[tuple, list[float]] = {}
     for j, (kv, pos, _, _) in enumerate(brackets):
-        v_lo = order_stats[(j, math.floor(pos) - below[f"b{j}"])]
-        v_hi = order_stats[(j, math.ceil(pos) - below[f"b{j}"])]
+        v_lo = order_stat(j, math.floor(pos) - below[f"b{j}"])
+        v_hi = order_stat(j, math.ceil(pos) - below[f"b{j}"])
         result.setdefault(kv, []).append(v_lo + (v_hi - v_lo) * (pos - math.floor(pos)))
     return result
 

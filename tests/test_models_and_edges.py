@@ -258,3 +258,17 @@ def test_stage_dwell_time_against_pandas(spark, odd_dir):
         assert r.n_leads == len(days)
         assert r.mean_days == pytest.approx(np.mean(days))
         assert rank_ok(days, r.median_days, 0.5)
+
+
+@pytest.mark.parametrize("exact_below", [10, 100_000])
+def test_exact_quantiles_with_heavy_ties_match_numpy(spark, exact_below):
+    # Made-up values: one value repeated thousands of times, a few others, and a
+    # second group with a single value, so brackets fall inside runs of ties.
+    rng = np.random.default_rng(3)
+    heavy = [21.0] * 4000 + [float(x) for x in rng.integers(15, 27, 900)] + [211.0, -1.0]
+    rows = [("a", x) for x in heavy] + [("b", 5.0)] + [("a", None)]
+    frame = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = profiling.exact_quantiles(frame, ["g"], qs, exact_below)
+    assert got[("a",)] == pytest.approx(list(np.quantile(np.array(heavy), qs)))
+    assert got[("b",)] == pytest.approx([5.0] * len(qs))
