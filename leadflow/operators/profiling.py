@@ -114,9 +114,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
        quantile: the whole range for groups under ``exact_below`` values,
        else sketch quantiles at q -/+ BRACKET, which provably enclose the
        order statistics at ranks floor and ceil of the position.
-    2. One aggregate counts the values below each bracket.
-    3. Only the values inside a bracket are ranked: equal values are first
-       counted together, then a running count over the bracket's distinct
+    2. Values are counted per bracket and distinct value, those below the
+       bracket as one count; a running count over each bracket's distinct
        values (one window partition per bracket) locates the two order
        statistics.
     """
@@ -147,35 +146,33 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
             brackets.append((tuple(row[k] for k in keys), (row["n"] - 1) * q, lo, hi))
     if not brackets:
         return {}
-    below = v.agg(
-        *[F.count_if(in_group(kv) & (F.col("v") < F.lit(lo))).alias(f"b{j}")
-          for j, (kv, _, lo, _) in enumerate(brackets)]
-    ).first()
-    inside = v.select(
-        "v",
+    # Each value joins every bracket of its group it reaches: as itself when
+    # inside, as null when below it.  Equal values (and all values below a
+    # bracket) collapse into one (bracket, value, count) row before the
+    # shuffle, so neither a frequent value nor the bulk under a bracket is
+    # ever sorted row by row.  Nulls sort first, so the running count of a
+    # value is the absolute number of values before it in its group.
+    entries = v.select(
         F.explode(F.filter(
             F.array(*[
-                F.when(in_group(kv) & F.col("v").between(F.lit(lo), F.lit(hi)), F.lit(j))
+                F.when(in_group(kv) & (F.col("v") <= F.lit(hi)),
+                       F.struct(F.lit(j).alias("_j"),
+                                F.when(F.col("v") >= F.lit(lo), F.col("v")).alias("v")))
                 for j, (kv, _, lo, hi) in enumerate(brackets)
             ]),
             lambda x: x.isNotNull(),
-        )).alias("_j"),
+        )).alias("_e"),
+    ).select("_e._j", "_e.v")
+    tallies = entries.groupBy("_j", "v").agg(F.count("*").alias("_n"))
+    running = Window.partitionBy("_j").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    # Equal values collapse into one (value, count) row before the shuffle,
-    # so a bracket made of a single frequent value is one row, not a sort
-    # of every copy of it.  Each distinct value covers the ranks
-    # [_before, _before + _n) of its bracket.
-    tallies = inside.groupBy("_j", "v").agg(F.count("*").alias("_n"))
-    running = Window.partitionBy("_j").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = tallies.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    targets = []
-    for j, (_, pos, _, _) in enumerate(brackets):
-        for rank in sorted({math.floor(pos) - below[f"b{j}"], math.ceil(pos) - below[f"b{j}"]}):
-            targets.append((j, rank))
     wanted = F.lit(False)
-    for j, rank in targets:
-        covers = (F.col("_before") <= rank) & (F.lit(rank) < F.col("_before") + F.col("_n"))
-        wanted = wanted | ((F.col("_j") == j) & covers)
+    for j, (_, pos, _, _) in enumerate(brackets):
+        for rank in {math.floor(pos), math.ceil(pos)}:
+            covers = (F.col("_before") <= rank) & (F.lit(rank) < F.col("_before") + F.col("_n"))
+            wanted = wanted | ((F.col("_j") == j) & F.col("v").isNotNull() & covers)
     hits = ranked.where(wanted).select("_j", "_before", "_n", "v").collect()
 
     def order_stat(j: int, rank: int) -> float:
@@ -183,8 +180,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], qs: list[float],
 
     result: dict[tuple, list[float]] = {}
     for j, (kv, pos, _, _) in enumerate(brackets):
-        v_lo = order_stat(j, math.floor(pos) - below[f"b{j}"])
-        v_hi = order_stat(j, math.ceil(pos) - below[f"b{j}"])
+        v_lo, v_hi = order_stat(j, math.floor(pos)), order_stat(j, math.ceil(pos))
         result.setdefault(kv, []).append(v_lo + (v_hi - v_lo) * (pos - math.floor(pos)))
     return result
 

@@ -25,8 +25,10 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, lead_id, rows) for ids of child tables missing from the lead table.
 
     Each child table is first reduced to one row per lead id (a partial
-    aggregation that absorbs a hot lead), then anti-joined with the known
-    ids, so the anti join handles one row per id.
+    aggregation that absorbs a hot lead), then matched against the known
+    ids, so the join handles one row per id.  The match is an outer join
+    kept where no known id was found: an anti join here would be moved
+    below the aggregation by the optimizer and shuffle every raw row.
     """
     known = known_leads(tables["leads"])
     per_table = [
@@ -37,7 +39,8 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
         for t in CHILD_TABLES
     ]
     counts = reduce(lambda a, b: a.unionByName(b), per_table)
-    return counts.join(known, "lead_id", "left_anti").select("table_name", "lead_id", "n_rows")
+    matched = counts.join(known.withColumn("_known", F.lit(True)), "lead_id", "left")
+    return matched.where(F.col("_known").isNull()).select("table_name", "lead_id", "n_rows")
 
 
 def orphan_quarantine(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
