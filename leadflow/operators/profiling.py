@@ -346,10 +346,15 @@ def profile_all_tables(tables: dict[str, DataFrame]) -> DataFrame:
     schema = spark.createDataFrame(
         schema_rows, "table_name string, column_name string, position int, data_type string"
     )
-    per_column = long_values(tables, readable=False).groupBy("table_name", "column_name").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_distinct("value").alias("n_distinct"),
+    # Count each distinct value first: copies collapse before the shuffle,
+    # and the per-column totals then add up one row per distinct value.
+    per_value = long_values(tables, readable=False).groupBy("table_name", "column_name", "value").agg(
+        F.count("*").alias("_n")
+    )
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
     )
     dups = duplicate_rows(tables).withColumnRenamed("n_duplicates", "n_duplicate_rows")
     return (
