@@ -174,20 +174,16 @@ def holdout_flag(lead_id: Column, holdout_share: float) -> Column:
     return (F.abs(F.xxhash64(lead_id)) % 10_000) < int(holdout_share * 10_000)
 
 
-def lead_conversion_score(
-    leads: DataFrame,
-    assignments: DataFrame,
-    demos: DataFrame,
-    interactions: DataFrame,
-    holdout_share: float = 0.2,
-) -> DataFrame:
-    """Conversion probability for every lead from a logistic regression.
+def score_leads(features: DataFrame, holdout_share: float = 0.2) -> DataFrame:
+    """Conversion probability for every lead of a :func:`lead_features` table.
 
     The model is fitted on the leads outside a hashed hold-out share and
     applied to all leads; ``split`` tells which side each lead was on, so
-    the hold-out rows measure the model honestly.
+    the hold-out rows measure the model honestly.  Fitting reads the
+    features once per indexer and per optimiser pass, so ``features``
+    should be a stored table rather than a long lineage over the call log.
     """
-    features = lead_features(leads, assignments, demos, interactions).withColumn(
+    features = features.withColumn(
         "split", F.when(holdout_flag(F.col("lead_id"), holdout_share), "holdout").otherwise("train")
     )
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
@@ -205,3 +201,14 @@ def lead_conversion_score(
         (F.col("label") > 0).alias("converted"),
         "split",
     )
+
+
+def lead_conversion_score(
+    leads: DataFrame,
+    assignments: DataFrame,
+    demos: DataFrame,
+    interactions: DataFrame,
+    holdout_share: float = 0.2,
+) -> DataFrame:
+    """Conversion probability for every lead from a logistic regression (see :func:`score_leads`)."""
+    return score_leads(lead_features(leads, assignments, demos, interactions), holdout_share)

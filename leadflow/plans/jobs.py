@@ -22,7 +22,7 @@ from leadflow.operators import (
     reasons,
     volumes,
 )
-from leadflow.sources import catalog
+from leadflow.sources import catalog, committed
 from leadflow.sources.tables import read_raw
 
 
@@ -441,10 +441,18 @@ def conversion_probability_by_stage(spark: SparkSession, data_dir: str) -> DataF
 
 
 def lead_conversion_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-lead conversion score from a logistic regression."""
-    return conversion_model.lead_conversion_score(
+    """Per-lead conversion score from a logistic regression.
+
+    The per-lead features are written once to the shared folder and read
+    back, so fitting and scoring scan a small stored table instead of
+    rebuilding the features from the call log on every pass.
+    """
+    features = conversion_model.lead_features(
         *(_t(spark, data_dir, n) for n in ("leads", "assignments", "demos", "interactions"))
     )
+    unit = new_run_dir(spark, "lead_conversion_score") + "/features"
+    committed.write_once(features, unit)
+    return conversion_model.score_leads(committed.read_unit(spark, unit))
 
 
 # Profiling and quality ------------------------------------------------------------
