@@ -47,13 +47,17 @@ def missed_followups(interactions: DataFrame) -> DataFrame:
 
 
 def _affordability_flags(reasons: DataFrame) -> DataFrame:
-    """Reason rows as ``lead_id`` plus: cites affordability exactly, after merging spellings."""
+    """Reason rows as ``lead_id`` plus: cites affordability exactly, after merging
+    spellings, and after merging spellings as the reason for skipping the demo."""
     raw = F.lit(False)
     merged = F.lit(False)
     for c in (DEMO, CONSIDER, CONVERT):
         raw = raw | F.coalesce(F.col(c) == "Can't afford", F.lit(False))
         merged = merged | F.coalesce(canonical_reason(F.col(c)) == "Can't afford", F.lit(False))
-    return reasons.select("lead_id", raw.alias("afford_raw"), merged.alias("afford_merged"))
+    before_demo = F.coalesce(canonical_reason(F.col(DEMO)) == "Can't afford", F.lit(False))
+    return reasons.select(
+        "lead_id", raw.alias("afford_raw"), merged.alias("afford_merged"), before_demo.alias("afford_demo")
+    )
 
 
 def _followup_flags(interactions: DataFrame) -> DataFrame:
@@ -95,10 +99,14 @@ def recovery_projection(
     """Conversions won back if ``recovery_rate`` of each recoverable group converts.
 
     Levers: unconverted leads who cited affordability at any stage (a
-    pricing change) and unconverted interested leads never followed up (a
-    follow-up change); ``combined`` counts a lead in both once.  The uplift
-    is the projected extra conversions as a percentage of today's
-    conversions.  Only leads of the lead table count.
+    pricing change), unconverted interested leads never followed up (a
+    follow-up change), and ``combined``, which counts a lead in both once.
+    ``pricing_before_demo`` narrows the pricing lever to leads who gave
+    affordability as the reason for skipping the demo: the headline
+    projection of the funnel study (30% of them won back, 21.88% more
+    conversions on its 360 leads) is this lever.  The uplift is the
+    projected extra conversions as a percentage of today's conversions.
+    Only leads of the lead table count.
     """
     per_lead = any_per_lead(
         lead_marks(leads, "in_leads"), _affordability_flags(reasons), _followup_flags(interactions)
@@ -111,12 +119,13 @@ def recovery_projection(
         F.count_if(pricing).alias("pricing"),
         F.count_if(followup).alias("followup"),
         F.count_if(pricing | followup).alias("combined"),
+        F.count_if(open_lead & F.col("afford_demo")).alias("pricing_before_demo"),
     )
     levers = totals.select(
         "current_conversions",
         F.explode(
             F.array(*[F.struct(F.lit(n).alias("lever"), F.col(n).alias("recoverable_leads"))
-                      for n in ("pricing", "followup", "combined")])
+                      for n in ("pricing", "followup", "combined", "pricing_before_demo")])
         ).alias("l"),
     ).select("l.lever", "l.recoverable_leads", "current_conversions")
     projected = F.round(F.col("recoverable_leads") * F.lit(recovery_rate)).cast("long")

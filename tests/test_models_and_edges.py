@@ -167,7 +167,8 @@ def test_lead_score_beats_chance_on_held_out_leads(spark, data_root):
 
 def test_recovery_projection_rows(spark, odd_dir):
     rows = {r.lever: r for r in jobs.recovery_projection(spark, odd_dir).collect()}
-    assert set(rows) == {"pricing", "followup", "combined"}
+    assert set(rows) == {"pricing", "followup", "combined", "pricing_before_demo"}
+    assert rows["pricing_before_demo"].recoverable_leads <= rows["pricing"].recoverable_leads
     assert rows["combined"].recoverable_leads <= rows["pricing"].recoverable_leads + rows["followup"].recoverable_leads
     assert rows["combined"].recoverable_leads >= max(rows["pricing"].recoverable_leads, rows["followup"].recoverable_leads)
 

@@ -140,3 +140,11 @@ def test_affordability_needs_the_spelling_merge(funnel_tables):
     merged = {r[0]: r[1] for r in reasons.reason_counts(cleaning.merge_reason_spellings(reasons_df),
                                                        reasons.DEMO).collect()}
     assert merged["Can't afford"] == 48
+
+
+def test_headline_recovery_projection(funnel_tables):
+    leads, _, reasons_df, _, calls = funnel_tables
+    rows = {r.lever: r for r in opportunity.recovery_projection(leads, reasons_df, calls).collect()}
+    headline = rows["pricing_before_demo"]
+    assert (headline.recoverable_leads, headline.projected_conversions, headline.current_conversions) == (48, 14, 64)
+    assert headline.uplift_pct == 21.88
