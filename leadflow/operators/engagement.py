@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.dates import parse_date_text
-from leadflow.functions.metrics import pct
+from leadflow.functions.metrics import pct, ratio_pct_sql
 from leadflow.functions.stages import is_successful
 
 
@@ -117,6 +117,77 @@ def followup_coverage_by_manager(assignments: DataFrame, interactions: DataFrame
     )
 
 
+# Bands of a lead's best demo watch (lowest and highest watched percentage, label), in order.
+WATCH_BANDS = [(0, 24, "0-24"), (25, 49, "25-49"), (50, 74, "50-74"), (75, 99, "75-99"), (100, 100, "100")]
+
+
+def watch_band(watched: Column) -> Column:
+    """The band label of a watched percentage; ``unknown`` for null."""
+    expr = F.lit("unknown")
+    for lo, hi, label in reversed(WATCH_BANDS):
+        expr = F.when(watched.between(lo, hi), F.lit(label)).otherwise(expr)
+    return expr
+
+
+def conversion_by_watch_band(demos: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Demo viewers, conversions and conversion rate per band of a lead's best watch.
+
+    A viewer is a lead with a demo row; its best watch is the highest of its
+    watched percentages from 0 to 100 (typos above 100 and nulls are left
+    out, and a viewer with none falls in ``unknown``).  A viewer converted
+    when the call log has a conversion-stage call for it.  Demo rows and the
+    conversion-stage calls are reduced together by one union and one
+    ``groupBy`` per lead, so a lead with very many calls is one partial row
+    per task and no join is needed.
+    """
+    valid = F.col("watched_percentage").between(0, 100)
+    views = demos.select(
+        "lead_id",
+        F.when(valid, F.col("watched_percentage")).alias("_watch"),
+        F.lit(True).alias("_viewer"),
+        F.lit(False).alias("_converted"),
+    )
+    conversions = interactions.where(F.col("lead_stage") == "conversion").select(
+        "lead_id",
+        F.lit(None).cast("int").alias("_watch"),
+        F.lit(False).alias("_viewer"),
+        F.lit(True).alias("_converted"),
+    )
+    per_lead = (
+        views.unionByName(conversions)
+        .where(F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(
+            F.max("_watch").alias("best_watch"),
+            F.bool_or("_viewer").alias("viewer"),
+            F.bool_or("_converted").alias("converted"),
+        )
+        .where("viewer")
+    )
+    return (
+        per_lead.groupBy(watch_band(F.col("best_watch")).alias("watch_band"))
+        .agg(F.count("*").alias("viewers"), F.count_if("converted").alias("converted_leads"))
+        .withColumn("conversion_rate", pct(F.col("converted_leads"), F.col("viewers")))
+    )
+
+
+_WATCH_BAND_SQL = "CASE " + " ".join(
+    f"WHEN best_watch BETWEEN {lo} AND {hi} THEN '{label}'" for lo, hi, label in WATCH_BANDS
+) + " ELSE 'unknown' END"
+
+CONVERSION_BY_WATCH_BAND_SQL = f"""
+WITH v AS (SELECT lead_id, max(CASE WHEN watched_percentage BETWEEN 0 AND 100 THEN watched_percentage END)
+                  AS best_watch
+           FROM demos WHERE lead_id IS NOT NULL GROUP BY lead_id),
+     c AS (SELECT DISTINCT lead_id FROM interactions WHERE lead_stage = 'conversion'),
+     b AS (SELECT {_WATCH_BAND_SQL} AS watch_band, c.lead_id IS NOT NULL AS converted
+           FROM v LEFT JOIN c USING (lead_id)),
+     g AS (SELECT watch_band, count(*) AS viewers, count(*) FILTER (WHERE converted) AS converted_leads
+           FROM b GROUP BY watch_band)
+SELECT watch_band, viewers, converted_leads, {ratio_pct_sql('converted_leads', 'viewers')} AS conversion_rate
+FROM g
+"""
+
 MANAGER_FOLLOWUP_COVERAGE_SQL = """
 WITH c AS (
   SELECT lead_id, lead_stage, call_reason,

@@ -546,6 +546,11 @@ def manager_followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.followup_coverage_by_manager(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
 
 
+def conversion_by_watch_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demo viewers, conversions and conversion rate per band of a lead's best demo watch."""
+    return engagement.conversion_by_watch_band(_t(spark, data_dir, "demos"), _t(spark, data_dir, "interactions"))
+
+
 def reasons_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct leads per assignment cycle, stage and merged drop-out reason."""
     return reasons.reasons_by_cycle(_t(spark, data_dir, "reasons"), _t(spark, data_dir, "assignments"))

@@ -103,6 +103,7 @@ CASES = {
     "invalid_rows": (jobs.invalid_rows, quality.INVALID_ROWS_SQL),
     "manager_followup_coverage": (jobs.manager_followup_coverage, engagement.MANAGER_FOLLOWUP_COVERAGE_SQL),
     "reasons_by_cycle": (jobs.reasons_by_cycle, reasons.REASONS_BY_CYCLE_SQL),
+    "conversion_by_watch_band": (jobs.conversion_by_watch_band, engagement.CONVERSION_BY_WATCH_BAND_SQL),
 }
 
 
