@@ -44,9 +44,14 @@ def with_next_call(
     are dropped first.  Copies of a call share its key and time, so they
     sit next to each other in the same chunk, and no separate shuffle is
     needed to remove them.
+
+    Rows with a null key belong to no key's order and are left out.  Doing
+    so explicitly also keeps the chunk ordering a single shuffle: the chunk
+    firsts and the rows come from identical plans, so the shuffled call log
+    is reused rather than shuffled a second time.
     """
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))
-    chunked = calls.withColumn("_bucket", bucket)
+    chunked = calls.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
     if drop_copies:
         chunked = (
