@@ -74,3 +74,14 @@ def test_plans_have_no_python_udf(spark, odd_dir, name):
     plan = getattr(jobs, name)(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["stage_transitions", "conversion_probability_by_stage"])
+def test_chunked_ordering_shuffles_the_call_log_once(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    lines = final.splitlines()
+    chunk_shuffles = [ln for ln in lines if "Exchange hashpartitioning(lead_id" in ln and "_bucket" in ln]
+    assert len(chunk_shuffles) == 2
+    assert sum("ReusedExchange" in ln for ln in chunk_shuffles) == 1
