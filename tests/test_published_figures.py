@@ -9,7 +9,7 @@ counts match the totals the funnel analysis is known for.
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import cleaning, engagement, funnel, opportunity, reasons, volumes
+from leadflow.operators import cleaning, cycles, engagement, funnel, opportunity, reasons, volumes
 from leadflow.schemas import ASSIGNMENTS, DEMOS, INTERACTIONS, LEADS, REASONS
 
 COHORTS = [("before_demo", 166), ("at_consideration", 79), ("at_conversion", 51), ("converted", 64)]
@@ -148,3 +148,11 @@ def test_headline_recovery_projection(funnel_tables):
     headline = rows["pricing_before_demo"]
     assert (headline.recoverable_leads, headline.projected_conversions, headline.current_conversions) == (48, 14, 64)
     assert headline.uplift_pct == 21.88
+
+
+def test_days_between_cycles(funnel_tables):
+    _, _, _, assignments, _ = funnel_tables
+    gaps = [r.days_diff for r in cycles.cycle_gaps(assignments).orderBy("cycle").collect()]
+    assert gaps == [None, 7, 7, 35]
+    unique_gaps = [r.days_difference for r in cycles.assignment_date_gaps(assignments).orderBy("assigned_date").collect()]
+    assert unique_gaps == [None, 7, 7, 35]
