@@ -102,9 +102,9 @@ def recovery_projection(
     pricing change), unconverted interested leads never followed up (a
     follow-up change), and ``combined``, which counts a lead in both once.
     ``pricing_before_demo`` narrows the pricing lever to leads who gave
-    affordability as the reason for skipping the demo: the headline
-    projection of the funnel study (30% of them won back, 21.88% more
-    conversions on its 360 leads) is this lever.  The uplift is the
+    affordability as the reason for skipping the demo, the group a pricing
+    change before the demo targets: with 48 such leads and 64 conversions,
+    a 30% recovery wins back 14 leads, a 21.88% uplift.  The uplift is the
     projected extra conversions as a percentage of today's conversions.
     Only leads of the lead table count.
     """
