@@ -21,6 +21,12 @@ EDUCATION_TOTAL = (139, 117, 104)
 EDUCATION_CONVERTED = (26, 19, 19)
 EDUCATION_BEFORE_DEMO = (69, 48, 49)
 EDUCATION_VALUES = ("B.Tech", "Looking for Job", "Degree")
+# Drop-out answers used by the fixture.
+AFFORD = "Can't afford"
+OFFLINE = "Wants offline classes"
+DOMAIN = "Student not interested in domain"
+NO_TIME = "No time for student"
+FINAL_YEAR = "Will join in final year"
 
 
 def split(counts, values):
@@ -47,26 +53,36 @@ def funnel_tables(spark):
     demos = spark.createDataFrame(
         [(i, "1/20/2022", "English", 50) for i, c in zip(ids, cohort) if c != "before_demo"], DEMOS
     )
-    demo_reasons = split([44, 4, 56, 60], ["Can't afford", "Cannot afford", "Wants offline classes",
-                                          "Student not interested in domain"])
-    consider_reasons = split([30, 49], ["Can't afford", "Wants offline classes"])
-    convert_reasons = split([21, 30], ["Can't afford", "No time for student"])
+    # Pre-demo answers per education, in the order the before-demo leads are listed (B.Tech,
+    # job seekers, others); one B.Tech lead and one job seeker gave no answer.
+    demo_reasons = {
+        "B.Tech": split([15, 1, 16, 19, 9, 8], [AFFORD, "Cannot afford", OFFLINE, DOMAIN, NO_TIME, FINAL_YEAR]),
+        "Looking for Job": split([23, 3, 19, 2], [AFFORD, "Cannot afford", OFFLINE, DOMAIN]),
+        "Degree": split([6, 21, 22], [AFFORD, OFFLINE, DOMAIN]),
+    }
+    # After-demo answers of the consideration cohort: its B.Tech leads, then its job seekers.
+    consider_reasons = (
+        split([14, 9, 21], [AFFORD, DOMAIN, OFFLINE])
+        + split([16, 10, 9], [AFFORD, OFFLINE, NO_TIME])
+    )
+    convert_reasons = split([21, 30], [AFFORD, NO_TIME])
     reason_rows = []
-    before = [i for i, c in zip(ids, cohort) if c == "before_demo"]
-    reason_rows += [(i, r, None, None) for i, r in zip(before[:164], demo_reasons)]
-    reason_rows += [(i, None, r, None) for i, r in zip([i for i, c in zip(ids, cohort) if c == "at_consideration"],
-                                                        consider_reasons)]
+    for e, answers in demo_reasons.items():
+        before = [i for i, c, ed in zip(ids, cohort, education) if c == "before_demo" and ed == e]
+        reason_rows += [(i, r, None, None) for i, r in zip(before, answers)]
+    at_consideration = [i for i, c in zip(ids, cohort) if c == "at_consideration"]
+    reason_rows += [(i, None, r, None) for i, r in zip(at_consideration, consider_reasons)]
     reason_rows += [(i, None, None, r) for i, r in zip([i for i, c in zip(ids, cohort) if c == "at_conversion"],
                                                         convert_reasons)]
     reasons_df = spark.createDataFrame(reason_rows, REASONS)
     converted = [i for i, c in zip(ids, cohort) if c == "converted"]
     others = [i for i, c in zip(ids, cohort) if c != "converted"]
     others_per_cycle = [t - c for t, c in zip(LEADS_PER_CYCLE, CONVERTED_PER_CYCLE)]
-    cycles = {i: c for i, c in zip(converted, split(CONVERTED_PER_CYCLE, [1, 2, 3, 4]))}
-    cycles.update({i: c for i, c in zip(others, split(others_per_cycle, [1, 2, 3, 4]))})
+    cycle_of = {i: c for i, c in zip(converted, split(CONVERTED_PER_CYCLE, [1, 2, 3, 4]))}
+    cycle_of.update({i: c for i, c in zip(others, split(others_per_cycle, [1, 2, 3, 4]))})
     dates = {1: "1/1/2022", 2: "1/8/2022", 3: "1/15/2022", 4: "2/19/2022"}
     assignments = spark.createDataFrame(
-        [("SNR501MG", "JNR1001MG", dates[c], c, i) for i, c in cycles.items()], ASSIGNMENTS
+        [("SNR501MG", "JNR1001MG", dates[c], c, i) for i, c in cycle_of.items()], ASSIGNMENTS
     )
     calls = []
     path = {
@@ -156,3 +172,30 @@ def test_days_between_cycles(funnel_tables):
     assert gaps == [None, 7, 7, 35]
     unique_gaps = [r.days_difference for r in cycles.assignment_date_gaps(assignments).orderBy("assigned_date").collect()]
     assert unique_gaps == [None, 7, 7, 35]
+
+
+def test_reasons_by_education(funnel_tables):
+    leads, _, reasons_df, _, _ = funnel_tables
+    merged = cleaning.merge_reason_spellings(reasons_df)
+
+    def by_education(frame, column):
+        return {(r.current_education, r[column]): r.total_leads
+                for r in reasons.reasons_by(frame, leads, column, "current_education").collect()}
+
+    demo_raw, demo = by_education(reasons_df, reasons.DEMO), by_education(merged, reasons.DEMO)
+    assert demo_raw[("Looking for Job", AFFORD)] == 23 and demo[("Looking for Job", AFFORD)] == 26
+    assert demo[("B.Tech", DOMAIN)] == 19
+    consider = by_education(merged, reasons.CONSIDER)
+    assert (consider[("Looking for Job", AFFORD)], consider[("Looking for Job", OFFLINE)],
+            consider[("B.Tech", DOMAIN)]) == (16, 10, 9)
+
+
+def test_leading_pre_demo_reason_shares(funnel_tables):
+    leads, _, reasons_df, _, _ = funnel_tables
+    shares = reasons.reason_share_by(cleaning.merge_reason_spellings(reasons_df), leads, reasons.DEMO,
+                                     "current_education")
+    top = {}
+    for r in shares.collect():
+        top.setdefault(r.current_education, []).append(r.percentage_contribution)
+    assert [round(p) for p in sorted(top["Looking for Job"], reverse=True)[:2]] == [55, 40]
+    assert [round(p) for p in sorted(top["B.Tech"], reverse=True)[:3]] == [28, 24, 24]
