@@ -84,7 +84,6 @@ def funnel_tables(spark):
     assignments = spark.createDataFrame(
         [("SNR501MG", "JNR1001MG", dates[c], c, i) for i, c in cycle_of.items()], ASSIGNMENTS
     )
-    calls = []
     path = {
         "before_demo": [("lead", "lead_introduction")],
         "at_consideration": [("lead", "lead_introduction"), ("awareness", "post_demo_followup")],
@@ -93,12 +92,28 @@ def funnel_tables(spark):
         "converted": [("lead", "lead_introduction"), ("awareness", "post_demo_followup"),
                       ("consideration", "interested_for_conversion"), ("conversion", "successful_conversion")],
     }
-    n_before_called = 135
+    # Of the 329 called leads, the first 8 were never booked for a demo; 30 leads of the consideration
+    # cohort got a follow-up towards consideration; the first lead of the conversion cohort was not
+    # reached with its interest call but was followed up; the next 13 were never followed up.
+    n_before_called, n_not_booked, n_to_consider, n_missed = 135, 8, 30, 13
+    to_consider = set([i for i, c in zip(ids, cohort) if c == "at_consideration"][:n_to_consider])
+    at_conversion = [i for i, c in zip(ids, cohort) if c == "at_conversion"]
+    interest_missed, never_followed = at_conversion[0], set(at_conversion[1:1 + n_missed])
+    calls = []
     for k, (i, c) in enumerate(zip(ids, cohort)):
         if c == "before_demo" and k >= n_before_called:
             continue
         for stage, reason in path[c]:
-            calls.append((len(calls) + 1, i, stage, "1/25/2022", "successful", reason, None))
+            status = "unsuccessful" if (i, reason) == (interest_missed, "interested_for_conversion") else "successful"
+            calls.append((len(calls) + 1, i, stage, "1/25/2022", status, reason, None))
+            if reason == "lead_introduction" and k >= n_not_booked:
+                calls.append((len(calls) + 1, i, "lead", "1/25/2022", "successful", "demo_schedule", None))
+            if reason == "post_demo_followup" and i in to_consider:
+                calls.append((len(calls) + 1, i, "awareness", "1/25/2022", "successful",
+                              "followup_for_consideration", None))
+            if reason == "interested_for_conversion" and i not in never_followed:
+                calls.append((len(calls) + 1, i, "consideration", "1/25/2022", "successful",
+                              "followup_for_conversion", None))
     interactions = spark.createDataFrame(calls, INTERACTIONS).withColumn(
         "logged_at", F.timestamp_seconds(F.col("call_id"))
     )
@@ -199,3 +214,19 @@ def test_leading_pre_demo_reason_shares(funnel_tables):
         top.setdefault(r.current_education, []).append(r.percentage_contribution)
     assert [round(p) for p in sorted(top["Looking for Job"], reverse=True)[:2]] == [55, 40]
     assert [round(p) for p in sorted(top["B.Tech"], reverse=True)[:3]] == [28, 24, 24]
+
+
+def test_sales_contacts_at_each_step(funnel_tables):
+    _, _, _, _, calls = funnel_tables
+
+    def reached(stage, reason):
+        return engagement.contacted(calls, stage, reason, "n").first().n
+
+    assert reached("lead", "lead_introduction") == 329
+    assert reached("lead", "demo_schedule") == 321
+    assert reached("awareness", "post_demo_followup") == 194
+    assert reached("awareness", "followup_for_consideration") == 30
+    assert reached("consideration", "interested_for_conversion") == 114
+    assert reached("consideration", "followup_for_conversion") == 102
+    assert opportunity.missed_followups(calls).first().missed_followups == 13
+    assert engagement.unreached(calls, "consideration").count() == 0
