@@ -9,7 +9,7 @@ counts match the totals the funnel analysis is known for.
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import cleaning, cycles, engagement, funnel, opportunity, reasons, volumes
+from leadflow.operators import cleaning, cycles, engagement, funnel, opportunity, profiling, reasons, volumes
 from leadflow.schemas import ASSIGNMENTS, DEMOS, INTERACTIONS, LEADS, REASONS
 
 COHORTS = [("before_demo", 166), ("at_consideration", 79), ("at_conversion", 51), ("converted", 64)]
@@ -230,3 +230,12 @@ def test_sales_contacts_at_each_step(funnel_tables):
     assert reached("consideration", "followup_for_conversion") == 102
     assert opportunity.missed_followups(calls).first().missed_followups == 13
     assert engagement.unreached(calls, "consideration").count() == 0
+
+
+def test_table_shapes_and_reason_nulls(funnel_tables):
+    leads, demos, reasons_df, assignments, _ = funnel_tables
+    tables = {"leads": leads, "demos": demos, "reasons": reasons_df, "assignments": assignments}
+    rows = {r.table_name: r.n_rows for r in profiling.profile_shape(tables).collect()}
+    assert rows == {"leads": 360, "demos": 194, "reasons": 294, "assignments": 360}
+    nulls = {r.column_name: r.n_null for r in profiling.null_counts("reasons", reasons_df).collect()}
+    assert (nulls[reasons.DEMO], nulls[reasons.CONSIDER], nulls[reasons.CONVERT]) == (130, 215, 243)
