@@ -188,28 +188,38 @@ FIRST_CALLS = 3
 def first_calls_alert(limit: int = FIRST_CALLS):
     """State function: keep the ``limit`` earliest distinct calls of a key; alert once when all failed.
 
+    Each Arrow batch of a key is merged with the kept calls in vectorised
+    pandas steps (drop copies of a call id, keep the ``limit`` smallest by
+    log time then call id), so a key with very many calls in a micro-batch
+    costs a few column operations per batch, not a Python step per call.
     It is built as a closure so that Spark ships it by value and executors
     need nothing but pandas to run it.
     """
+    columns = ["call_id", "logged_us", "failed"]
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             ids, logged, failed, alerted = state.get
-            calls = {int(i): (int(t), bool(f)) for i, t, f in zip(ids, logged, failed)}
+            if alerted:
+                return
+            kept = pd.DataFrame({"call_id": list(ids), "logged_us": list(logged), "failed": list(failed)})
         else:
-            calls, alerted = {}, False
-        if alerted:
-            return
+            kept = pd.DataFrame({"call_id": [], "logged_us": [], "failed": []})
+        kept = kept.astype({"call_id": "int64", "logged_us": "int64", "failed": "bool"})
         for pdf in batches:
-            for i, t, f in zip(pdf["call_id"], pdf["logged_us"], pdf["failed"]):
-                calls[int(i)] = (int(t), bool(f))
-            calls = dict(sorted(calls.items(), key=lambda kv: (kv[1][0], kv[0]))[:limit])
-        first = sorted(calls.items(), key=lambda kv: (kv[1][0], kv[0]))
-        fire = len(first) == limit and all(f for _, (_, f) in first)
-        state.update(([i for i, _ in first], [t for _, (t, _) in first], [f for _, (_, f) in first], fire))
+            merged = pd.concat([kept, pdf[columns].astype(kept.dtypes.to_dict())], ignore_index=True)
+            kept = merged.drop_duplicates("call_id").nsmallest(limit, ["logged_us", "call_id"])
+        first = kept.sort_values(["logged_us", "call_id"])
+        fire = len(first) == limit and bool(first["failed"].all())
+        state.update((
+            [int(i) for i in first["call_id"]],
+            [int(t) for t in first["logged_us"]],
+            [bool(f) for f in first["failed"]],
+            fire,
+        ))
         if fire:
             yield pd.DataFrame(
-                {"lead_id": [key[0]], "lead_stage": [key[1]], "alerted_at_us": [first[-1][1][0]]}
+                {"lead_id": [key[0]], "lead_stage": [key[1]], "alerted_at_us": [int(first["logged_us"].iloc[-1])]}
             )
 
     return update
