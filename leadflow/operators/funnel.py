@@ -263,6 +263,51 @@ def conversion_by_manager(assignments: DataFrame, interactions: DataFrame) -> Da
     )
 
 
+def reassignment_outcome(assignments: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Leads, conversions and conversion rate by how a lead's assignment changed.
+
+    Per assigned lead: ``single_cycle`` when it holds at most one distinct
+    non-null cycle, otherwise ``reassigned_same_manager`` or
+    ``reassigned_new_manager`` by whether more than one junior manager held
+    it.  Converted means a call at stage ``conversion``.  Assignment rows
+    and conversion-stage calls are reduced together by one union and one
+    ``groupBy`` per lead; the cycle and manager sets of a lead are bounded
+    by the number of cycles and managers, so no lead grows large.
+    """
+    assigned = assignments.select(
+        LEAD, "cycle", "jnr_sm_id", F.lit(True).alias("_assigned"), F.lit(False).alias("_converted")
+    )
+    converted = interactions.where(F.col("lead_stage") == "conversion").select(
+        LEAD,
+        F.lit(None).cast("int").alias("cycle"),
+        F.lit(None).cast("string").alias("jnr_sm_id"),
+        F.lit(False).alias("_assigned"),
+        F.lit(True).alias("_converted"),
+    )
+    per_lead = (
+        assigned.unionByName(converted)
+        .where(F.col(LEAD).isNotNull())
+        .groupBy(LEAD)
+        .agg(
+            F.size(F.collect_set("cycle")).alias("_cycles"),
+            F.size(F.collect_set("jnr_sm_id")).alias("_managers"),
+            F.bool_or("_assigned").alias("_is_assigned"),
+            F.bool_or("_converted").alias("_is_converted"),
+        )
+        .where("_is_assigned")
+    )
+    path = (
+        F.when(F.col("_cycles") <= 1, F.lit("single_cycle"))
+        .when(F.col("_managers") > 1, F.lit("reassigned_new_manager"))
+        .otherwise(F.lit("reassigned_same_manager"))
+    )
+    return (
+        per_lead.groupBy(path.alias("assignment_path"))
+        .agg(F.count("*").alias("leads"), F.count_if("_is_converted").alias("converted_leads"))
+        .withColumn("conversion_rate", pct(F.col("converted_leads"), F.col("leads")))
+    )
+
+
 def education_scorecard(leads: DataFrame, demos: DataFrame, reasons: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per education group: leads, demo viewers, interested, converted, drop rate, top pre-demo reason."""
     groups = (
@@ -440,3 +485,19 @@ SELECT g.education_group, CAST(total_leads AS BIGINT) AS total_leads, CAST(demo_
        t.top_demo_reason
 FROM g LEFT JOIN t ON g.education_group = t.education_group
 """
+
+REASSIGNMENT_OUTCOME_SQL = f"""
+WITH a AS (SELECT lead_id, count(DISTINCT cycle) AS n_cycles, count(DISTINCT jnr_sm_id) AS n_managers
+           FROM assignments WHERE lead_id IS NOT NULL GROUP BY lead_id),
+     c AS (SELECT DISTINCT lead_id FROM interactions WHERE lead_stage = 'conversion'),
+     p AS (SELECT CASE WHEN n_cycles <= 1 THEN 'single_cycle'
+                       WHEN n_managers > 1 THEN 'reassigned_new_manager'
+                       ELSE 'reassigned_same_manager' END AS assignment_path,
+                  c.lead_id IS NOT NULL AS converted
+           FROM a LEFT JOIN c USING (lead_id)),
+     g AS (SELECT assignment_path, count(*) AS leads, count(*) FILTER (WHERE converted) AS converted_leads
+           FROM p GROUP BY assignment_path)
+SELECT assignment_path, CAST(leads AS BIGINT) AS leads, CAST(converted_leads AS BIGINT) AS converted_leads,
+       {ratio_pct_sql('converted_leads', 'leads')} AS conversion_rate
+FROM g
+"""

@@ -551,6 +551,11 @@ def conversion_by_watch_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.conversion_by_watch_band(_t(spark, data_dir, "demos"), _t(spark, data_dir, "interactions"))
 
 
+def reassignment_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, conversions and conversion rate of single-cycle and reassigned leads."""
+    return funnel.reassignment_outcome(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
 def reasons_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct leads per assignment cycle, stage and merged drop-out reason."""
     return reasons.reasons_by_cycle(_t(spark, data_dir, "reasons"), _t(spark, data_dir, "assignments"))

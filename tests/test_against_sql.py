@@ -104,6 +104,7 @@ CASES = {
     "manager_followup_coverage": (jobs.manager_followup_coverage, engagement.MANAGER_FOLLOWUP_COVERAGE_SQL),
     "reasons_by_cycle": (jobs.reasons_by_cycle, reasons.REASONS_BY_CYCLE_SQL),
     "conversion_by_watch_band": (jobs.conversion_by_watch_band, engagement.CONVERSION_BY_WATCH_BAND_SQL),
+    "reassignment_outcome": (jobs.reassignment_outcome, funnel.REASSIGNMENT_OUTCOME_SQL),
 }
 
 
