@@ -85,3 +85,25 @@ def test_chunked_ordering_shuffles_the_call_log_once(spark, odd_dir, name):
     chunk_shuffles = [ln for ln in lines if "Exchange hashpartitioning(lead_id" in ln and "_bucket" in ln]
     assert len(chunk_shuffles) == 2
     assert sum("ReusedExchange" in ln for ln in chunk_shuffles) == 1
+
+
+def test_watch_bands_and_assignment_paths_partition_their_leads(tables):
+    bands = engagement.conversion_by_watch_band(tables["demos"], tables["interactions"])
+    viewers = tables["demos"].select("lead_id").distinct().count()
+    assert bands.agg(F.sum("viewers")).first()[0] == viewers
+    paths = funnel.reassignment_outcome(tables["assignments"], tables["interactions"])
+    assigned = tables["assignments"].select("lead_id").distinct().count()
+    assert paths.agg(F.sum("leads")).first()[0] == assigned
+    converted = funnel.converted_leads(tables["interactions"]).join(
+        tables["assignments"].select("lead_id").distinct(), "lead_id"
+    ).count()
+    assert paths.agg(F.sum("converted_leads")).first()[0] == converted
+
+
+def test_duplicated_calls_change_no_band_or_path(tables):
+    calls = tables["interactions"]
+    noisy = calls.unionByName(calls).orderBy(F.rand(11))
+    assert same(engagement.conversion_by_watch_band(tables["demos"], calls),
+                engagement.conversion_by_watch_band(tables["demos"], noisy))
+    assert same(funnel.reassignment_outcome(tables["assignments"], calls),
+                funnel.reassignment_outcome(tables["assignments"], noisy))
