@@ -36,35 +36,42 @@ def replace_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
     return df.withColumn(col, expr.cast(df.schema[col].dataType))
 
 
-# Copies of each group's mean in the imputation join; rows of one group
+# Group means are broadcast to the rows when there are at most this many
+# groups (a few megabytes); beyond that the join back is salted.
+BROADCAST_GROUPS = 100_000
+# Copies of each group's mean in the salted join; rows of one group
 # spread over this many join partitions.
 IMPUTE_SALTS = 64
 
 
 def impute_group_mean(df: DataFrame, col: str, by: str, donor: Column, outlier: Column,
-                      salts: int = IMPUTE_SALTS) -> DataFrame:
+                      salts: int = IMPUTE_SALTS, broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """Replace each outlier by the rounded mean of the donors of its group.
 
     Donor means are taken over all donor rows of the group (duplicates
     included) and rounded half away from zero.  An outlier whose group is
     null or has no donor becomes null; non-outliers are unchanged.
 
-    Groups are few and large (a language, an education), so the join back
-    is salted: each mean is copied ``salts`` times and every row picks one
-    copy by a hash of its values, which spreads one group over ``salts``
-    join partitions instead of one.
+    Groups are few and large (a language, an education).  The number of
+    groups is counted first: up to ``broadcast_groups`` the means are
+    broadcast, so the rows are never shuffled; above it the join back is
+    salted: each mean is copied ``salts`` times and every row picks one copy
+    by a hash of its values, which spreads one group over ``salts`` join
+    partitions instead of one.
     """
     means = (
         df.where(donor & F.col(col).isNotNull() & F.col(by).isNotNull())
         .groupBy(by)
         .agg(F.round(F.avg(col)).cast(df.schema[col].dataType).alias("_donor_mean"))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     columns = df.columns
-    salted = df.withColumn("_outlier", F.coalesce(outlier, F.lit(False))).withColumn(
-        "_salt", F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
-    )
-    joined = salted.join(means, [by, "_salt"], "left")
+    flagged = df.withColumn("_outlier", F.coalesce(outlier, F.lit(False)))
+    if means.count() <= broadcast_groups:
+        joined = flagged.join(F.broadcast(means), by, "left")
+    else:
+        copies = means.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = flagged.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int"))
+        joined = salted.join(copies, [by, "_salt"], "left")
     return joined.select(
         *[
             F.when(F.col("_outlier"), F.col("_donor_mean")).otherwise(F.col(c)).alias(c)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct
 from leadflow.operators import calls, funnel, opportunity, profiling
-from leadflow.operators.cleaning import impute_watch, parse_dates
+from leadflow.operators.cleaning import impute_group_mean, impute_watch, parse_dates
 from leadflow.plans import jobs
 from leadflow.schemas import DEMOS, INTERACTIONS, LEADS
 from leadflow.sources.tables import read_raw
@@ -273,3 +273,16 @@ def test_exact_quantiles_with_heavy_ties_match_numpy(spark, exact_below):
     got = profiling.exact_quantiles(frame, ["g"], qs, exact_below)
     assert got[("a",)] == pytest.approx(list(np.quantile(np.array(heavy), qs)))
     assert got[("b",)] == pytest.approx([5.0] * len(qs))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_imputation_broadcast_and_salted_joins_agree(spark, data_root, which):
+    demos = read_raw(spark, f"{data_root}/{which}", "demos")
+    wp = F.col("watched_percentage")
+
+    def run(broadcast_groups):
+        out = impute_group_mean(demos, "watched_percentage", "language", wp < 100, wp > 100,
+                                broadcast_groups=broadcast_groups)
+        return Counter(tuple(r) for r in out.collect())
+
+    assert run(0) == run(100_000)
