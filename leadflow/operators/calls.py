@@ -32,6 +32,7 @@ def with_next_call(
     tiebreak: str = "call_id",
     bucket_micros: int = HOUR_MICROS,
     drop_copies: bool = False,
+    key_mins: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Adds ``next``: a struct of ``carry`` columns of the key's following call.
 
@@ -49,7 +50,13 @@ def with_next_call(
     so explicitly also keeps the chunk ordering a single shuffle: the chunk
     firsts and the rows come from identical plans, so the shuffled call log
     is reused rather than shuffled a second time.
+
+    ``key_mins`` adds, per name, the least non-null value of an expression
+    over all of a key's rows (after copies are dropped).  It is folded into
+    the chunk-level step, so a per-key fact costs no extra shuffle of the
+    rows.
     """
+    key_mins = key_mins or {}
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))
     chunked = calls.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
@@ -61,11 +68,15 @@ def with_next_call(
         )
     chunked = chunked.withColumn("_next_inside", F.lead(F.struct(*carry)).over(inner))
     firsts = chunked.groupBy(key, "_bucket").agg(
-        F.min_by(F.struct(*carry), F.struct(F.col(ts), F.col(tiebreak))).alias("_first")
+        F.min_by(F.struct(*carry), F.struct(F.col(ts), F.col(tiebreak))).alias("_first"),
+        *[F.min(expr).alias(name) for name, expr in key_mins.items()],
+    )
+    following = firsts.select(
+        key,
+        "_bucket",
+        F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket")).alias("_next_chunk"),
+        *[F.min(name).over(Window.partitionBy(key)).alias(name) for name in key_mins],
     )
-    following = firsts.withColumn(
-        "_next_chunk", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))
-    ).select(key, "_bucket", "_next_chunk")
     return (
         chunked.join(following, [key, "_bucket"], "left")
         .withColumn("next", F.coalesce("_next_inside", "_next_chunk"))

@@ -41,12 +41,10 @@ def stage_transition_counts(interactions: DataFrame) -> DataFrame:
     calls = interactions.where(F.col("lead_stage").isin(STAGES)).select(
         "lead_id", "logged_at", "call_id", "lead_stage"
     )
-    first_conversion = (
-        calls.where(F.col("lead_stage") == "conversion")
-        .groupBy("lead_id")
-        .agg(F.min(F.struct("logged_at", "call_id")).alias("_fc"))
-    )
-    ordered = with_next_call(calls, ["lead_stage"], drop_copies=True).join(first_conversion, "lead_id", "left")
+    # A lead's first conversion-stage call rides along the ordering's
+    # chunk-level step instead of a separate join on the call rows.
+    first_conversion = F.when(F.col("lead_stage") == "conversion", F.struct("logged_at", "call_id"))
+    ordered = with_next_call(calls, ["lead_stage"], drop_copies=True, key_mins={"_fc": first_conversion})
     kept = ordered.where(
         F.col("_fc").isNull() | (F.struct("logged_at", "call_id") < F.col("_fc"))
     )
