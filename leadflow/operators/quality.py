@@ -43,10 +43,36 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return matched.where(F.col("_known").isNull()).select("table_name", "lead_id", "n_rows")
 
 
-def orphan_quarantine(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The raw orphan rows of each child table."""
+# Orphan ids of a table are broadcast to its rows when there are at most
+# this many of them; beyond that the rows are matched by a shuffle join.
+BROADCAST_IDS = 100_000
+
+
+def orphan_ids(child: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct non-null ids of ``child`` missing from ``known``, found on the distinct ids only."""
+    ids = child.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
+    matched = ids.join(known.withColumn("_known", F.lit(True)), "lead_id", "left")
+    return matched.where(F.col("_known").isNull()).select("lead_id")
+
+
+def orphan_quarantine(tables: dict[str, DataFrame], broadcast_ids: int = BROADCAST_IDS) -> dict[str, DataFrame]:
+    """The raw orphan rows of each child table (rows with a null id included).
+
+    Orphan ids are usually few.  They are found on the distinct ids of
+    each table and counted: up to ``broadcast_ids`` of them are broadcast,
+    so the child rows are filtered where they are read and never shuffled;
+    beyond that the rows are anti-joined with the known ids.
+    """
     known = known_leads(tables["leads"])
-    return {t: tables[t].join(known, "lead_id", "left_anti") for t in CHILD_TABLES}
+    out = {}
+    for t in CHILD_TABLES:
+        orphans = orphan_ids(tables[t], known)
+        if orphans.count() <= broadcast_ids:
+            marked = tables[t].join(F.broadcast(orphans.withColumn("_orphan", F.lit(True))), "lead_id", "left")
+            out[t] = marked.where(F.col("_orphan") | F.col("lead_id").isNull()).select(*tables[t].columns)
+        else:
+            out[t] = tables[t].join(known, "lead_id", "left_anti").select(*tables[t].columns)
+    return out
 
 
 def rule_checks(tables: dict[str, DataFrame]) -> dict[str, dict[str, Column]]:

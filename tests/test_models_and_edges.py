@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct
-from leadflow.operators import calls, funnel, opportunity, profiling
+from leadflow.operators import calls, funnel, opportunity, profiling, quality
 from leadflow.operators.cleaning import impute_group_mean, impute_watch, parse_dates
 from leadflow.plans import jobs
 from leadflow.schemas import DEMOS, INTERACTIONS, LEADS
@@ -286,3 +286,14 @@ def test_imputation_broadcast_and_salted_joins_agree(spark, data_root, which):
         return Counter(tuple(r) for r in out.collect())
 
     assert run(0) == run(100_000)
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100_000])
+def test_orphan_quarantine_matches_brute_force(spark, odd_dir, broadcast_ids):
+    tables = {n: read_raw(spark, odd_dir, n) for n in ["leads", *quality.CHILD_TABLES]}
+    known = {r.lead_id for r in tables["leads"].select("lead_id").collect()}
+    got = quality.orphan_quarantine(tables, broadcast_ids=broadcast_ids)
+    for t in quality.CHILD_TABLES:
+        expected = Counter(tuple(r) for r in tables[t].collect() if r.lead_id is None or r.lead_id not in known)
+        assert got[t].columns == tables[t].columns
+        assert Counter(tuple(r) for r in got[t].collect()) == expected
