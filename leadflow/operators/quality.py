@@ -64,10 +64,14 @@ def orphan_quarantine(tables: dict[str, DataFrame], broadcast_ids: int = BROADCA
     beyond that the rows are anti-joined with the known ids.
     """
     known = known_leads(tables["leads"])
+    orphans_of = {t: orphan_ids(tables[t], known) for t in CHILD_TABLES}
+    # One job counts the orphan ids of every table.
+    tagged = reduce(lambda a, b: a.unionByName(b), [o.withColumn("_t", F.lit(t)) for t, o in orphans_of.items()])
+    sizes = {r["_t"]: r["n"] for r in tagged.groupBy("_t").agg(F.count("*").alias("n")).collect()}
     out = {}
     for t in CHILD_TABLES:
-        orphans = orphan_ids(tables[t], known)
-        if orphans.count() <= broadcast_ids:
+        orphans = orphans_of[t]
+        if sizes.get(t, 0) <= broadcast_ids:
             marked = tables[t].join(F.broadcast(orphans.withColumn("_orphan", F.lit(True))), "lead_id", "left")
             out[t] = marked.where(F.col("_orphan") | F.col("lead_id").isNull()).select(*tables[t].columns)
         else:
