@@ -185,42 +185,41 @@ ALERT_STATE = "call_ids array<long>, logged_us array<long>, failed array<boolean
 FIRST_CALLS = 3
 
 
+# Arrow batches of a key above this many rows are first cut down to their
+# ``limit`` earliest distinct calls with vectorised pandas steps.
+VECTORISE_ABOVE = 256
+
+
 def first_calls_alert(limit: int = FIRST_CALLS):
     """State function: keep the ``limit`` earliest distinct calls of a key; alert once when all failed.
 
-    Each Arrow batch of a key is merged with the kept calls in vectorised
-    pandas steps (drop copies of a call id, keep the ``limit`` smallest by
-    log time then call id), so a key with very many calls in a micro-batch
-    costs a few column operations per batch, not a Python step per call.
-    It is built as a closure so that Spark ships it by value and executors
-    need nothing but pandas to run it.
+    The state is at most ``limit`` calls.  A large Arrow batch of a key (a
+    hot lead) is first cut down to its ``limit`` earliest distinct calls in
+    vectorised pandas steps, so its size costs column operations rather
+    than a Python step per call; small batches are merged directly.  It is
+    built as a closure so that Spark ships it by value and executors need
+    nothing but pandas to run it.
     """
-    columns = ["call_id", "logged_us", "failed"]
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             ids, logged, failed, alerted = state.get
             if alerted:
                 return
-            kept = pd.DataFrame({"call_id": list(ids), "logged_us": list(logged), "failed": list(failed)})
+            kept = [(int(t), int(i), bool(f)) for i, t, f in zip(ids, logged, failed)]
         else:
-            kept = pd.DataFrame({"call_id": [], "logged_us": [], "failed": []})
-        kept = kept.astype({"call_id": "int64", "logged_us": "int64", "failed": "bool"})
+            kept = []
         for pdf in batches:
-            merged = pd.concat([kept, pdf[columns].astype(kept.dtypes.to_dict())], ignore_index=True)
-            kept = merged.drop_duplicates("call_id").nsmallest(limit, ["logged_us", "call_id"])
-        first = kept.sort_values(["logged_us", "call_id"])
-        fire = len(first) == limit and bool(first["failed"].all())
-        state.update((
-            [int(i) for i in first["call_id"]],
-            [int(t) for t in first["logged_us"]],
-            [bool(f) for f in first["failed"]],
-            fire,
-        ))
+            if len(pdf) > VECTORISE_ABOVE:
+                pdf = pdf.drop_duplicates("call_id").nsmallest(limit, ["logged_us", "call_id"])
+            merged = {i: (t, i, f) for t, i, f in kept}
+            for t, i, f in zip(pdf["logged_us"].tolist(), pdf["call_id"].tolist(), pdf["failed"].tolist()):
+                merged[int(i)] = (int(t), int(i), bool(f))
+            kept = sorted(merged.values())[:limit]
+        fire = len(kept) == limit and all(f for _, _, f in kept)
+        state.update(([i for _, i, _ in kept], [t for t, _, _ in kept], [f for _, _, f in kept], fire))
         if fire:
-            yield pd.DataFrame(
-                {"lead_id": [key[0]], "lead_stage": [key[1]], "alerted_at_us": [int(first["logged_us"].iloc[-1])]}
-            )
+            yield pd.DataFrame({"lead_id": [key[0]], "lead_stage": [key[1]], "alerted_at_us": [kept[-1][0]]})
 
     return update
 

@@ -221,3 +221,49 @@ def test_stream_alerts_equal_batch(spark, odd_dir):
     assert multiset(streamed) == multiset(monitors.unreached_alerts(calls))
     again = monitors.stream_unreached_alerts(spark, f"{run}/landing/*", f"{run}/alerts", f"{run}/ckpt")
     assert multiset(again) == multiset(streamed)
+
+
+class _FakeState:
+    """The part of Spark's group state that the alert function uses."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+@pytest.mark.parametrize("bounds", [[0, 2000, 2001, 30_000, 50_000], [0, 30_000, 50_000]])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_alert_state_function_matches_brute_force_on_large_batches(seed, bounds):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up calls of one key: copies of call ids and ties in log time, delivered in batches of
+    # increasing log time (shuffled inside each batch), some far above the vectorising threshold.
+    rng = np.random.default_rng(seed)
+    n = 3000
+    calls = pd.DataFrame({"call_id": rng.integers(0, 2500, n), "logged_us": rng.integers(0, 50, n) * 1000})
+    calls["failed"] = (calls["call_id"] % 7 != 0) | (seed == 3)
+    calls = calls.drop_duplicates("call_id")
+    calls = pd.concat([calls, calls.head(300)]).sample(frac=1.0, random_state=seed)
+    update = monitors.first_calls_alert()
+    state = _FakeState()
+    out = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = calls[(calls["logged_us"] >= lo) & (calls["logged_us"] < hi)].reset_index(drop=True)
+        out += list(update(("USR1", "lead"), iter([part]), state))
+    first = calls.drop_duplicates("call_id").sort_values(["logged_us", "call_id"]).head(3)
+    assert state.value[0] == list(first["call_id"])
+    if first["failed"].all():
+        assert len(out) == 1 and out[0]["alerted_at_us"].iloc[0] == first["logged_us"].iloc[-1]
+    else:
+        assert not out
