@@ -11,7 +11,7 @@ from leadflow.functions.metrics import pct
 from leadflow.operators import calls, funnel, opportunity, profiling, quality
 from leadflow.operators.cleaning import impute_group_mean, impute_watch, parse_dates
 from leadflow.plans import jobs
-from leadflow.schemas import DEMOS, INTERACTIONS, LEADS
+from leadflow.schemas import ASSIGNMENTS, DEMOS, INTERACTIONS, LEADS
 from leadflow.sources.tables import read_raw
 from oracle import assert_same
 
@@ -297,3 +297,25 @@ def test_orphan_quarantine_matches_brute_force(spark, odd_dir, broadcast_ids):
         expected = Counter(tuple(r) for r in tables[t].collect() if r.lead_id is None or r.lead_id not in known)
         assert got[t].columns == tables[t].columns
         assert Counter(tuple(r) for r in got[t].collect()) == expected
+
+
+def test_reassignment_paths_on_hand_made_rows(spark):
+    # Made-up assignments: copies, a null cycle, a reassignment to the same and to a new junior.
+    assignments = spark.createDataFrame([
+        ("SNR1", "JNR1", "1/1/2022", 1, "A"), ("SNR1", "JNR1", "1/1/2022", 1, "A"),
+        ("SNR1", "JNR1", "1/1/2022", None, "B"), ("SNR1", "JNR1", "1/8/2022", 2, "B"),
+        ("SNR1", "JNR1", "1/1/2022", 1, "C"), ("SNR1", "JNR1", "1/8/2022", 2, "C"),
+        ("SNR1", "JNR1", "1/1/2022", 1, "D"), ("SNR2", "JNR2", "1/8/2022", 2, "D"),
+    ], ASSIGNMENTS)
+    calls = spark.createDataFrame([
+        (1, "C", "conversion", "1/9/2022", "successful", "successful_conversion", None),
+        (2, "D", "lead", "1/9/2022", "successful", "lead_introduction", None),
+        (3, "Z", "conversion", "1/9/2022", "successful", "successful_conversion", None),
+    ], INTERACTIONS)
+    rows = {r.assignment_path: (r.leads, r.converted_leads, r.conversion_rate)
+            for r in funnel.reassignment_outcome(assignments, calls).collect()}
+    assert rows == {
+        "single_cycle": (2, 0, 0.0),
+        "reassigned_same_manager": (1, 1, 100.0),
+        "reassigned_new_manager": (1, 0, 0.0),
+    }
