@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct
-from leadflow.operators import calls, funnel, opportunity, profiling, quality
+from leadflow.operators import calls, engagement, funnel, opportunity, profiling, quality
 from leadflow.operators.cleaning import impute_group_mean, impute_watch, parse_dates
 from leadflow.plans import jobs
 from leadflow.schemas import ASSIGNMENTS, DEMOS, INTERACTIONS, LEADS
@@ -319,3 +319,26 @@ def test_reassignment_paths_on_hand_made_rows(spark):
         "reassigned_same_manager": (1, 1, 100.0),
         "reassigned_new_manager": (1, 0, 0.0),
     }
+
+
+def test_watch_bands_on_hand_made_rows(spark):
+    # Made-up demo views: a typo above 100 next to a valid view, only a typo, a null, exactly 100,
+    # and a lead that watched twice (its best view decides).
+    demos = spark.createDataFrame([
+        ("A", "1/2/2022", "English", 510), ("A", "1/3/2022", "English", 30),
+        ("B", "1/2/2022", "Hindi", 233), ("C", "1/2/2022", None, None),
+        ("D", "1/2/2022", "Tamil", 100), ("E", "1/2/2022", "Telugu", 10), ("E", "1/9/2022", "Telugu", 80),
+    ], DEMOS)
+    calls = spark.createDataFrame([
+        (1, "E", "conversion", "1/9/2022", "successful", "successful_conversion", None),
+        (2, "B", "conversion", "1/9/2022", "unsuccessful", "payment_pending", None),
+        (3, "Q", "conversion", "1/9/2022", "successful", "successful_conversion", None),
+    ], INTERACTIONS)
+    rows = {r.watch_band: (r.viewers, r.converted_leads, r.conversion_rate)
+            for r in engagement.conversion_by_watch_band(demos, calls).collect()}
+    assert rows == {
+        "25-49": (1, 0, 0.0),
+        "unknown": (2, 1, 50.0),
+        "100": (1, 0, 0.0),
+        "75-99": (1, 1, 100.0),
+    }
