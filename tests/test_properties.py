@@ -5,7 +5,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import engagement, funnel, opportunity, reasons
+from leadflow.operators import cleaning, engagement, funnel, opportunity, quality, reasons
 from leadflow.plans import jobs
 from leadflow.sources.tables import read_raw
 from oracle import canonical
@@ -107,3 +107,15 @@ def test_duplicated_calls_change_no_band_or_path(tables):
                 engagement.conversion_by_watch_band(tables["demos"], noisy))
     assert same(funnel.reassignment_outcome(tables["assignments"], calls),
                 funnel.reassignment_outcome(tables["assignments"], noisy))
+
+
+def test_imputation_and_quarantine_never_shuffle_the_rows_when_ids_are_few(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        imputed = cleaning.impute_watch(tables["demos"])
+        quarantined = quality.orphan_quarantine(tables)["interactions"]
+        for df in (imputed, quarantined):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
