@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_table
+from leadflow.llm.common import read_table, stored
 
 BITS = 4  # cells per dimension: 2 ** BITS
 ROWS_PER_SPLIT = 1_000_000
@@ -132,6 +132,8 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "lang", "source", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
+    # The passes over the metadata read this small table instead of the texts.
+    docs = stored(docs, "shards")
     out = hilbert_shards(docs, ["lang", "source", "size"], n_shards, ["text_crc32", "doc_id"])
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                       F.lit(None).cast("int").alias("grown_shard"), "curve")
