@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_table
+from leadflow.llm.common import read_table, stored
 from leadflow.llm.language import fold
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -144,18 +144,16 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds:
     return w
 
 
-def fit(train: DataFrame, max_rows: int = TRAIN_ROWS) -> tuple[Voters, np.ndarray]:
+def fit(train: DataFrame) -> tuple[Voters, np.ndarray]:
     """Voters and classifier weights from labelled texts (columns ``text`` and ``toxic``).
 
-    Learns from about ``max_rows`` rows per label, chosen by a hash of the
-    text.  Null texts count as empty and rows without a label are left
+    The votes of all rows come to the driver, so ``train`` must be a sample
+    of bounded size.  Null texts count as empty and rows without a label are left
     out.  Without rows of both labels the lexicon and the patterns alone
     decide.
     """
     train = train.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     total = {r.toxic: r["count"] for r in train.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, min(1.0, max_rows / total.get(1, 1))).otherwise(min(1.0, max_rows / total.get(0, 1)))
-    train = train.filter(F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(2.0**53) <= share)
     voters = Voters.of(mine_terms(train))
     if not total.get(0) or not total.get(1):
         weights = np.full(voters.size + 2, 0.0)
@@ -192,10 +190,17 @@ def score(docs: DataFrame, text: str, voters: Voters, weights: np.ndarray) -> Da
     return docs.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> tuple[Voters, np.ndarray]:
-    """Fit on the labelled documents outside fold 0 of 5."""
+def learn_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> tuple[Voters, np.ndarray]:
+    """Fit on labelled documents outside fold 0 of 5.
+
+    Of each label, the ``max_rows`` ids with the smallest hash are taken.
+    The chosen ids are few enough to broadcast, and their texts are stored
+    once for the passes of the fit.
+    """
     labels = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    picked = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for t in (0, 1)]
+    train = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    return fit(stored(train.select("text", "toxic"), "toxicity"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
