@@ -34,7 +34,7 @@ PATTERNS = {
     "masked letters": re.compile(r"\b[a-z]{1,2}\*{2,}[a-z]*\b"),
 }
 TRAIN_ROWS = 20_000  # per label
-MAX_VOTERS = 1_000
+MAX_VOTERS = 500
 MIN_PRECISION = 0.98
 MIN_EVIDENCE = 12.0  # log likelihood ratio against chance, so that few of millions of terms pass by luck
 
@@ -94,8 +94,8 @@ class Voters:
         return sorted(found + [len(self.terms) + i for i, p in enumerate(PATTERNS.values()) if p.search(lower)])
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25, trust: float = 0.97) -> np.ndarray:
-    """Posterior probability of toxicity of each row of the 0/1 matrix ``votes``.
+def label_model(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray, rounds: int = 25, trust: float = 0.97) -> np.ndarray:
+    """Posterior probability of toxicity of each row of the 0/1 matrix ``votes``, which stands for ``texts`` equal ones.
 
     Expectation maximisation for one hidden class.  ``labels`` is one more
     voter of fixed accuracy ``trust``; it anchors which class is which.
@@ -105,15 +105,15 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25, trust:
     anchor = np.where(labels == 1, 1.0, -1.0) * np.log(trust / (1 - trust))
     posterior = 1 / (1 + np.exp(-anchor))
     for _ in range(rounds):
-        weight = np.stack([1 - posterior, posterior])
+        weight = np.stack([1 - posterior, posterior]) * texts
         rate = (weight @ votes + 0.1) / (weight.sum(axis=1, keepdims=True) + 1.0)
-        rest = votes - weight.T @ rate
+        rest = (votes - np.stack([1 - posterior, posterior]).T @ rate) * np.sqrt(texts)[:, None]
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         together = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(together, 1)
         voice = 1 / np.where(together > 0.3, together, 0).sum(axis=1)
         yes, no = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
-        prior = np.log(posterior.mean() / (1 - posterior.mean()))
+        prior = np.log(weight[1].sum() / weight[0].sum())
         logit = np.clip(prior + anchor + votes @ (voice * (yes - no)) + (voice * no).sum(), -30, 30)
         updated = 1 / (1 + np.exp(-logit))
         if np.abs(updated - posterior).max() < 1e-4:
@@ -127,7 +127,7 @@ def features(votes: np.ndarray) -> np.ndarray:
     return np.column_stack([votes, votes.any(axis=1), np.ones(len(votes))])
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds: int = 15) -> np.ndarray:
+def fit_linear(x: np.ndarray, target: np.ndarray, texts: np.ndarray, penalty: float = 0.5, rounds: int = 15) -> np.ndarray:
     """Weights of a logistic regression on soft targets, by Newton's method.
 
     No voter may speak for a clean text, so only the constant can be negative.
@@ -136,7 +136,7 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds:
     ridge[-2:] = 1e-3
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (target - p) - ridge * w)
+        step = np.linalg.solve((x * (texts * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(ridge), x.T @ (texts * (target - p)) - ridge * w)
         before, w = w, w + step
         w[:-1] = np.maximum(w[:-1], 0)
         if np.abs(w - before).max() < 1e-6:
@@ -164,11 +164,13 @@ def fit(train: DataFrame) -> tuple[Voters, np.ndarray]:
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "votes": batch["text"].map(voters.votes)})
 
-    rows = train.mapInPandas(vote, "toxic int, votes array<int>").toPandas()
-    votes = np.zeros((len(rows), voters.size))
+    # Most clean texts have no vote at all: equal patterns become one row with a count.
+    rows = train.mapInPandas(vote, "toxic int, votes array<int>").groupBy("toxic", "votes").count().orderBy("toxic", "votes").toPandas()
+    votes = np.zeros((len(rows), voters.size), dtype=np.float32)
     for i, found in enumerate(rows["votes"]):
         votes[i, found] = 1
-    return voters, fit_linear(features(votes), label_model(votes, rows["toxic"].to_numpy()))
+    texts = rows["count"].to_numpy()
+    return voters, fit_linear(features(votes), label_model(votes, rows["toxic"].to_numpy(), texts), texts)
 
 
 def score(docs: DataFrame, text: str, voters: Voters, weights: np.ndarray) -> DataFrame:
