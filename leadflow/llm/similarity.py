@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from leadflow.llm.common import let, lower_ascii, read_table, stored, words_of
 
 EXTRA = 0.05  # share of a set by which the hash-order prefix is longer than needed for one common shingle
+BROADCAST_CLASSES = 1_000_000  # of 16 bytes each
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -98,7 +99,9 @@ def similarity_components(docs: DataFrame, key: str, text: str, width: int = 5,
     in_play = heads.join(repeated, "shingle").groupBy("cid").count().join(classes, "cid").filter(
         F.col("count") >= wanted(least_overlap(F.col("size"), percent)))
     in_play = stored(in_play.select("cid", F.col("first_id").alias("id")), "similarity")
-    sets = given.join(in_play, "id").select("cid", shingle_set(F.col("text"), width).alias("shingles"))
+    # Few enough ids go to the texts; more of them meet the texts in a shuffle.
+    chosen = F.broadcast(in_play) if in_play.count() <= BROADCAST_CLASSES else in_play
+    sets = given.join(chosen, "id").select("cid", shingle_set(F.col("text"), width).alias("shingles"))
     sets = stored(sets.filter(F.xxhash64("shingles") == F.col("cid")).dropDuplicates(["cid"]), "similarity")
 
     # Rare-first prefixes; shingles of one class only come first and can match nothing.
