@@ -95,7 +95,7 @@ def followup_coverage_by_manager(assignments: DataFrame, interactions: DataFrame
     interested = (F.col("lead_stage") == "consideration") & (F.col("call_reason") == "interested_for_conversion")
     followup = F.col("call_reason") == "followup_for_conversion"
     per_lead = (
-        interactions.where(F.col("lead_id").isNotNull())
+        interactions.where(F.col("lead_id").isNotNull() & (interested | followup))
         .groupBy("lead_id")
         .agg(
             F.min(F.when(interested, day)).alias("interested_date"),

@@ -17,6 +17,7 @@ joins.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,11 @@ def any_per_lead(*parts: DataFrame) -> DataFrame:
 
 
 def call_flags(interactions: DataFrame, **predicates: Column) -> DataFrame:
-    """The call log as ``lead_id`` plus one boolean column per predicate."""
-    return interactions.select(
+    """The call log as ``lead_id`` plus one boolean column per predicate.
+
+    Rows for which no predicate holds are left out where the log is read.
+    """
+    return interactions.where(reduce(or_, predicates.values())).select(
         LEAD, *[F.coalesce(p, F.lit(False)).alias(name) for name, p in predicates.items()]
     )
 

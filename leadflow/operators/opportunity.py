@@ -31,7 +31,7 @@ def missed_followup_leads(interactions: DataFrame) -> DataFrame:
     interested = (F.col("lead_stage") == "consideration") & (F.col("call_reason") == REASON_INTERESTED)
     followed = F.col("call_reason") == REASON_TO_CONVERT
     return (
-        interactions.where(F.col("lead_id").isNotNull())
+        interactions.where(F.col("lead_id").isNotNull() & (interested | followed))
         .groupBy("lead_id")
         .agg(
             F.bool_or(F.coalesce(interested, F.lit(False))).alias("interested"),
