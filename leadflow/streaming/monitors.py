@@ -11,18 +11,14 @@ state (in the state store) and their progress survive a restart.
   arrival order does not matter.  Days that can no longer receive rows
   are appended to a table of finished days.
 * :func:`stream_unreached_alerts` raises one alert per (lead, stage) whose
-  first three calls all failed, keeping at most three calls per key in
-  state and emitting through the exactly-once file sink.
+  first three calls all failed, keeping at most three calls per key and
+  deciding only when all files that have arrived are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadflow.functions.dates import parse_date_text
 from leadflow.functions.stages import is_successful
@@ -124,26 +120,29 @@ def daily_counts(calls: DataFrame) -> DataFrame:
     return _daily_parts(kept, kept.dropDuplicates(["call_date", "lead_stage", "lead_id"])).drop("last_logged_at")
 
 
-def _daily_sink(spark: SparkSession, out_dir: str):
-    """Keep each snapshot and append the days that can no longer change."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_once(df, f"{out_dir}/snapshots/b={batch_id:012d}")
-        snapshot = read_unit(spark, committed_units(spark, f"{out_dir}/snapshots", "b=")[-1])
-        # The snapshot has one row per (day, stage), so its newest log time is a cheap scalar.
-        horizon = snapshot.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
-        if horizon is None:
-            return
-        finished = snapshot.where(
-            (F.unix_date("call_date").cast("long") + LATE_AFTER_DAYS) * F.lit(DAY_MICROS) <= F.lit(horizon)
-        ).drop("last_logged_at")
-        done = committed_units(spark, f"{out_dir}/finished_days", "b=")
-        if done:
-            already = _read_units(spark, done).select("call_date").distinct()
-            finished = finished.join(already, "call_date", "left_anti")
-        write_once(finished, f"{out_dir}/finished_days/b={batch_id:012d}")
+def _append_finished_days(spark: SparkSession, out_dir: str) -> None:
+    """Append the days of the newest snapshot that can no longer change.
 
-    return write
+    Called when all files that have arrived are read: a day counts as
+    finished by the newest log time, and rows of older log times may stand
+    in any file of the same delivery.
+    """
+    snapshots = committed_units(spark, f"{out_dir}/snapshots", "b=")
+    if not snapshots:
+        return
+    snapshot = read_unit(spark, snapshots[-1])
+    # The snapshot has one row per (day, stage), so its newest log time is a cheap scalar.
+    horizon = snapshot.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
+    if horizon is None:
+        return
+    finished = snapshot.where(
+        (F.unix_date("call_date").cast("long") + LATE_AFTER_DAYS) * F.lit(DAY_MICROS) <= F.lit(horizon)
+    ).drop("last_logged_at")
+    done = committed_units(spark, f"{out_dir}/finished_days", "b=")
+    if done:
+        already = _read_units(spark, done).select("call_date").distinct()
+        finished = finished.join(already, "call_date", "left_anti")
+    write_once(finished, f"{out_dir}/finished_days/{snapshots[-1].rsplit('/', 1)[1]}")
 
 
 def _read_units(spark: SparkSession, units: list[str]) -> DataFrame:
@@ -161,11 +160,12 @@ def stream_daily_counts(spark: SparkSession, landing: str, out_dir: str, checkpo
     counts = _daily_parts(kept, kept.dropDuplicates(["call_date", "lead_stage", "lead_id"]))
     _run(
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_daily_sink(spark, out_dir))
+        .foreachBatch(_snapshot_sink(spark, out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    _append_finished_days(spark, out_dir)
     latest = latest_snapshot(spark, out_dir)
     if latest is None:
         return daily_counts(spark.createDataFrame([], read_call_stream(spark, landing).schema))
@@ -180,76 +180,57 @@ def finished_days(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 # Unreached alerts --------------------------------------------------------------------
 
-ALERT_SCHEMA = "lead_id string, lead_stage string, alerted_at_us long"
-ALERT_STATE = "call_ids array<long>, logged_us array<long>, failed array<boolean>, alerted boolean"
 FIRST_CALLS = 3
 
 
-# Arrow batches of a key above this many rows are first cut down to their
-# ``limit`` earliest distinct calls with vectorised pandas steps.
-VECTORISE_ABOVE = 256
-
-
-def first_calls_alert(limit: int = FIRST_CALLS):
-    """State function: keep the ``limit`` earliest distinct calls of a key; alert once when all failed.
+def first_calls(calls: DataFrame) -> DataFrame:
+    """The three earliest distinct calls of every lead and stage.
 
-    The state is at most ``limit`` calls.  A large Arrow batch of a key (a
-    hot lead) is first cut down to its ``limit`` earliest distinct calls in
-    vectorised pandas steps, so its size costs column operations rather
-    than a Python step per call; small batches are merged directly.  It is
-    built as a closure so that Spark ships it by value and executors need
-    nothing but pandas to run it.
+    Copies of a call share a rank, so Spark can drop later calls before the
+    shuffle and a hot lead sends few rows.
     """
+    order = Window.partitionBy("lead_id", "lead_stage").orderBy("logged_at", "call_id")
+    return calls.withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= FIRST_CALLS).drop("_n").distinct()
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, logged, failed, alerted = state.get
-            if alerted:
-                return
-            kept = [(int(t), int(i), bool(f)) for i, t, f in zip(ids, logged, failed)]
-        else:
-            kept = []
-        for pdf in batches:
-            if len(pdf) > VECTORISE_ABOVE:
-                pdf = pdf.drop_duplicates("call_id").nsmallest(limit, ["logged_us", "call_id"])
-            merged = {i: (t, i, f) for t, i, f in kept}
-            for t, i, f in zip(pdf["logged_us"].tolist(), pdf["call_id"].tolist(), pdf["failed"].tolist()):
-                merged[int(i)] = (int(t), int(i), bool(f))
-            kept = sorted(merged.values())[:limit]
-        fire = len(kept) == limit and all(f for _, _, f in kept)
-        state.update(([i for _, i, _ in kept], [t for t, _, _ in kept], [f for _, _, f in kept], fire))
-        if fire:
-            yield pd.DataFrame({"lead_id": [key[0]], "lead_stage": [key[1]], "alerted_at_us": [kept[-1][0]]})
-
-    return update
+
+def _alerts(firsts: DataFrame) -> DataFrame:
+    """Keys whose three first calls all failed."""
+    per_key = firsts.groupBy("lead_id", "lead_stage").agg(
+        F.count("*").alias("_k"), F.bool_and("failed").alias("_all_failed"), F.max("logged_at").alias("alerted_at")
+    )
+    return per_key.where((F.col("_k") == FIRST_CALLS) & F.col("_all_failed")).select("lead_id", "lead_stage", "alerted_at")
 
 
 def stream_unreached_alerts(spark: SparkSession, landing: str, alerts_dir: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    """Run the alert stream into ``alerts_dir``; return every alert raised so far."""
+    """Run the alert stream below ``alerts_dir``; return every alert raised so far.
+
+    Micro-batches only collect each key's first calls.  Alerts are decided
+    after all files that have arrived are read, so it does not matter how a
+    delivery is split into files.  An alert is written once and stays.
+    """
     calls = read_call_stream(spark, landing, files_per_batch).where(
         F.col("lead_stage").isNotNull() & F.col("lead_id").isNotNull()
-    ).select(
-        "lead_id", "lead_stage", "call_id",
-        F.unix_micros("logged_at").alias("logged_us"),
-        (~is_successful(F.col("call_status"))).alias("failed"),
-    )
-    alerts = calls.groupBy("lead_id", "lead_stage").applyInPandasWithState(
-        first_calls_alert(), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", alerts_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return alert_view(spark.read.schema(ALERT_SCHEMA).parquet(alerts_dir))
-
-
-def alert_view(alerts: DataFrame) -> DataFrame:
-    return alerts.select("lead_id", "lead_stage", F.timestamp_micros("alerted_at_us").alias("alerted_at"))
+    ).select("lead_id", "lead_stage", "call_id", "logged_at", (~is_successful(F.col("call_status"))).alias("failed"))
+
+    def collect(df: DataFrame, batch_id: int) -> None:
+        write_once(first_calls(df), f"{alerts_dir}/firsts/b={batch_id:012d}")
+
+    _run(calls.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    read = committed_units(spark, f"{alerts_dir}/firsts", "b=")
+    if read:
+        last = read[-1].rsplit("/", 1)[1]
+        merged = committed_units(spark, f"{alerts_dir}/merged", "b=")
+        newer = [u for u in read if not merged or u.rsplit("/", 1)[1] > merged[-1].rsplit("/", 1)[1]]
+        if newer:
+            write_once(first_calls(_read_units(spark, merged[-1:] + newer)), f"{alerts_dir}/merged/{last}")
+        raised = _alerts(read_unit(spark, f"{alerts_dir}/merged/{last}"))
+        earlier = [u for u in committed_units(spark, f"{alerts_dir}/alerts", "b=") if not u.endswith(last)]
+        if earlier:
+            raised = raised.join(_read_units(spark, earlier), ["lead_id", "lead_stage"], "left_anti")
+        write_once(raised, f"{alerts_dir}/alerts/{last}")
+        return _read_units(spark, committed_units(spark, f"{alerts_dir}/alerts", "b="))
+    return spark.createDataFrame([], "lead_id string, lead_stage string, alerted_at timestamp")
 
 
 def unreached_alerts(calls: DataFrame) -> DataFrame:

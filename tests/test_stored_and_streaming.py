@@ -1,12 +1,14 @@
 """Jobs that write tables or run as streams: results, reruns and restarts."""
 
+import csv
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from leadflow.operators import cleaning
+from leadflow.operators import cleaning, funnel
 from leadflow.plans import loading, report
 from leadflow.schemas import INTERACTIONS
 from leadflow.sources.catalog import read_table, write_table
@@ -223,47 +225,48 @@ def test_stream_alerts_equal_batch(spark, odd_dir):
     assert multiset(again) == multiset(streamed)
 
 
-class _FakeState:
-    """The part of Spark's group state that the alert function uses."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-@pytest.mark.parametrize("bounds", [[0, 2000, 2001, 30_000, 50_000], [0, 30_000, 50_000]])
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_alert_state_function_matches_brute_force_on_large_batches(seed, bounds):
-    import numpy as np
-    import pandas as pd
-
-    # Made-up calls of one key: copies of call ids and ties in log time, delivered in batches of
-    # increasing log time (shuffled inside each batch), some far above the vectorising threshold.
-    rng = np.random.default_rng(seed)
-    n = 3000
-    calls = pd.DataFrame({"call_id": rng.integers(0, 2500, n), "logged_us": rng.integers(0, 50, n) * 1000})
-    calls["failed"] = (calls["call_id"] % 7 != 0) | (seed == 3)
-    calls = calls.drop_duplicates("call_id")
-    calls = pd.concat([calls, calls.head(300)]).sample(frac=1.0, random_state=seed)
-    update = monitors.first_calls_alert()
-    state = _FakeState()
-    out = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = calls[(calls["logged_us"] >= lo) & (calls["logged_us"] < hi)].reset_index(drop=True)
-        out += list(update(("USR1", "lead"), iter([part]), state))
-    first = calls.drop_duplicates("call_id").sort_values(["logged_us", "call_id"]).head(3)
-    assert state.value[0] == list(first["call_id"])
-    if first["failed"].all():
-        assert len(out) == 1 and out[0]["alerted_at_us"].iloc[0] == first["logged_us"].iloc[-1]
-    else:
-        assert not out
+def make_mixed_files(spark, data_dir):
+    """The call log dealt over seven files regardless of log time, so early calls stand in late files."""
+    run = fresh_dir()
+    calls = read_raw(spark, data_dir, "interactions")
+    calls.repartition(7, F.xxhash64("call_id")).write.parquet(f"{run}/landing/b=0")
+    return run, calls
+
+
+def test_alerts_do_not_depend_on_the_files_of_a_delivery(spark, data_root):
+    run, calls = make_mixed_files(spark, f"{data_root}/sf0.001")
+    streamed = monitors.stream_unreached_alerts(spark, f"{run}/landing/*", f"{run}/alerts", f"{run}/ckpt")
+    assert streamed.count() > 0
+    assert multiset(streamed) == multiset(monitors.unreached_alerts(calls))
+
+
+def test_finished_days_have_their_final_counts(spark, data_root):
+    run, calls = make_mixed_files(spark, f"{data_root}/sf0.001")
+    monitors.stream_daily_counts(spark, f"{run}/landing/*", f"{run}/out", f"{run}/ckpt")
+    finished = monitors.finished_days(spark, f"{run}/out")
+    final = monitors.daily_counts(calls)
+    assert finished.count() > 0
+    assert multiset(finished) == multiset(final.join(finished.select("call_date").distinct(), "call_date").select(*finished.columns))
+
+
+def test_csv_as_other_tools_write_it(spark):
+    # Made-up fields with commas, doubled quotes and a line break.
+    rows = [["1", 'say "hi", twice'], ["2", "two\nlines"], ["3", ""]]
+    folder = fresh_dir()
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/good.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["id", "note"], *rows])
+    with open(f"{folder}/swapped.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["note", "id"], ["x", "1"]])
+    schema = StructType.fromDDL("id string, note string")
+    got = read_csv(spark, f"{folder}/good.csv", schema, multi_line=True).collect()
+    assert [[r.id, r.note or ""] for r in got] == rows
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, f"{folder}/swapped.csv", schema).collect()
+
+
+def test_call_log_is_filtered_where_it_is_read(spark, sf001):
+    calls = spark.read.parquet(f"{sf001}/interactions.parquet")
+    leads = spark.read.parquet(f"{sf001}/leads.parquet")
+    plan = funnel.conversion_rate(leads, calls)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(lead_stage,conversion)" in plan
