@@ -108,16 +108,24 @@ class Pieces:
         """Piece boundaries after merging, in each row, the best-scored neighbours until none form a piece."""
         n, length = prefixes.shape[0], prefixes.shape[1] - 1
         cuts, rows, out = np.tile(np.arange(length + 1), (n, 1)), np.arange(n), [[]] * n
+
+        def scored(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            at = self.look_up(hashes, start, end)
+            return np.where(at >= 0, self.scores[at], -np.inf)
+
+        # Score of each pair of neighbours; the last column stays empty.
+        score = np.column_stack([scored(prefixes, cuts[:, :-2], cuts[:, 2:]), np.full(n, -np.inf)])
         while len(rows):
-            at = self.look_up(prefixes[rows], cuts[:, :-2], cuts[:, 2:]) if cuts.shape[1] > 2 else np.full((len(rows), 1), -1)
-            score = np.where(at >= 0, self.scores[at], -np.inf)
             pair = score.argmax(axis=1)
             more = score[np.arange(len(rows)), pair] > -np.inf
             for row, own in zip(rows[~more].tolist(), cuts[~more].tolist()):
                 out[row] = own
-            rows, cuts, pair = rows[more], cuts[more], pair[more]
-            keep = np.arange(cuts.shape[1])[None, :] != pair[:, None] + 1
-            cuts = cuts[keep].reshape(len(rows), cuts.shape[1] - 1)
+            rows, cuts, score, pair = rows[more], cuts[more], score[more], pair[more]
+            cuts = cuts[np.arange(cuts.shape[1]) != pair[:, None] + 1].reshape(len(rows), cuts.shape[1] - 1)
+            score = score[np.arange(score.shape[1]) != pair[:, None]].reshape(len(rows), score.shape[1] - 1)
+            for near in (pair - 1, pair):  # only the pairs beside the merged one have changed
+                r = np.flatnonzero((near >= 0) & (near + 2 < cuts.shape[1]))
+                score[r, near[r]] = scored(prefixes[rows[r]], cuts[r, near[r]], cuts[r, near[r] + 2])
         return out
 
     def encode_words(self, words: list[str]) -> Iterable[np.ndarray]:
