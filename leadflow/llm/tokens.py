@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,7 +29,8 @@ SPACE = "▁"  # stands for a space inside pieces
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+CELLS = 400_000  # characters in one matrix of words
 UNIGRAM, BYTE, NORMAL = 1, 6, 1
 
 
@@ -61,7 +63,7 @@ class Pieces:
         self.scores = np.array([proto.pieces[i].score for i in self.ids], dtype=np.float64)
         raw = {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.raw = [raw.get(i, b"" if p.type == 3 else names[i].encode()) for i, p in enumerate(proto.pieces)]
-        self.cache: dict[str, np.ndarray] = {}
+        self.cache: dict[str, bytes] = {}  # the ids of each word as 32-bit integers
 
     @cached_property
     def library(self) -> SentencePieceProcessor:
@@ -128,8 +130,8 @@ class Pieces:
                 score[r, near[r]] = scored(prefixes[rows[r]], cuts[r, near[r]], cuts[r, near[r] + 2])
         return out
 
-    def encode_words(self, words: list[str]) -> Iterable[np.ndarray]:
-        """Ids of words of equal length."""
+    def encode_words(self, words: list[str]) -> Iterable[bytes]:
+        """Ids of words of equal length, each word's as the bytes of 32-bit integers."""
         codes = self.codes(words)
         prefixes = prefix_hashes(codes)
         cuts = self.best_paths(prefixes) if self.is_unigram else self.merged(prefixes)
@@ -139,11 +141,11 @@ class Pieces:
         ids = np.where(at >= 0, self.ids[at], -1)
         for word, own, first in zip(words, np.split(ids, np.cumsum([len(c) - 1 for c in cuts])[:-1]), cuts):
             if own.min() >= 0:
-                yield own.astype(np.int32)
+                yield own.astype(np.int32).tobytes()
             else:
                 parts = [[i] if i >= 0 else [self.byte_ids.get(b, self.unknown) for b in word[a].encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
                          for i, a in zip(own.tolist(), first)]
-                yield np.array([i for part in parts for i in part], dtype=np.int32)
+                yield np.array([i for part in parts for i in part], dtype=np.int32).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
@@ -155,11 +157,12 @@ class Pieces:
             new.setdefault(len(word), []).append(word)
         for length, words in new.items():
             if length > LONG_WORD:  # one long word would need as many steps as it has characters
-                self.cache.update((w, np.array(self.library.encode(w[1:]), dtype=np.int32)) for w in words)
+                self.cache.update((w, np.array(self.library.encode(w[1:]), dtype=np.int32).tobytes()) for w in words)
                 continue
-            for i in range(0, len(words), 20_000):
-                self.cache.update(zip(words[i:i + 20_000], self.encode_words(words[i:i + 20_000])))
-        return [np.concatenate([self.cache[w] for w in text]) if text else np.zeros(0, dtype=np.int32) for text in units]
+            step = CELLS // length
+            for i in range(0, len(words), step):
+                self.cache.update(zip(words[i:i + step], self.encode_words(words[i:i + step])))
+        return [np.frombuffer(b"".join([self.cache[w] for w in text]), dtype=np.int32) for text in units]
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")
@@ -174,15 +177,18 @@ def encode_texts(docs: DataFrame, text: str, model: bytes) -> DataFrame:
     """
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model))  # as large as the model's vocabulary
 
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def convert(texts: pd.Series) -> pd.DataFrame:
-        ids, same = [], []
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def convert(texts: pa.Array) -> pa.Array:
+        ids, same = [np.zeros(0, dtype=np.int32)], []
+        ends = [0]
         for start in range(0, len(texts), 500):
-            part = texts.iloc[start:start + 500]
+            part = texts[start:start + 500].to_pylist()
             found = pieces.value.encode(part)
-            ids += found
             same += [pieces.value.decode(i.tolist()) == (t or "") for i, t in zip(found, part)]
-        return pd.DataFrame({"ids": ids, "round_trip": same})
+            ends += (ends[-1] + np.cumsum([len(i) for i in found])).tolist()
+            ids.append(np.concatenate(found))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     out = docs.drop("ids", "round_trip").withColumn("__found", convert(F.col(text)))
     return out.withColumns({"ids": F.col("__found.ids"), "round_trip": F.col("__found.round_trip")}).drop("__found")
