@@ -18,8 +18,8 @@ from leadflow.schemas import DATE_COLUMNS, RAW_TABLES
 from leadflow.sources.committed import read_unit, write_once
 from leadflow.sources.tables import read_raw
 
-# The call table is stored split by stage, so stage filters read only their folder.
-PARTITION_COLUMNS = {"interactions": ["lead_stage"]}
+# The call table is stored split by stage, so a file's column statistics let stage filters skip it.
+SPLIT_BY = {"interactions": "lead_stage"}
 
 
 def _quarantine_rows(name: str, rejected: DataFrame) -> DataFrame:
@@ -30,6 +30,18 @@ def _quarantine_rows(name: str, rejected: DataFrame) -> DataFrame:
     )
 
 
+def _write_table(df: DataFrame, unit: str, name: str) -> None:
+    """Store a table once.
+
+    Folders are named by a copy of the split column: names cannot tell
+    empty texts from null, nor texts of digits from numbers.
+    """
+    if name in SPLIT_BY:
+        write_once(df.withColumn("split_folder", F.col(SPLIT_BY[name])), unit, ["split_folder"])
+    else:
+        write_once(df, unit)
+
+
 def _read_stored(spark: SparkSession, unit: str, name: str) -> DataFrame:
     """A stored table with its columns back in schema order."""
     return read_unit(spark, unit).select(*RAW_TABLES[name].fieldNames())
@@ -41,7 +53,8 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     Rows whose non-null date text is not a valid date go to
     ``out_dir/quarantine/<table>`` with their raw values; the rest go to
     ``out_dir/tables/<table>`` with dates parsed and nothing else changed.
-    Returns one row per table: rows read, written and rejected.
+    Returns one row per table: rows in the input, rows written and rows
+    rejected, each counted where it stands, so that a lost row shows.
     """
     reports = []
     for name in RAW_TABLES:
@@ -52,17 +65,12 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
             kept, rejected = split_by_date_validity(raw, DATE_COLUMNS[name])
         else:
             kept, rejected = raw, raw.limit(0)
-        write_once(kept, table_unit, PARTITION_COLUMNS.get(name))
+        _write_table(kept, table_unit, name)
         write_once(_quarantine_rows(name, rejected), quarantine_unit)
-        written = read_unit(spark, table_unit).select(F.lit(True).alias("_written"))
-        rejected_rows = read_unit(spark, quarantine_unit).select(F.lit(False).alias("_written"))
-        reports.append(
-            written.unionByName(rejected_rows).agg(
-                F.count("*").alias("rows_read"),
-                F.count_if("_written").alias("rows_written"),
-                F.count_if(~F.col("_written")).alias("rows_rejected"),
-            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "rows_rejected")
-        )
+        places = {"rows_read": raw, "rows_written": read_unit(spark, table_unit), "rows_rejected": read_unit(spark, quarantine_unit)}
+        rows = reduce(DataFrame.unionByName, [df.select(F.lit(place).alias("_place")) for place, df in places.items()])
+        counts = rows.agg(*[F.count_if(F.col("_place") == place).alias(place) for place in places])
+        reports.append(counts.select(F.lit(name).alias("table_name"), *places))
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
@@ -70,7 +78,7 @@ def write_cleaned_table(spark: SparkSession, data_dir: str, name: str, out_dir:
     """Clean one raw table, write it (and its quarantine) and return the stored rows."""
     cleaned, rejected = clean_table(name, read_raw(spark, data_dir, name))
     unit = f"{out_dir}/cleaned/{name}"
-    write_once(cleaned, unit, PARTITION_COLUMNS.get(name))
+    _write_table(cleaned, unit, name)
     if rejected is not None:
         write_once(_quarantine_rows(name, rejected), f"{out_dir}/quarantine/{name}")
     return _read_stored(spark, unit, name).select(

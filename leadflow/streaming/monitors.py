@@ -84,7 +84,7 @@ def stream_stage_funnel(spark: SparkSession, landing: str, out_dir: str, checkpo
         .start()
     )
     latest = latest_snapshot(spark, out_dir)
-    return latest if latest is not None else stage_funnel(spark.createDataFrame([], marks.schema))
+    return latest if latest is not None else count_marks(spark.createDataFrame([], marks.schema))
 
 
 # Daily counts --------------------------------------------------------------------

@@ -77,6 +77,33 @@ def test_load_raw_tables_counts_and_rerun(spark, odd_dir):
     assert {t: committed_attempt(spark, f"{out}/tables/{t}") for t in first} == attempts
 
 
+def test_stage_texts_come_back_unchanged(spark, odd_dir):
+    # Made-up stages that folder names cannot carry.
+    calls = read_raw(spark, odd_dir, "interactions").limit(30)
+    for stages in [["", "01", None, "a b/c=d"], ["01"]]:
+        choices = F.array(*[F.lit(s) for s in stages])
+        given = fresh_dir()
+        calls.withColumn("lead_stage", F.get(choices, F.pmod(F.hash("call_id"), F.lit(len(stages))))).write.parquet(f"{given}/interactions.parquet")
+        stored = loading.write_cleaned_table(spark, given, "interactions", fresh_dir())
+        kept, _ = cleaning.clean_table("interactions", read_raw(spark, given, "interactions"))
+        assert multiset(stored.select("call_id", "lead_stage")) == multiset(kept.select("call_id", "lead_stage"))
+
+
+def test_load_counts_show_lost_rows(spark, odd_dir, data_root):
+    out = fresh_dir()
+    loading.load_raw_tables(spark, odd_dir, out)
+    # The tables stored from one folder do not hold the rows of the other.
+    later = loading.load_raw_tables(spark, f"{data_root}/sf0.01", out).collect()
+    for row in later:
+        assert row.rows_read == read_raw(spark, f"{data_root}/sf0.01", row.table_name).count()
+        assert row.rows_read != row.rows_written + row.rows_rejected
+
+
+def test_stage_funnel_of_an_empty_landing_folder(spark):
+    landing = fresh_dir()
+    assert monitors.stream_stage_funnel(spark, landing, fresh_dir(), fresh_dir()).collect() == []
+
+
 def test_report_run_resumes_without_redoing_reports(spark, odd_dir):
     out = fresh_dir()
     cleaned = loading.write_cleaned_tables(spark, odd_dir, out)
