@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct, ratio_pct_sql
 from leadflow.functions.text import AFFORDABILITY_REASON, canonical_reason
-from leadflow.operators.cleaning import canonical_reason_sql, impute_ages
+from leadflow.operators.cleaning import CLEANED_LEADS_SQL, CLEANED_REASONS_SQL, canonical_reason_sql, impute_ages
 from leadflow.schemas import REASON_COLUMNS
 
 DEMO = "reasons_for_not_interested_in_demo"
@@ -177,3 +177,46 @@ WITH l AS (
 SELECT c.cycle, l.stage, l.reason, count(*) AS n_leads
 FROM l JOIN c ON l.lead_id = c.lead_id WHERE l.reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+SEGMENTS = ["age", "current_city", "current_education", "lead_gen_source"]
+
+
+def top_reasons(reasons: DataFrame, leads: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` reasons by distinct leads per stage, over all leads and within each value of the segments.
+
+    Takes cleaned tables.  ``share`` is the percentage of the group's leads
+    with any reason at that stage.
+    """
+    stages = {"demo": DEMO, "consider": CONSIDER, "convert": CONVERT}
+    entries = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(column).alias("reason")) for stage, column in stages.items()])
+    given = reasons.where("lead_id IS NOT NULL").select("lead_id", F.inline(entries)).where("reason IS NOT NULL").distinct()
+    values = F.array(*[F.struct(F.lit(name).alias("segment"), F.col(name).cast("string").alias("segment_value")) for name in SEGMENTS])
+    members = leads.select("lead_id", F.inline(values)).distinct()
+    everyone = given.select("*", F.lit("all").alias("segment"), F.lit(None).cast("string").alias("segment_value"))
+    placed = everyone.unionByName(given.join(members, "lead_id"))
+
+    group = ["stage", "segment", "segment_value"]
+    counts = placed.groupBy(*group, "reason").agg(F.count(F.lit(1)).alias("n_leads"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n_leads"), "reason"))
+    ranked = counts.withColumn("reason_rank", rank).where(F.col("reason_rank") <= top)
+    totals = placed.select(*group, "lead_id").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("n_any"))
+    same = [ranked[c].eqNullSafe(totals[c]) for c in group]
+    return ranked.join(totals, same).select(*[ranked[c] for c in group], "reason_rank", "reason", "n_leads", pct(F.col("n_leads"), F.col("n_any")).alias("share"))
+
+
+_SEGMENT_ROWS_SQL = " UNION ".join(f"SELECT lead_id, '{name}' AS segment, CAST({name} AS VARCHAR) AS segment_value FROM clean_leads" for name in SEGMENTS)
+TOP_DROP_REASONS_SQL = f"""
+WITH clean_leads AS ({CLEANED_LEADS_SQL}), clean_reasons AS ({CLEANED_REASONS_SQL}),
+given AS (SELECT lead_id, 'demo' AS stage, {DEMO} AS reason FROM clean_reasons UNION
+          SELECT lead_id, 'consider', {CONSIDER} FROM clean_reasons UNION SELECT lead_id, 'convert', {CONVERT} FROM clean_reasons),
+placed AS (SELECT g.*, 'all' AS segment, NULL AS segment_value FROM given g WHERE reason IS NOT NULL
+           UNION ALL SELECT g.*, m.segment, m.segment_value FROM given g JOIN ({_SEGMENT_ROWS_SQL}) m USING (lead_id) WHERE reason IS NOT NULL),
+totals AS (SELECT stage, segment, segment_value, count(DISTINCT lead_id) AS n_any FROM placed GROUP BY ALL),
+counts AS (SELECT stage, segment, segment_value, reason, count(DISTINCT lead_id) AS n_leads FROM placed GROUP BY ALL)
+SELECT c.stage, c.segment, c.segment_value,
+       CAST(row_number() OVER (PARTITION BY c.stage, c.segment, c.segment_value ORDER BY n_leads DESC, reason) AS INTEGER) AS reason_rank,
+       reason, n_leads, {ratio_pct_sql('n_leads', 'n_any')} AS share
+FROM counts c JOIN totals t ON c.stage = t.stage AND c.segment = t.segment AND c.segment_value IS NOT DISTINCT FROM t.segment_value
+QUALIFY reason_rank <= 3
+"""

@@ -1,21 +1,25 @@
 """Runnable analyses: each function takes a session and the folder of raw tables.
 
 Every job reads the raw Parquet tables it needs from ``data_dir`` with
-their declared schemas and returns a lazy DataFrame; nothing is collected.
+their declared schemas and returns a DataFrame.  Some count groups, find
+quantiles or store steps while the frame is being built.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.config import new_run_dir
 from leadflow.operators import (
     calls,
     cleaning,
+    conversion_curve,
     conversion_model,
     cycles,
     engagement,
     funnel,
+    managers,
     opportunity,
     profiling,
     quality,
@@ -564,3 +568,28 @@ def reasons_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between first calls at consecutive stages, per stage pair."""
     return calls.stage_dwell_time(_t(spark, data_dir, "interactions"))
+
+
+def manager_call_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and conversions credited to the junior manager who held the lead on that day."""
+    return managers.manager_call_credit(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
+def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unconverted leads to call again and what was missed, stored in one folder per junior manager."""
+    found = managers.followup_worklist(*[_t(spark, data_dir, name) for name in ("demos", "assignments", "interactions")])
+    path = new_run_dir(spark, "followup_worklist")
+    # Folders are named by a copy of the id, because names cannot tell empty texts from null.
+    found.withColumn("manager", F.col("jnr_sm_id")).hint("rebalance", F.col("manager")).write.partitionBy("manager").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+def conversion_curve_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of leads converted within each number of days from assignment, per acquisition channel."""
+    return conversion_curve.conversion_curve(*[_t(spark, data_dir, name) for name in ("leads", "assignments", "interactions")], "lead_gen_source")
+
+
+def top_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three main drop-out reasons per stage, overall and within each segment."""
+    cleaned = [cleaning.clean_table(name, _t(spark, data_dir, name))[0] for name in ("reasons", "leads")]
+    return reasons.top_reasons(*cleaned)

@@ -9,9 +9,11 @@ import pytest
 from leadflow.operators import (
     calls,
     cleaning,
+    conversion_curve,
     cycles,
     engagement,
     funnel,
+    managers,
     opportunity,
     profiling,
     quality,
@@ -105,6 +107,10 @@ CASES = {
     "reasons_by_cycle": (jobs.reasons_by_cycle, reasons.REASONS_BY_CYCLE_SQL),
     "conversion_by_watch_band": (jobs.conversion_by_watch_band, engagement.CONVERSION_BY_WATCH_BAND_SQL),
     "reassignment_outcome": (jobs.reassignment_outcome, funnel.REASSIGNMENT_OUTCOME_SQL),
+    "manager_call_credit": (jobs.manager_call_credit, managers.MANAGER_CALL_CREDIT_SQL),
+    "followup_worklist": (jobs.followup_worklist, managers.FOLLOWUP_WORKLIST_SQL),
+    "conversion_curve_by_source": (jobs.conversion_curve_by_source, conversion_curve.CONVERSION_CURVE_BY_SOURCE_SQL),
+    "top_drop_reasons": (jobs.top_drop_reasons, reasons.TOP_DROP_REASONS_SQL),
 }
 
 
