@@ -3,8 +3,9 @@
 Token budgets flow down the tree by weight.  A node that holds fewer
 tokens than its budget hands the rest to its siblings; only when a whole
 branch is short does the rest go to the branch's own siblings.  Each leaf
-then reads its documents in seeded random order, epoch after epoch, up to
-its budget.
+then reads its documents in seeded random order, epoch after epoch, as near
+to its budget as whole documents allow; what long documents leave unfilled
+goes to its siblings.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import read_table, words_of
+from leadflow.llm.common import read_table, stored, words_of
 
 LEVELS = ["domain", "lang", "source"]
 # Share of a node among its siblings; a value that is not listed weighs 1.
@@ -69,6 +70,39 @@ def leaf_budgets(supply: DataFrame, budget: float | None, weights: dict[str, dic
     return tree
 
 
+def _reads(placed: DataFrame, leaves: DataFrame) -> DataFrame:
+    """What each leaf reads for its ``budget``: all documents ``__full`` times, then once more those up to ``__rest``
+    tokens of its order and the one that ends at ``__pick``; ``__read`` is the sum.
+
+    ``__pick`` is the unread document that closes the gap to the budget best, or null if none
+    lands nearer to it than the gap does.  There are few leaves, so they are broadcast: a large one stays spread out.
+    """
+    full = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).cast("int")
+    leaves = leaves.withColumn("__full", full).withColumn("__rest", F.floor(F.col("budget") - F.col("__full") * F.col("tokens") + 1e-6))
+    ends = placed.select(*LEVELS, "__size", "__end")
+    within = ends.join(F.broadcast(leaves.select(*LEVELS, "__rest")), LEVELS).filter("__end <= __rest").groupBy(*LEVELS).agg(F.max("__end").alias("__within"))
+    leaves = leaves.join(within, LEVELS, "left").withColumn("__within", F.coalesce("__within", F.lit(0)))
+    gap = F.col("__rest") - F.col("__within")
+    miss = F.abs(F.col("__size") - gap)
+    unread = ends.join(F.broadcast(leaves.select(*LEVELS, "__rest", "__within")), LEVELS).filter((F.col("__end") > F.col("__rest")) & (miss < gap))
+    best = unread.groupBy(*LEVELS).agg(F.min(F.struct(miss.alias("miss"), "__end", "__size")).alias("__best"))
+    leaves = leaves.join(best, LEVELS, "left").withColumn("__pick", F.col("__best.__end"))
+    read = F.col("__full") * F.col("tokens") + F.col("__within") + F.coalesce("__best.__size", F.lit(0))
+    return leaves.withColumn("__read", read).drop("__within", "__best")
+
+
+def _hand_on(leaves: DataFrame, parent: list[str], max_epochs: int) -> DataFrame:
+    """Share what the leaves below each ``parent`` left unfilled of their ``__plan`` among those that met their budget."""
+    below = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
+    leaves = leaves.withColumn("__spare", F.sum(F.floor(F.col("__plan") + 1e-6) - F.col("__read")).over(below))
+    room = F.col("tokens").cast("double") * max_epochs - F.col("budget")
+    takers = leaves.filter((F.abs(F.col("budget") - F.col("__read")) < 1) & (room > 0) & (F.col("__spare") >= 1))
+    takers = takers.select(*LEVELS, F.col("__spare").alias("budget"), room.alias("room"), F.col("__plan").alias("weight"), F.concat_ws("/", *LEVELS).alias("__name"))
+    more = share_budget(takers, parent, "__name").select(*LEVELS, F.col("budget").alias("__more"))
+    budget = F.col("budget") + F.coalesce("__more", F.lit(0.0))
+    return leaves.join(more, LEVELS, "left").select(*LEVELS, "tokens", "__plan", budget.alias("budget"))
+
+
 def mix(docs: DataFrame, tokens: str, key: str, budget: float | None = None, weights: dict[str, dict[str, float]] | None = None,
         max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """The mixed training set: one row per document and ``epoch`` in which it is read.
@@ -77,7 +111,9 @@ def mix(docs: DataFrame, tokens: str, key: str, budget: float | None = None, wei
     count ``tokens`` and the id ``key``.  A leaf reads all of its documents
     in each full epoch, and in the last one those that come first in an
     order drawn from the seed, as long as they fit into the rest of its
-    budget.  Every leaf is cut into buckets of that order, so a leaf of any
+    budget.  One more document is read if that lands nearer to the budget.
+    What is still unfilled goes to the leaf's siblings, then to those of
+    its branch.  Every leaf is cut into buckets of that order, so a leaf of any
     size is summed and ranked in parallel.  An empty table gives an empty
     result; repeated rows count as documents of their own.
     """
@@ -85,18 +121,22 @@ def mix(docs: DataFrame, tokens: str, key: str, budget: float | None = None, wei
     draw = F.xxhash64(F.lit(seed), F.col(key))
     docs = docs.withColumn("__draw", draw).withColumn("__bucket", F.shiftrightunsigned("__draw", 54).cast("int"))
     sums = docs.groupBy(*LEVELS, "__bucket").agg(F.sum(tokens).alias("__sum"))
-    supply = sums.groupBy(*LEVELS).agg(F.sum("__sum").alias("tokens"))
-    leaves = leaf_budgets(supply, budget, weights or WEIGHTS, max_epochs)
-    full = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1)
-    leaves = leaves.select(*LEVELS, full.cast("int").alias("__full"), (F.col("budget") - full * F.col("tokens")).alias("__rest"))
     before = Window.partitionBy(*LEVELS).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.withColumn("__start", F.coalesce(F.sum("__sum").over(before), F.lit(0))).drop("__sum").join(leaves, LEVELS)
+    starts = sums.withColumn("__start", F.coalesce(F.sum("__sum").over(before), F.lit(0))).drop("__sum")
     inside = Window.partitionBy(*LEVELS, "__bucket").orderBy("__draw", key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = docs.join(starts, [*LEVELS, "__bucket"]).withColumn("__end", F.col("__start") + F.sum(tokens).over(inside))
-    reads = F.col("__full") + F.when(F.col("__end") <= F.col("__rest") + 1e-6, 1).otherwise(0)
-    read = placed.withColumn("__reads", reads).filter("__reads > 0")
-    return read.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("__reads")))).drop(
-        "__draw", "__bucket", "__full", "__rest", "__start", "__end", "__reads")
+    placed = stored(placed.withColumn("__size", F.col(tokens)).drop("__draw", "__bucket", "__start"), "mix")
+
+    supply = placed.groupBy(*LEVELS).agg(F.sum("__size").alias("tokens"))
+    leaves = leaf_budgets(supply, budget, weights or WEIGHTS, max_epochs).withColumn("__plan", F.col("budget"))
+    leaves = stored(_reads(placed, stored(leaves, "mix")), "mix")
+    for depth in reversed(range(len(LEVELS))):
+        leaves = stored(_reads(placed, stored(_hand_on(leaves, LEVELS[:depth], max_epochs), "mix")), "mix")
+
+    once_more = (F.col("__end") <= F.col("__rest")) | ((F.col("__end") == F.col("__pick")) & (F.col("__size") > 0))
+    reads = F.col("__full") + F.when(once_more, 1).otherwise(0)
+    read = placed.join(F.broadcast(leaves.select(*LEVELS, "__full", "__rest", "__pick")), LEVELS).withColumn("__reads", reads).filter("__reads > 0")
+    return read.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("__reads")))).drop("__full", "__rest", "__pick", "__end", "__size", "__reads")
 
 
 def document_domain(n_chars: Column) -> Column:
@@ -113,4 +153,4 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", document_domain(F.length(text)).alias("domain"), "lang", "source", F.size(words_of(text)).alias("n_tokens"))
-    return mix(docs, "n_tokens", "doc_id")
+    return mix(stored(docs, "mix"), "n_tokens", "doc_id")

@@ -124,3 +124,24 @@ def test_mix_reads_epochs_and_a_seeded_prefix(spark):
     for r in rows:
         reads[r.doc_id].add(r.epoch)
     assert all(v == set(range(1, len(v) + 1)) for v in reads.values())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_mix_with_long_documents(spark, seed):
+    leaf = lambda source, sizes: [(f"{source}{i}", "d", "en", source, n) for i, n in enumerate(sizes)]
+    # One document holds half of a source, and another source is a single document slightly above its share.
+    docs = leaf("half", [500] + [5] * 100) + leaf("single", [606]) + leaf("small", [2] * 2000)
+    df = spark.createDataFrame(docs, "doc_id string, domain string, lang string, source string, n long")
+    taken = Counter()
+    for r in mixing.mix(df, "n", "doc_id", budget=1800, max_epochs=1, seed=seed).collect():
+        taken[r.source] += r.n
+    assert taken["single"] == 606 and abs(taken["half"] - 600) <= 250
+    # What the long document leaves unfilled goes to the source that has documents left.
+    assert taken["small"] >= 599 and taken["small"] >= 1800 - 606 - taken["half"] - 2
+
+
+def test_unfilled_budget_of_an_only_child_goes_to_the_next_branch(spark):
+    docs = [(0, "a", "en", "s", 1000)] + [(i, "b", "en", "s", 1) for i in range(1, 1001)]
+    df = spark.createDataFrame(docs, "doc_id long, domain string, lang string, source string, n long")
+    rows = mixing.mix(df, "n", "doc_id", budget=800, weights={"domain": {}}, max_epochs=1).collect()
+    assert {r.domain for r in rows} == {"b"} and len(rows) == 800
