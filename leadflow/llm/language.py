@@ -13,7 +13,6 @@ from leadflow.llm.common import read_table
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
-TRAIN_ROWS = 40_000
 CHUNK = 1 << 18  # characters hashed at once
 
 _letters: list[np.ndarray] = []
@@ -48,15 +47,14 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
             yield ((mixed * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(48)).astype(np.int64)[~blank]
 
 
-def fit(train: DataFrame, text: str, label: str, max_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
+def fit(train: DataFrame, text: str, label: str) -> tuple[list[str], np.ndarray]:
     """Labels and their log-probability matrix (BUCKETS x labels).
 
-    Learns from about ``max_rows`` rows, chosen by a hash of the text; the
-    n-grams are counted in Spark, one sparse count per task.
+    Learns from every row that has a text and a label, so a rare language
+    is known however large the table is; the n-grams are counted in Spark,
+    one sparse count per task.
     """
     train = train.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
-    share = min(1.0, max_rows / max(train.count(), 1))
-    train = train.filter(F.shiftrightunsigned(F.xxhash64("text"), 11) <= int(share * 2**53))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
