@@ -144,11 +144,13 @@ def fit_linear(x: np.ndarray, target: np.ndarray, texts: np.ndarray, penalty: fl
     return w
 
 
-def fit(train: DataFrame) -> tuple[Voters, np.ndarray]:
+def fit(train: DataFrame, stands_for: dict[int, float] | None = None) -> tuple[Voters, np.ndarray]:
     """Voters and classifier weights from labelled texts (columns ``text`` and ``toxic``).
 
     The votes of all rows come to the driver, so ``train`` must be a sample
-    of bounded size.  Null texts count as empty and rows without a label are left
+    of bounded size.  ``stands_for`` gives for each label how many texts one
+    row of the sample stands for (default 1), so that the share of toxic texts
+    is that of the whole table.  Null texts count as empty and rows without a label are left
     out.  Without rows of both labels the lexicon and the patterns alone
     decide.
     """
@@ -169,7 +171,7 @@ def fit(train: DataFrame) -> tuple[Voters, np.ndarray]:
     votes = np.zeros((len(rows), voters.size), dtype=np.float32)
     for i, found in enumerate(rows["votes"]):
         votes[i, found] = 1
-    texts = rows["count"].to_numpy()
+    texts = rows["count"].to_numpy() * rows["toxic"].map(stands_for or {0: 1.0, 1: 1.0}).to_numpy()
     return voters, fit_linear(features(votes), label_model(votes, rows["toxic"].to_numpy(), texts), texts)
 
 
@@ -195,14 +197,16 @@ def score(docs: DataFrame, text: str, voters: Voters, weights: np.ndarray) -> Da
 def learn_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> tuple[Voters, np.ndarray]:
     """Fit on labelled documents outside fold 0 of 5.
 
-    Of each label, the ``max_rows`` ids with the smallest hash are taken.
+    Of each label, the ``max_rows`` ids with the smallest hash are taken, and
+    weigh as much as all ids of that label.
     The chosen ids are few enough to broadcast, and their texts are stored
     once for the passes of the fit.
     """
     labels = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+    total = {r.toxic: r["count"] for r in labels.filter("toxic in (0, 1)").groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
     picked = [labels.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for t in (0, 1)]
     train = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    return fit(stored(train.select("text", "toxic"), "toxicity"))
+    return fit(stored(train.select("text", "toxic"), "toxicity"), {t: max(total.get(t, 0) / max_rows, 1.0) for t in (0, 1)})
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
