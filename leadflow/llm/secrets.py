@@ -20,7 +20,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")  # runs are taken whole, so a shorter one nev
 KINDS = ["assign", "access", "hex", "key", "token"]
 
 # Candidates whose decoded form is examined.
-PEM = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+# In a PEM block, line breaks and slashes may be escaped, as in JSON, and header lines may come first.
+PEM = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s|\\+[nr])*+"
+    r"((?:[A-Za-z][A-Za-z0-9-]*:[\x20\t]*[^\s\\]+(?:\s|\\+[nr])++)*+)"
+    r"((?:[A-Za-z0-9+/=\s]|\\+[nr/])++)-----END [A-Z ]*PRIVATE KEY-----")
+ESCAPE = re.compile(r"\\+[nr]?")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 SIGNED = re.compile(r"ey[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")  # "ey" encodes an opening brace and quote
 OPENSSH = b"openssh-key-v1\0"
@@ -56,7 +61,9 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """True for an OpenSSH private key or a DER sequence of a version number and key parts (PKCS#1, PKCS#8, SEC 1)."""
+    """True for an OpenSSH private key, a DER sequence of a version number and key parts (PKCS#1, PKCS#8, SEC 1, DSA),
+    or one of a cipher with its parameters and the encrypted key (encrypted PKCS#8).
+    """
     if data.startswith(OPENSSH):
         size = int.from_bytes(data[len(OPENSSH):len(OPENSSH) + 4], "big")
         return 0 < size <= 64 and len(data) > len(OPENSSH) + 4 + size
@@ -64,13 +71,25 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     parts = _der_items(outer[0][1])
+    if parts and [tag for tag, _ in parts] == [0x30, 4]:
+        # A digest has the same form, but no sequence of parameters.
+        return [tag for tag, _ in _der_items(parts[0][1]) or []] == [6, 0x30] and len(parts[1][1]) >= 16
     if not parts or len(parts) < 2 or parts[0][0] != 2 or parts[0][1] not in (b"\0", b"\1"):
         return False
     tags = [tag for tag, _ in parts[1:]]
     rsa = len(parts) >= 9 and set(tags[:8]) == {2}
+    dsa = tags == [2] * 5 and len(parts[1][1]) >= 64
     wrapped = tags[:2] == [0x30, 4] and _der_items(parts[1][1]) is not None
     curve = tags[0] == 4 and len(parts[1][1]) >= 16
-    return rsa or wrapped or curve
+    return rsa or dsa or wrapped or curve
+
+
+def is_pem_key(headers: str, body: str) -> bool:
+    """True if the body of a PEM block is a private key, or by its headers an encrypted one (whole cipher blocks)."""
+    data = _decoded(ESCAPE.sub("", body)) or b""
+    if re.search(r"Proc-Type:\s*4,ENCRYPTED", headers):
+        return len(data) >= 32 and len(data) % 8 == 0
+    return is_private_key(data)
 
 
 def is_signed_token(text: str) -> bool:
@@ -91,7 +110,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     for m in PEM.finditer(text):
-        if is_private_key(_decoded(m[1]) or b""):
+        if is_pem_key(m[1], m[2]):
             spans.append((m.start(), m.end(), "key"))
     for m in ENCODED.finditer(text):
         if is_private_key(_decoded(m[0]) or b""):
