@@ -20,13 +20,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.score(docs, "text", voters, weights).filter("predicted = 0").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``__row``, since ids can be missing or repeated.
+
+    They are stored with it, so every later read sees the same numbers.
+    """
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "pipeline")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies (five-word shingles, 0.8).
 
-    Documents without an id stay.
+    One without an id stays only if no other of its group has one.
     """
-    groups = similarity.similarity_components(docs, "doc_id", "text").filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    groups = stored(similarity.similarity_components(rows, "__row", "text").select("__row", "component_id"), "pipeline")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(groups.join(kept, "__row", "left_anti"), "__row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +47,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn to the target weights; one that is read in several epochs comes several times.
-
-    Documents without an id are not drawn.
-    """
-    text = F.coalesce("text", F.lit(""))
-    meta = docs.select("doc_id", mixing.document_domain(F.length(text)).alias("domain"), "lang", "source", F.size(words_of(text)).alias("n_tokens"))
-    drawn = mixing.mix(stored(meta, "pipeline"), "n_tokens", "doc_id").groupBy("doc_id").agg(F.max("epoch").alias("__epochs"))
-    return docs.join(drawn, "doc_id").withColumn("__epoch", F.explode(F.sequence(F.lit(1), "__epochs"))).select(*docs.columns)
+    """Documents drawn to the target weights; one that is read in several epochs comes several times."""
+    rows, text = numbered(docs), F.coalesce("text", F.lit(""))
+    meta = rows.select("__row", F.xxhash64("doc_id", "text").alias("__key"), mixing.document_domain(F.length(text)).alias("domain"),
+                       "lang", "source", F.size(words_of(text)).alias("n_tokens"))
+    drawn = mixing.mix(stored(meta, "pipeline"), "n_tokens", "__key").groupBy("__row").agg(F.max("epoch").alias("__epochs"))
+    return rows.join(drawn, "__row").withColumn("__epoch", F.explode(F.sequence(F.lit(1), "__epochs"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,3 +29,15 @@ def test_stages_take_odd_rows(spark, sf001, rows):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, sf001), "test")
     assert docs.count() >= min(rows, 1)
+
+
+def test_no_document_is_lost_for_lack_of_a_unique_id(spark, sf001):
+    # Made-up texts: missing ids, an id shared by a copy and another text, and a row that comes twice.
+    data = [(None, "alone without an id at all"), (None, "one more that has no id"), (1, "a b c d e f g"), (2, "a b c d e f g"), (2, "quite another text under this id"),
+            (3, "the same row comes two times"), (3, "the same row comes two times"), (None, "a b c d e f g")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in data], "doc_id long, text string, lang string, source string, n_chars long")
+    want = sorted(map(str, [data[i] for i in (0, 1, 2, 4, 5)]))
+    kept = corpus_pipeline.stored(corpus_pipeline.drop_near_copies(spark, docs, sf001), "test")
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == want
+    # The budget is that of all documents, so each is read once.
+    assert sorted(str((r.doc_id, r.text)) for r in corpus_pipeline.mix_sources(spark, kept, sf001).collect()) == want
