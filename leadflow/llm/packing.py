@@ -9,7 +9,9 @@ the exact length of the next class, and the rest is classed again.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -17,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from leadflow.llm.common import read_table, stored
@@ -25,9 +28,15 @@ CAPACITY = 2048
 END_ID = 1
 SPARE = 64  # a class may leave this fraction of a sequence empty
 GROUP_PIECES = 100_000  # pieces that one worker packs together
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 BATCH_TEXTS = 200
 
+WORD_END = "</w>"
+# Words whose lower case and composed form are plain; İ is not, as its lower case has two characters.
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]*")
+# The parts that the tokenizer takes apart within a word: endings, letters, single digits, other marks.
+PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\n]|_)+")
+
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
     """Lengths of the pieces of a document, in order."""
@@ -41,26 +50,58 @@ def cut(length: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary as bytes and merge ranks, with a space for the end of a word.
+
+    In tokenizer files every byte is written as a character: printable
+    ones as themselves, the others in order as the characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    return {bytes(byte[c] for c in piece.removesuffix(WORD_END)) + b" " * piece.endswith(WORD_END): i for piece, i in vocabulary.items()}
+
+
 class WordTokenizer:
     """Token ids of texts, encoding each distinct word once.
 
-    Words are cut at spaces and line breaks, which the tokenizer must drop
-    and never join across.
+    Made for lower-casing BPE models that mark word ends and drop white
+    space: a word's ids then do not depend on its neighbours.  Words of
+    Latin letters, digits and ASCII marks are normalised here and merged
+    many at a time; any other word goes to the tokenizer itself.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        content = json.loads(tokenizer)
+        if content["model"].get("end_of_word_suffix") != WORD_END:
+            raise ValueError("the tokenizer does not mark word ends")
+        special = {token["content"] for token in content["added_tokens"]}
+        ranks = merge_ranks({piece: i for piece, i in content["model"]["vocab"].items() if piece not in special})
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.merges = Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_break = ranks[b"\n"]
         self.cache: dict[str, bytes] = {}
 
+    def learn(self, words: set[str]) -> None:
+        """Add the ids of new words to the cache."""
+        latin = [word for word in words if LATIN.fullmatch(word) and not self.special.search(word)]
+        # Each part of a word closed by a space, each word by a line break, whose id then parts the words.
+        lines = PART.sub(r"\g<0> ", "\n".join([*latin, ""]).lower())
+        ids = self.merges.encode_to_numpy(lines).astype("<u4")
+        ends = (np.flatnonzero(ids == self.line_break) * 4).tolist()
+        found = ids.tobytes()
+        self.cache.update(zip(latin, [found[a:b] for a, b in zip([0, *[end + 4 for end in ends]], ends)]))
+        for word in words.difference(latin):
+            self.cache[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
         units = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for text in units for word in text} - self.cache.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.cache.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, found))
-        return [b"".join([self.cache[word] for word in text]) for text in units]
+        self.learn(set().union(*units).difference(self.cache))
+        return [b"".join(map(self.cache.__getitem__, text)) for text in units]
 
 
 def document_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:

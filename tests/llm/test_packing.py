@@ -1,5 +1,6 @@
 """Packed sequences against plain encoding of every text."""
 
+import random
 import zlib
 
 import numpy as np
@@ -16,6 +17,15 @@ def test_cuts_leave_little_room(length):
     assert all(2048 - 2048 // p * p <= 45 for p in pieces)
 
 
+def test_word_ids_equal_the_tokenizer():
+    rng, tokenizer = random.Random(6), packing.read_tokenizer()
+    marks = "abcdefgxyzABZ019.,'_-!<|>éÉßŒĳſŉ÷×İıñçΣσς漢字🎉\u0301\u00a0\u2028\x00\x1f\t "
+    texts = ["".join(rng.choices(marks, k=rng.randint(1, 30))) for _ in range(5000)]
+    texts += ["it's we'll they'RE 'sx ''s x's.", "<|endoftext|>x a<|startoftext|>", "ABC" * 2000, "e\u0301 \u0301x İstanbul ΟΔΟΣ", "", " ", "\n\n"]
+    wanted = [e.ids for e in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer(tokenizer).encode(texts)] == wanted
+
+
 def test_sequences_hold_every_id_once(spark, sf001):
     tokenizer = packing.read_tokenizer()
     plain = Tokenizer.from_str(tokenizer)
