@@ -216,6 +216,16 @@ def lead_stage_facts(demos: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
+def exit_stage() -> Column:
+    """The stage a lead left the funnel at, from the flags of :func:`lead_stage_facts`."""
+    return (
+        F.when(~flag("has_demo"), F.lit("Dropped at Demo Stage"))
+        .when(~flag("has_interest"), F.lit("Dropped at Consideration Stage"))
+        .when(~flag("has_conversion"), F.lit("Dropped at Conversion Stage"))
+        .otherwise(F.lit("Converted"))
+    )
+
+
 def exit_stage_by(leads: DataFrame, demos: DataFrame, interactions: DataFrame, segment: str = "current_education") -> DataFrame:
     """The stage each lead left the funnel at, counted per segment.
 
@@ -226,13 +236,7 @@ def exit_stage_by(leads: DataFrame, demos: DataFrame, interactions: DataFrame, s
     """
     pairs = leads.select(LEAD, segment).where(F.col(LEAD).isNotNull()).distinct()
     facts = lead_stage_facts(demos, interactions)
-    labelled = pairs.join(facts, LEAD, "left").withColumn(
-        "drop_stage",
-        F.when(~flag("has_demo"), F.lit("Dropped at Demo Stage"))
-        .when(~flag("has_interest"), F.lit("Dropped at Consideration Stage"))
-        .when(~flag("has_conversion"), F.lit("Dropped at Conversion Stage"))
-        .otherwise(F.lit("Converted")),
-    )
+    labelled = pairs.join(facts, LEAD, "left").withColumn("drop_stage", exit_stage())
     return labelled.groupBy(segment, "drop_stage").agg(F.count("*").alias("total_leads"))
 
 

@@ -241,6 +241,13 @@ def _days_to_ntz(days: Column) -> Column:
     return base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
+def _mean_day_to_ntz(total: Column, n: Column) -> Column:
+    """total / n days since 1970-01-01, cut to the microsecond in whole numbers."""
+    whole = (total - F.pmod(total, n)) / n  # exact: a multiple of n, and day numbers are small
+    micros = F.call_function("div", F.pmod(total, n).cast("decimal(38,0)") * F.lit(86_400_000_000), n)
+    return _days_to_ntz(whole) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def describe_dates(demos: DataFrame, col: str = "demo_watched_date", exact_below: int = EXACT_BELOW) -> DataFrame:
     """Count, mean, extremes and quartiles of a parsed date column, as timestamps."""
     days = demos.select(
@@ -249,13 +256,13 @@ def describe_dates(demos: DataFrame, col: str = "demo_watched_date", exact_below
     ).where(F.col("v").isNotNull())
     quarts = exact_quantiles(days, ["column_name"], [0.25, 0.5, 0.75], exact_below)
     basic = days.groupBy("column_name").agg(
-        F.count("*").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
+        F.count("*").alias("n"), F.sum(F.col("v").cast("long")).alias("total"), F.min("v").alias("min"), F.max("v").alias("max")
     )
     quartile = {name: by_group(["column_name"], quarts, i) for i, name in enumerate(["p25", "p50", "p75"])}
     return basic.select(
         "column_name",
         "n",
-        _days_to_ntz(F.col("mean")).alias("mean"),
+        _mean_day_to_ntz(F.col("total"), F.col("n")).alias("mean"),
         _days_to_ntz(F.col("min")).alias("min"),
         *[_days_to_ntz(quartile[n]).alias(n) for n in ["p25", "p50", "p75"]],
         _days_to_ntz(F.col("max")).alias("max"),
@@ -336,6 +343,20 @@ def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
     return long_values(tables).distinct()
 
 
+def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and distinct values of every column; none for a table without rows.
+
+    Each distinct value is counted first: copies collapse before the
+    shuffle, and the totals then add up one row per distinct value.
+    """
+    per_value = long_values(tables, readable=False).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("_n"))
+    return per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+    )
+
+
 def profile_all_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Type, null count, distinct values and duplicate rows of every column."""
     schema_rows = []
@@ -346,19 +367,9 @@ def profile_all_tables(tables: dict[str, DataFrame]) -> DataFrame:
     schema = spark.createDataFrame(
         schema_rows, "table_name string, column_name string, position int, data_type string"
     )
-    # Count each distinct value first: copies collapse before the shuffle,
-    # and the per-column totals then add up one row per distinct value.
-    per_value = long_values(tables, readable=False).groupBy("table_name", "column_name", "value").agg(
-        F.count("*").alias("_n")
-    )
-    per_column = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("_n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"),
-    )
     dups = duplicate_rows(tables).withColumnRenamed("n_duplicates", "n_duplicate_rows")
     return (
-        schema.join(per_column, ["table_name", "column_name"])
+        schema.join(value_counts(tables), ["table_name", "column_name"])
         .join(dups, "table_name")
         .select("table_name", "column_name", "position", "data_type", "n_rows", "n_null", "n_distinct",
                 "n_duplicate_rows")

@@ -17,8 +17,10 @@ from leadflow.operators import (
     conversion_curve,
     conversion_model,
     cycles,
+    dashboard,
     engagement,
     funnel,
+    hypotheses,
     managers,
     opportunity,
     profiling,
@@ -34,6 +36,13 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, data_dir, name)
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """Store a result in a fresh folder and return the stored rows."""
+    unit = f"{new_run_dir(df.sparkSession, job)}/result"
+    committed.write_once(df, unit)
+    return committed.read_unit(df.sparkSession, unit)
+
+
 # Volumes ---------------------------------------------------------------
 
 def total_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +166,8 @@ def funnel_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline funnel for the dashboard."""
-    return funnel.funnel_summary(*(_t(spark, data_dir, n) for n in ("leads", "demos", "interactions")))
+    """Headline funnel, stored for the dashboard."""
+    return _stored(funnel.funnel_summary(*(_t(spark, data_dir, n) for n in ("leads", "demos", "interactions"))), "funnel_summary")
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,3 +602,20 @@ def top_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main drop-out reasons per stage, overall and within each segment."""
     cleaned = [cleaning.clean_table(name, _t(spark, data_dir, name))[0] for name in ("reasons", "leads")]
     return reasons.top_reasons(*cleaned)
+
+
+# Dashboard --------------------------------------------------------------------------
+
+def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead table that the dashboard reads: one resolved record per lead."""
+    return _stored(dashboard.dashboard_model(*_tables(spark, data_dir).values()), "dashboard_model")
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals behind every slicer setting of the dashboard."""
+    return _stored(dashboard.dashboard_totals(dashboard_model(spark, data_dir)), "dashboard_totals")
+
+
+def conversion_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether conversion depends on each lead attribute, and how strongly."""
+    return hypotheses.conversion_tests(_t(spark, data_dir, "leads"), _t(spark, data_dir, "interactions"))

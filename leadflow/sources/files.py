@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read headed CSV text with ``schema``; empty fields become null.
 
     Quotes inside quoted fields are doubled, as spreadsheets write them.

@@ -11,6 +11,7 @@ from leadflow.operators import (
     cleaning,
     conversion_curve,
     cycles,
+    dashboard,
     engagement,
     funnel,
     managers,
@@ -110,6 +111,8 @@ CASES = {
     "manager_call_credit": (jobs.manager_call_credit, managers.MANAGER_CALL_CREDIT_SQL),
     "followup_worklist": (jobs.followup_worklist, managers.FOLLOWUP_WORKLIST_SQL),
     "conversion_curve_by_source": (jobs.conversion_curve_by_source, conversion_curve.CONVERSION_CURVE_BY_SOURCE_SQL),
+    "dashboard_model": (jobs.dashboard_model, dashboard.DASHBOARD_MODEL_SQL),
+    "dashboard_totals": (jobs.dashboard_totals, dashboard.DASHBOARD_TOTALS_SQL),
     "top_drop_reasons": (jobs.top_drop_reasons, reasons.TOP_DROP_REASONS_SQL),
 }
 
