@@ -1,9 +1,11 @@
-"""Does conversion depend on who the lead is?  Chi-square tests per lead attribute."""
+"""How sure are differences in conversion?  Tests per lead attribute, intervals between cycles."""
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,36 @@ def conversion_tests(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
+DRAWS = 100_000
+
+
+def cycle_intervals(assignments: DataFrame, interactions: DataFrame, draws: int = DRAWS) -> DataFrame:
+    """Difference in conversion rate between every two cycles, with the 95% interval of drawing the leads anew.
+
+    Drawing n leads with replacement, of whom a share converted, gives a
+    binomial number of conversions.  So the leads are counted once per
+    cycle, and the draws are made from these counts; a fixed seed per cycle
+    makes runs repeat.
+    """
+    members = assignments.where(F.col("cycle").isNotNull() & F.col(LEAD).isNotNull()).select("cycle", LEAD).distinct()
+    members = members.join(converted_leads(interactions).withColumn("converted", F.lit(True)), LEAD, "left")
+    counts = members.groupBy("cycle").agg(F.count("*").alias("n"), F.count_if(flag("converted")).alias("c"))
+
+    def pairs(cycles: pd.DataFrame) -> pd.DataFrame:
+        listed = [(int(r.cycle), int(r.n), int(r.c)) for r in cycles.sort_values("cycle").itertuples()]
+        drawn = {cycle: np.random.default_rng(abs(cycle)).binomial(n, c / n, draws) / n for cycle, n, c in listed}
+        found = []
+        for (cycle, n, c), (other, m, d) in combinations(listed, 2):
+            above, below = d * n - c * m, n * m
+            hundredths = (abs(above) * 20_000 + below) // (2 * below) * (1 if above > 0 else -1)  # half away from zero
+            low, high = np.quantile(drawn[other] - drawn[cycle], [0.025, 0.975], method="inverted_cdf")
+            found.append((cycle, other, hundredths / 100, 100 * low, 100 * high))
+        return pd.DataFrame(found, columns=["cycle", "other_cycle", "difference", "low", "high"])
+
+    # One row per cycle, of which the result has every pair.
+    return counts.groupBy().applyInPandas(pairs, "cycle int, other_cycle int, difference double, low double, high double")
+
+
 # Reference SQL (DuckDB) over the raw tables; it has no chi-square distribution for the p-value.
 CONVERSION_TESTS_SQL = "\nUNION ALL ".join(f"""
 SELECT '{a}' AS attribute, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_units, count(*) AS n_values,

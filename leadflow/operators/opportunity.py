@@ -139,6 +139,26 @@ def recovery_projection(
     )
 
 
+def followup_uplift(leads: DataFrame, assignments: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Conversions to expect from following up the missed interested leads, per education.
+
+    Missed leads are compared with followed ones of the same education and
+    first cycle: had they been followed, the same share would convert.
+    Those without any such lead are left out of the comparison.
+    """
+    calls = any_per_lead(_followup_flags(interactions)).where("interested")
+    cycles = assignments.groupBy("lead_id").agg(F.min("cycle").alias("first_cycle"))
+    people = leads.select("lead_id", "current_education").distinct().join(calls, "lead_id").join(cycles, "lead_id", "left")
+    alike = people.groupBy("current_education", "first_cycle").agg(
+        F.count_if("followed").alias("followed"), F.count_if(F.col("followed") & F.col("converted")).alias("followed_converted"),
+        F.count_if(~F.col("followed")).alias("missed"), F.count_if(~F.col("followed") & F.col("converted")).alias("missed_converted"))
+    comparable = lambda count: F.sum(F.when(F.col("followed") > 0, count).otherwise(0))
+    return alike.groupBy("current_education").agg(
+        F.sum("followed").alias("followed_leads"), F.sum("missed").alias("missed_leads"),
+        comparable(F.col("missed")).alias("comparable_leads"), comparable(F.col("missed_converted")).alias("actual_conversions"),
+        comparable(F.try_divide(F.col("missed") * F.col("followed_converted"), F.col("followed"))).alias("expected_conversions"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 DROPPED_BEFORE_DEMO_SQL = """
 SELECT count(DISTINCT lead_id) AS dropped_before_demo FROM leads l
@@ -161,3 +181,17 @@ SELECT ({DROPPED_BEFORE_DEMO_SQL}) AS dropped_before_demo,
             OR {_MERGED[CONVERT]} = 'Can''t afford') AS affordability_merged,
        ({MISSED_FOLLOWUPS_SQL}) AS missed_followups
 """
+
+FOLLOWUP_UPLIFT_SQL = """
+WITH calls AS (SELECT lead_id, bool_or(coalesce(call_reason = 'followup_for_conversion', false)) AS followed, bool_or(coalesce(lead_stage = 'conversion', false)) AS converted
+               FROM interactions GROUP BY lead_id
+               HAVING bool_or(coalesce(lead_stage = 'consideration' AND call_reason = 'interested_for_conversion', false))),
+     people AS (SELECT DISTINCT l.lead_id, current_education, (SELECT min(cycle) FROM assignments a WHERE a.lead_id = l.lead_id) AS first_cycle, followed, converted
+                FROM leads l JOIN calls USING (lead_id)),
+     shares AS (SELECT current_education AS e, first_cycle AS c, avg(CAST(converted AS INTEGER)) AS share FROM people WHERE followed GROUP BY ALL)
+SELECT current_education, count(*) FILTER (WHERE followed) AS followed_leads, count(*) FILTER (WHERE NOT followed) AS missed_leads,
+       count(*) FILTER (WHERE NOT followed AND share IS NOT NULL) AS comparable_leads,
+       count(*) FILTER (WHERE NOT followed AND share IS NOT NULL AND converted) AS actual_conversions,
+       coalesce(sum(share) FILTER (WHERE NOT followed), 0) AS expected_conversions
+FROM people LEFT JOIN shares ON current_education IS NOT DISTINCT FROM e AND first_cycle IS NOT DISTINCT FROM c GROUP BY current_education
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.config import new_run_dir
 from leadflow.operators import (
+    bursts,
     calls,
     cleaning,
     conversion_curve,
@@ -25,7 +26,9 @@ from leadflow.operators import (
     opportunity,
     profiling,
     quality,
+    reason_groups,
     reasons,
+    segments,
     volumes,
 )
 from leadflow.sources import catalog, committed
@@ -619,3 +622,28 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether conversion depends on each lead attribute, and how strongly."""
     return hypotheses.conversion_tests(_t(spark, data_dir, "leads"), _t(spark, data_dir, "interactions"))
+
+
+def cycle_conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the difference in conversion between every two cycles is."""
+    return hypotheses.cycle_intervals(_t(spark, data_dir, "assignments"), _t(spark, data_dir, "interactions"))
+
+
+def loss_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of lead attributes with an unusually high drop rate."""
+    return segments.loss_segments(*[_t(spark, data_dir, name) for name in ("leads", "assignments", "interactions")])
+
+
+def followup_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions to expect from following up the missed interested leads."""
+    return opportunity.followup_uplift(*[_t(spark, data_dir, name) for name in ("leads", "assignments", "interactions")])
+
+
+def reason_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-out reasons grouped with their other spellings."""
+    return reason_groups.reason_spelling_groups(_t(spark, data_dir, "reasons"))
+
+
+def call_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact attempts: calls to a lead at one stage without a pause of over 48 hours."""
+    return bursts.call_bursts(_t(spark, data_dir, "interactions"))

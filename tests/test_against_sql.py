@@ -7,6 +7,7 @@ repeated rows and repeated keys.
 import pytest
 
 from leadflow.operators import (
+    bursts,
     calls,
     cleaning,
     conversion_curve,
@@ -19,6 +20,7 @@ from leadflow.operators import (
     profiling,
     quality,
     reasons,
+    segments,
     volumes,
 )
 from leadflow.plans import jobs
@@ -113,6 +115,9 @@ CASES = {
     "conversion_curve_by_source": (jobs.conversion_curve_by_source, conversion_curve.CONVERSION_CURVE_BY_SOURCE_SQL),
     "dashboard_model": (jobs.dashboard_model, dashboard.DASHBOARD_MODEL_SQL),
     "dashboard_totals": (jobs.dashboard_totals, dashboard.DASHBOARD_TOTALS_SQL),
+    "call_bursts": (jobs.call_bursts, bursts.CALL_BURSTS_SQL),
+    "followup_uplift": (jobs.followup_uplift, opportunity.FOLLOWUP_UPLIFT_SQL),
+    "loss_segments": (jobs.loss_segments, segments.LOSS_SEGMENTS_SQL),
     "top_drop_reasons": (jobs.top_drop_reasons, reasons.TOP_DROP_REASONS_SQL),
 }
 

@@ -1,10 +1,11 @@
 """Chi-square tests against tabled values, SQL and a table worked out by hand."""
 
+import numpy as np
 import pytest
 
 from leadflow.operators import hypotheses
 from leadflow.plans import jobs
-from leadflow.schemas import INTERACTIONS, LEADS
+from leadflow.schemas import ASSIGNMENTS, INTERACTIONS, LEADS
 from oracle import assert_same
 
 # Published critical values of the chi-square distribution: (statistic, degrees of freedom, chance).
@@ -35,3 +36,24 @@ def test_made_up_leads(spark):
     assert gender.p_value == pytest.approx(0.01098, abs=1e-4)
     assert (found["current_city"].n_values, found["current_city"].chi_square, found["current_city"].p_value) == (1, None, None)
     assert (found["age"].n_units, found["age"].n_values, found["age"].cramers_v) == (0, 0, None)
+
+
+def test_intervals_match_a_plain_bootstrap(spark):
+    """Made-up cycles of 400, 50 and 7 leads, of whom 30, 10 and none convert; one lead is in two cycles."""
+    sizes = {1: (400, 30), 2: (50, 10), 5: (7, 0)}
+    members = [(c, f"{c}-{i}") for c, (n, _) in sizes.items() for i in range(n)]
+    members[-1] = (5, "2-49")
+    assigned = spark.createDataFrame([("S", "J", None, c, lead) for c, lead in members + members[:9] + [(None, "1-1")]], ASSIGNMENTS)
+    calls = spark.createDataFrame([(i, f"{c}-{i}", "conversion", None, None, None, None) for c, (_, n) in sizes.items() for i in range(n)], INTERACTIONS)
+    found = {(r.cycle, r.other_cycle): r for r in hypotheses.cycle_intervals(assigned, calls).collect()}
+    assert found.keys() == {(1, 2), (1, 5), (2, 5)}
+    assert [found[k].difference for k in sorted(found)] == [12.5, -7.5, -20.0]
+    rng = np.random.default_rng(0)
+    leads = {c: np.arange(n) < k for c, (n, k) in sizes.items()}
+    for (a, b), r in found.items():
+        drawn = [100 * (rng.choice(leads[b], len(leads[b])).mean() - rng.choice(leads[a], len(leads[a])).mean()) for _ in range(4000)]
+        low, high = np.percentile(drawn, [1, 5]), np.percentile(drawn, [95, 99])
+        assert low[0] - 1e-9 <= r.low <= low[1] + 1e-9 and high[0] - 1e-9 <= r.high <= high[1] + 1e-9
+    again = hypotheses.cycle_intervals(assigned.repartition(7), calls)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found.values()))
+    assert hypotheses.cycle_intervals(assigned.limit(0), calls).count() == 0

@@ -1,5 +1,6 @@
 """Queries checked against brute force, bounds or held-out data, and edge cases on hand-made rows."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -31,6 +32,14 @@ def test_describe_numeric_bracket_path_matches_sql(spark, data_root, which):
     assert_same(profiling.box_stats(tables["demos"], exact_below=10), data_dir, profiling.BOX_STATS_SQL)
 
 
+@pytest.mark.parametrize("days", [[7, 7, 8], [0, 1, 2, 3, 3, 3, 5], *([i, 40 * i % 365, 7 * i % 365, 3, 3, i, 200][:3 + i % 5] for i in range(1, 12))])
+def test_mean_date_is_exact(spark, days):
+    """Three dates with the mean 2022-01-08 08:00:00, and others that don't divide evenly."""
+    texts = [f"{d.month}/{d.day}/{d.year}" for d in (dt.date(2022, 1, 1) + dt.timedelta(days=n) for n in days)]
+    row = profiling.describe_dates(spark.createDataFrame([("L", t, None, None) for t in texts], DEMOS)).first()
+    assert row["mean"] == dt.datetime(2022, 1, 1) + dt.timedelta(microseconds=sum(days) * 86_400_000_000 // len(days))
+
+
 def test_describe_dates_matches_pandas(spark, odd_dir):
     demos = read_raw(spark, odd_dir, "demos")
     row = jobs.describe_dates(spark, odd_dir).first()
