@@ -24,11 +24,13 @@ def changed_parts(earlier: DataFrame, later: DataFrame) -> list[int]:
     """
     def digests(df: DataFrame, sign: int) -> DataFrame:
         nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in df.columns])
-        return df.select(part_of(F.col(LEAD)).alias("part"), F.lit(sign).alias("n"),
-                         *[(F.xxhash64(F.lit(seed), nulls, *df.columns).cast("decimal(20,0)") * sign).alias(f"h{seed}") for seed in (1, 2)])
+        hashes = df.select(part_of(F.col(LEAD)).alias("part"), F.lit(sign).alias("n"), *[F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"h{seed}") for seed in (1, 2)])
+        halves = [half * sign for h in ("h1", "h2") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(0xFFFFFFFF))]  # small enough to add up
+        return hashes.select("part", "n", *[half.alias(f"s{i}") for i, half in enumerate(halves)])
 
-    sums = digests(earlier, -1).unionByName(digests(later, 1)).groupBy("part").agg(*[F.sum(c).alias(c) for c in ("n", "h1", "h2")])
-    return [r.part for r in sums.where("n != 0 OR h1 != 0 OR h2 != 0").select("part").collect()]  # at most PARTS numbers
+    sums = digests(earlier, -1).unionByName(digests(later, 1)).groupBy("part").agg(*[F.sum(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3")])
+    sums = sums.where("n != 0 OR s0 != 0 OR s1 != 0 OR s2 != 0 OR s3 != 0").select("part")
+    return [r.part for r in sums.collect()]  # at most PARTS numbers
 
 
 def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     Leads are dealt into parts, and parts that did not change are skipped
     where the rows are read.  Copies of a row are counted before the shuffle.
     """
-    parts = changed_parts(earlier, later)
-    changed = part_of(F.col(LEAD)).isin(parts) if len(parts) < PARTS else F.lit(True)
+    parts = set(changed_parts(earlier, later))
+    marks = "".join("1" if part in parts else "0" for part in range(PARTS))
+    changed = F.substring(F.lit(marks), part_of(F.col(LEAD)) + 1, F.lit(1)) == "1"
     both = earlier.where(changed).withColumn("_later", F.lit(0)).unionByName(later.where(changed).withColumn("_later", F.lit(1)))
     counts = both.groupBy(*earlier.columns).agg(F.sum(1 - F.col("_later")).alias("_a"), F.sum("_later").alias("_b"))
     a, b = F.col("_a"), F.col("_b")

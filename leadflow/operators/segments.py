@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +39,20 @@ def loss_segments(leads: DataFrame, assignments: DataFrame, interactions: DataFr
     frequent: dict[str, list[str]] = {a: [] for a in ATTRIBUTES}
     for r in values.where(F.col("value").isNotNull()).distinct().groupBy("attribute", "value").count().where(F.col("count") >= least).collect():
         frequent[r.attribute].append(r.value)
-    kept = people.select(LEAD, F.struct(*[F.when(F.col(a).cast("string").isin(frequent[a]), F.col(a)).alias(a) for a in ATTRIBUTES]).alias("row"))
-    alike = kept.groupBy(LEAD).agg(F.sort_array(F.collect_set("row")).alias("rows")).join(dropped, LEAD, "left")
-    alike = alike.groupBy("rows").agg(F.count("*").alias("n"), F.count_if(~flag("converted")).alias("lost"))
+    kept = people.select(LEAD, *[F.when(F.col(a).cast("string").isin(frequent[a]), F.col(a)).alias(a) for a in ATTRIBUTES]).distinct()
+    # Equal leads count together; one with several rows stays by itself, since two of its rows can be in one segment.
+    rows = kept.join(kept.groupBy(LEAD).agg((F.count("*") > 1).alias("several")), LEAD).join(dropped, LEAD, "left")
+    alike = rows.groupBy(*ATTRIBUTES, F.when(F.col("several"), F.col(LEAD)).alias("single")).agg(F.count("*").alias("n"), F.count_if(~flag("converted")).alias("lost"))
 
-    choices = [chosen for size in range(1, len(ATTRIBUTES) + 1) for chosen in combinations(ATTRIBUTES, size)]
-    part = lambda row, chosen: F.when(
-        ~F.greatest(*[row[a].isNull() for a in chosen], F.lit(False)),
-        F.struct(*[(row[a] if a in chosen else F.lit(None).cast(people.schema[a].dataType)).alias(a) for a in ATTRIBUTES]))
-    segments = F.array_distinct(F.flatten(F.transform("rows", lambda row: F.array_compact(F.array(*[part(row, c) for c in choices])))))
-    found = alike.select(F.explode(segments).alias("segment"), "n", "lost").groupBy("segment").agg(F.sum("n").alias("n_leads"), F.sum("lost").alias("dropped_leads"))
+    choices = [[*chosen, "single"] for size in range(1, len(ATTRIBUTES) + 1) for chosen in combinations(ATTRIBUTES, size)]
+    is_value = lambda a: (F.grouping(a) == 1) | F.col(a).isNotNull()
+    parts = alike.groupingSets(choices, *ATTRIBUTES, "single").agg(F.sum("n").alias("n"), F.sum("lost").alias("lost"), reduce(and_, map(is_value, ATTRIBUTES)).alias("has_values"))
+    once = lambda count: F.sum(F.when(F.col("single").isNull(), F.col(count)).otherwise(F.signum(count)).cast("long"))
+    found = parts.where("has_values").groupBy(*ATTRIBUTES).agg(once("n").alias("n_leads"), once("lost").alias("dropped_leads"))
     share = lost / total if total else 0.0
     expected = F.col("n_leads") * share
     unusual = (F.col("n_leads") >= least) & (F.col("dropped_leads") - expected > 2 * F.sqrt(expected * (1 - share)))
-    return found.where(unusual).select("segment.*", "n_leads", "dropped_leads", pct(F.col("dropped_leads"), F.col("n_leads")).alias("drop_rate"))
+    return found.where(unusual).select(*ATTRIBUTES, "n_leads", "dropped_leads", pct(F.col("dropped_leads"), F.col("n_leads")).alias("drop_rate"))
 
 
 # Reference SQL (DuckDB): every combination of every lead, without striking out rare values.
