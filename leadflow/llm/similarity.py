@@ -5,7 +5,7 @@ only be similar enough if it shares a shingle in the first few shingles of
 both under *every* global order of the shingles.  Three orders are used:
 
 * hash order decides which classes stay in play at all,
-* rare-first order (exact counts among those) proposes pairs, together
+* rare-first order (counts among those, in buckets) proposes pairs, together
   with a bound from the positions of the shared shingle,
 * ascending and descending hash order must both agree before a pair's sets
   are intersected.
@@ -17,11 +17,15 @@ near copies costs about one comparison per copy and prefix shingle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import let, lower_ascii, read_table, stored, words_of
 
+BUCKETS = 2**18
+PAIRS_AT_ONCE = 500
 EXTRA = 0.05  # share of a set by which the hash-order prefix is longer than needed for one common shingle
 BROADCAST_CLASSES = 1_000_000  # of 16 bytes each
 
@@ -64,16 +68,63 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def only(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sets of the listed classes; few enough ids are sent to the sets, so the others are not shuffled."""
+    return sets.join(F.broadcast(ids) if ids.count() <= BROADCAST_CLASSES else ids, "cid", "left_semi")
+
+
+def beside(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``x`` - ``y`` with the shingles of both, ``sx`` and ``sy``.
+
+    A class ``y`` of very many pairs meets them in several parts.
+    """
+    needed = only(sets, pairs.select(F.explode(F.array("x", "y")).alias("cid")).distinct())
+    loads = pairs.groupBy("y").agg(F.ceil(F.count(F.lit(1)) / PAIRS_AT_ONCE).alias("parts"))
+    left = pairs.join(loads, "y").select("x", "y", F.pmod(F.xxhash64("x"), "parts").alias("part"))
+    left = left.join(needed.select(F.col("cid").alias("x"), F.col("shingles").alias("sx")), "x")
+    right = needed.select(F.col("cid").alias("y"), F.col("shingles").alias("sy")).join(loads, "y")
+    return left.join(right.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["y", "part"]).select("x", "y", "sx", "sy")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``x`` - ``y`` of class ids whose sets are similar, from their whole sets."""
-    side = lambda name: sets.select(F.col("cid").alias(name), F.col("shingles").alias(f"s{name}"))
-    both = pairs.select("x", "y").distinct().join(side("x"), "x").join(side("y"), "y")
-    prefix = lambda s: F.size(s) - least_overlap(F.size(s), percent) + 1
-    first = F.arrays_overlap(F.slice("sx", 1, prefix("sx")), F.slice("sy", 1, prefix("sy")))
-    last = F.arrays_overlap(F.slice("sx", -prefix("sx"), prefix("sx")), F.slice("sy", -prefix("sy"), prefix("sy")))
-    common = F.size(F.array_intersect("sx", "sy"))
-    enough = common * (100 + percent) >= percent * (F.size("sx") + F.size("sy"))
-    return both.filter(F.when(first & last, enough).otherwise(False)).select("x", "y")
+    """The pairs ``x`` - ``y`` of class ids whose sets are similar.
+
+    First only the top 16 bits of the shingles are compared, which keep
+    their order: the first ones in ascending and in descending order must
+    both have one in common, and enough must agree in all.  Whole sets only
+    meet where that leaves the question open.
+    """
+    pairs = stored(pairs.select("x", "y").distinct(), "similarity")
+    enough = lambda common: common * (100 + percent) >= percent * (F.size("sx") + F.size("sy"))
+    length = lambda s: F.size(s) - least_overlap(F.size(s), percent) + 1
+    low = F.arrays_overlap(F.slice("sx", 1, length("sx")), F.slice("sy", 1, length("sy")))
+    high = F.arrays_overlap(F.slice("sx", -length("sx"), length("sx")), F.slice("sy", -length("sy"), length("sy")))
+    # Shingles of one set that look alike are counted once by the intersection, so they are added.
+    most = F.size(F.array_intersect("sx", "sy")) + F.size("sx") - F.size(F.array_distinct("sx"))
+    brief = sets.select("cid", F.transform("shingles", lambda s: F.shiftright(s, 48).cast("smallint")).alias("shingles"))
+    near = beside(pairs, brief).filter(F.when(low & high, enough(most)).otherwise(False)).select("x", "y")
+    return beside(stored(near, "similarity"), sets).filter(enough(F.size(F.array_intersect("sx", "sy")))).select("x", "y")
+
+
+def rare_first(sets: DataFrame, percent: int) -> DataFrame:
+    """The first shingles of every set in rare-first order: cid, size, at (place in that order) and shingle.
+
+    Any order that all sets follow is right, so occurrences are counted in
+    a fixed number of buckets.  That table has one size for every corpus and
+    is sent to the sets, which are never shuffled for it.
+    """
+    bucket = F.col("shingle").bitwiseAND(BUCKETS - 1)
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    counts[found["bucket"]] = found["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("array<bigint>")
+    def prefix(shingles: pd.Series, length: pd.Series) -> pd.Series:
+        return pd.Series([s[np.lexsort((s, shared.value[s & (BUCKETS - 1)]))[:n]] for s, n in zip(shingles, length)])
+
+    size = F.size("shingles")
+    return sets.select("cid", size.alias("size"), F.posexplode(prefix("shingles", size - least_overlap(size, percent) + 1)).alias("at", "shingle"))
 
 
 def similarity_components(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -102,19 +153,19 @@ def similarity_components(docs: DataFrame, key: str, text: str, width: int = 5,
     # Few enough ids go to the texts; more of them meet the texts in a shuffle.
     chosen = F.broadcast(in_play) if in_play.count() <= BROADCAST_CLASSES else in_play
     sets = given.join(chosen, "id").select("cid", shingle_set(F.col("text"), width).alias("shingles"))
-    sets = stored(sets.filter(F.xxhash64("shingles") == F.col("cid")).dropDuplicates(["cid"]), "similarity")
-
-    # Rare-first prefixes; shingles of one class only come first and can match nothing.
-    every = sets.select("cid", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    ordered = every.join(counts, "shingle").groupBy("cid", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    ordered = ordered.withColumn("own", F.col("size") - F.size("shared"))
-    length = F.col("size") - least_overlap(F.col("size"), percent) + 1 - F.col("own")
-    prefixes = ordered.filter(length > 0).select("cid", "size", "own", F.posexplode(F.slice("shared", 1, length)).alias("at", "entry"))
-    prefixes = stored(prefixes.select("cid", "size", "own", (F.col("own") + F.col("at")).alias("at"), F.col("entry.shingle").alias("shingle")), "similarity")
-
-    centres = prefixes.groupBy("shingle").agg(F.min(F.struct("own", "cid")).getField("cid").alias("y"))
-    stars = prefixes.join(centres, "shingle").filter("cid != y").select(F.col("cid").alias("x"), "y")
+    sets = stored(sets.filter(F.xxhash64("shingles") == F.col("cid")), "similarity")
+    if not sets.groupBy("cid").count().filter("count > 1").isEmpty():  # only repeated rows come here twice
+        sets = stored(sets.dropDuplicates(["cid"]), "similarity")
+
+    prefixes = rare_first(sets, percent)
+    lists = prefixes.groupBy("shingle").agg(F.min(F.struct("cid", "at", "size")).alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    prefixes = prefixes.join(lists.select("shingle", F.col("centre.cid").alias("y"), F.col("centre.at").alias("at_y"), F.col("centre.size").alias("size_y")), "shingle")
+    prefixes = stored(prefixes, "similarity")
+    # At the first shared shingle, all that both sets can still have in common lies behind it.
+    reach = F.least(F.col("size") - F.col("at"), F.col("size_y") - F.col("at_y"))
+    within_reach = reach * (100 + percent) >= percent * (F.col("size") + F.col("size_y"))
+    stars = prefixes.filter((F.col("cid") != F.col("y")) & within_reach).select(F.col("cid").alias("x"), "y")
+    prefixes = prefixes.drop("y", "at_y", "size_y")
     links = stored(similar(stars, sets, percent), "similarity")
     found = components(links)
 
@@ -122,10 +173,8 @@ def similarity_components(docs: DataFrame, key: str, text: str, width: int = 5,
     open_lists = placed.groupBy("shingle").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a != b").select("shingle")
     placed = placed.join(open_lists, "shingle")
     other = placed.select("shingle", F.col("cid").alias("y"), F.col("size").alias("size_y"), F.col("at").alias("at_y"), F.col("label").alias("label_y"))
-    # At the first shared shingle, all that both sets can still have in common lies behind it.
-    reach = F.least(F.col("size") - F.col("at"), F.col("size_y") - F.col("at_y"))
-    crossing = placed.join(other, (placed["shingle"] == other["shingle"]) & (F.col("cid") < F.col("y")) & (F.col("label") != F.col("label_y"))
-                           & (reach * (100 + percent) >= percent * (F.col("size") + F.col("size_y")))).select(F.col("cid").alias("x"), "y")
+    crossing = placed.join(other, (placed["shingle"] == other["shingle"]) & (F.col("cid") < F.col("y")) & (F.col("label") != F.col("label_y")) & within_reach)
+    crossing = crossing.select(F.col("cid").alias("x"), "y")
     more = stored(similar(crossing, sets, percent), "similarity")
     if not more.isEmpty():
         found = components(links.union(more))
