@@ -17,7 +17,8 @@ from leadflow.llm.common import read_table, stored, words_of
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject; null texts stay."""
     voters, weights = toxicity.learn_from_labels(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score(docs, "text", voters, weights).filter("predicted = 0").select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # so that no column is taken for a score
+    return toxicity.score(rows, "text", voters, weights).filter("predicted = 0").select("row.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with each secret in their text replaced by a mark."""
+    """All documents, with each secret in their text replaced by a mark, and ``n_chars``, if there, set to the new length."""
     clean = docs.withColumn("text", secrets.redacted(F.col("text")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
