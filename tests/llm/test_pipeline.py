@@ -41,3 +41,12 @@ def test_no_document_is_lost_for_lack_of_a_unique_id(spark, sf001):
     assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == want
     # The budget is that of all documents, so each is read once.
     assert sorted(str((r.doc_id, r.text)) for r in corpus_pipeline.mix_sources(spark, kept, sf001).collect()) == want
+
+
+def test_stages_keep_extra_columns(spark, sf001):
+    # Made-up documents whose own columns are named like a score, and which have no length.
+    docs = spark.createDataFrame([(1, "a plain text", 7.0, 0.5), (2, "token = abcdefghijkl1234", 8.0, None)], "doc_id long, text string, score double, predicted double")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.redact_secrets):
+        docs = corpus_pipeline.stored(stage(spark, docs, sf001), "test")
+    assert docs.columns == ["doc_id", "text", "score", "predicted"]
+    assert sorted((r.doc_id, r.score, r.predicted) for r in docs.collect()) == [(1, 7.0, 0.5), (2, 8.0, None)]
