@@ -1,7 +1,8 @@
 """Encode texts into SentencePiece ids and decode them, for many words at a time.
 
-Texts are cut before spaces, which no piece crosses, and each distinct word
-is encoded once per batch.  Words of equal length advance together as rows
+Texts are cut where no piece crosses: before spaces and, if the model allows
+it, between letters and other characters, so that words repeat more often.
+Each distinct word is encoded once per batch.  Words of equal length advance together as rows
 of one matrix, and the pieces are looked up by substring hash among the
 sorted piece keys.  Unigram models take the best path (Viterbi).  For BPE
 models the best path by score gives other ids than the model's own merges,
@@ -14,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from leadflow.llm.common import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LETTER_RUNS = re.compile(rf"{SPACE}*[^\W\d_²]+|{SPACE}*(?:[^\w{SPACE}]|[\d_²])+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 LONG_WORD = 256
 CACHED_WORDS = 200_000
@@ -59,6 +62,7 @@ class Pieces:
         usable = [i for i, p in enumerate(proto.pieces) if p.type == NORMAL]
         keys = np.array([prefix_hashes(self.codes([names[i]]))[0, -1] for i in usable], dtype=np.uint64)
         order = np.argsort(keys)
+        self.unit = WORDS if any(len(LETTER_RUNS.findall(names[i])) > 1 for i in usable) else LETTER_RUNS
         self.keys, self.ids = keys[order], np.array(usable, dtype=np.int32)[order]
         self.scores = np.array([proto.pieces[i].score for i in self.ids], dtype=np.float64)
         raw = {i: bytes([b]) for b, i in self.byte_ids.items()}
@@ -76,88 +80,99 @@ class Pieces:
     def codes(words: list[str]) -> np.ndarray:
         return np.frombuffer("".join(words).encode("utf-32-le", "replace"), dtype=np.uint32).reshape(len(words), -1).astype(np.uint64)
 
-    def look_up(self, prefixes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Place among the sorted keys of each row's substring from start to end, or -1."""
-        rows = np.arange(len(prefixes)).reshape(-1, *[1] * (np.ndim(start) - 1))
+    def look_up(self, prefixes: np.ndarray, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Place among the sorted keys of the substrings of ``rows`` from start to end, or -1."""
         key = prefixes[rows, end] - prefixes[rows, start] * self.powers[end - start]
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (end - start <= self.longest), at, -1)
 
-    def best_paths(self, prefixes: np.ndarray) -> list[list[int]]:
-        """Piece boundaries of the highest-scored path through each row."""
+    def best_paths(self, prefixes: np.ndarray) -> np.ndarray:
+        """Marks where the pieces of the highest-scored path through each row start."""
         n, length = prefixes.shape[0], prefixes.shape[1] - 1
-        best = np.full((n, length + 1), -np.inf)
+        rows, best = np.arange(n), np.full((n, length + 1), -np.inf)
         best[:, 0] = 0
         back = np.zeros((n, length + 1), dtype=np.int64)
         unknown = self.scores.min() - 10
         for end in range(1, length + 1):
             starts = np.arange(max(0, end - self.longest), end)
-            at = self.look_up(prefixes, np.tile(starts, (n, 1)), np.full((n, len(starts)), end))
+            at = self.look_up(prefixes, rows[:, None], starts, end)
             step = np.where(at >= 0, self.scores[at], -np.inf)
             step[:, -1] = np.where(at[:, -1] >= 0, step[:, -1], unknown)
             total = best[:, starts] + step
             choice = total.argmax(axis=1)
-            best[:, end], back[:, end] = total[np.arange(n), choice], starts[choice]
-        cuts = []
-        for row in back.tolist():
-            path = [length]
-            while path[-1]:
-                path.append(row[path[-1]])
-            cuts.append(path[::-1])
-        return cuts
-
-    def merged(self, prefixes: np.ndarray) -> list[list[int]]:
-        """Piece boundaries after merging, in each row, the best-scored neighbours until none form a piece."""
+            best[:, end], back[:, end] = total[rows, choice], starts[choice]
+        marks, place = np.zeros((n, length), dtype=bool), np.full(n, length)
+        while place.any():
+            place = back[rows, place]
+            marks[rows, place] = True
+        return marks
+
+    def merged(self, prefixes: np.ndarray) -> np.ndarray:
+        """Marks where pieces start after merging, in each row, the best-scored neighbours until none form a piece."""
         n, length = prefixes.shape[0], prefixes.shape[1] - 1
-        cuts, rows, out = np.tile(np.arange(length + 1), (n, 1)), np.arange(n), [[]] * n
+        cuts, rows, marks = np.tile(np.arange(length + 1), (n, 1)), np.arange(n), np.zeros((n, length), dtype=bool)
 
-        def scored(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            at = self.look_up(hashes, start, end)
+        def scored(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            at = self.look_up(prefixes, rows, start, end)
             return np.where(at >= 0, self.scores[at], -np.inf)
 
         # Score of each pair of neighbours; the last column stays empty.
-        score = np.column_stack([scored(prefixes, cuts[:, :-2], cuts[:, 2:]), np.full(n, -np.inf)])
+        score = np.column_stack([scored(rows[:, None], cuts[:, :-2], cuts[:, 2:]), np.full(n, -np.inf)])
         while len(rows):
             pair = score.argmax(axis=1)
             more = score[np.arange(len(rows)), pair] > -np.inf
-            for row, own in zip(rows[~more].tolist(), cuts[~more].tolist()):
-                out[row] = own
+            marks[rows[~more, None], cuts[~more, :-1]] = True
             rows, cuts, score, pair = rows[more], cuts[more], score[more], pair[more]
             cuts = cuts[np.arange(cuts.shape[1]) != pair[:, None] + 1].reshape(len(rows), cuts.shape[1] - 1)
             score = score[np.arange(score.shape[1]) != pair[:, None]].reshape(len(rows), score.shape[1] - 1)
             for near in (pair - 1, pair):  # only the pairs beside the merged one have changed
                 r = np.flatnonzero((near >= 0) & (near + 2 < cuts.shape[1]))
-                score[r, near[r]] = scored(prefixes[rows[r]], cuts[r, near[r]], cuts[r, near[r] + 2])
-        return out
+                score[r, near[r]] = scored(rows[r], cuts[r, near[r]], cuts[r, near[r] + 2])
+        return marks
+
+    def spelled(self, piece: int, letter: str) -> list[int]:
+        """A found piece's id; for -1 the ids that stand for a letter without a piece."""
+        if piece >= 0:
+            return [piece]
+        return [self.byte_ids.get(b, self.unknown) for b in letter.encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
 
-    def encode_words(self, words: list[str]) -> Iterable[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words of equal length, each word's as the bytes of 32-bit integers."""
-        codes = self.codes(words)
-        prefixes = prefix_hashes(codes)
-        cuts = self.best_paths(prefixes) if self.is_unigram else self.merged(prefixes)
-        rows = np.repeat(np.arange(len(words)), [len(c) - 1 for c in cuts])
-        start, end = np.concatenate([c[:-1] for c in cuts]), np.concatenate([c[1:] for c in cuts])
-        at = self.look_up(prefixes[rows], start, end)
-        ids = np.where(at >= 0, self.ids[at], -1)
-        for word, own, first in zip(words, np.split(ids, np.cumsum([len(c) - 1 for c in cuts])[:-1]), cuts):
-            if own.min() >= 0:
-                yield own.astype(np.int32).tobytes()
-            else:
-                parts = [[i] if i >= 0 else [self.byte_ids.get(b, self.unknown) for b in word[a].encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
-                         for i, a in zip(own.tolist(), first)]
-                yield np.array([i for part in parts for i in part], dtype=np.int32).tobytes()
+        prefixes = prefix_hashes(self.codes(words))
+        rows, start = np.nonzero(self.best_paths(prefixes) if self.is_unigram else self.merged(prefixes))
+        end = np.append(start[1:], 0)
+        end[end == 0] = prefixes.shape[1] - 1
+        at = self.look_up(prefixes, rows, start, end)
+        ids = np.where(at >= 0, self.ids[at], -1).astype(np.int32)
+        bounds, raw = np.append(np.flatnonzero(start == 0), len(start)).tolist(), ids.tobytes()
+        out = [raw[4 * a:4 * b] for a, b in pairwise(bounds)]
+        for row in np.unique(rows[ids < 0]).tolist():
+            own = slice(bounds[row], bounds[row + 1])
+            parts = [self.spelled(i, words[row][a]) for i, a in zip(ids[own].tolist(), start[own].tolist())]
+            out[row] = np.array([i for part in parts for i in part], dtype=np.int32).tobytes()
+        return out
+
+    def encode_long(self, word: str) -> bytes:
+        """The library's ids of a word, which it always reads as if a space stood before it."""
+        if word[0] == SPACE:
+            ids = self.library.encode(word[1:])
+        else:  # no piece crosses from a letter to another character or back
+            lead = "." if LETTER_RUNS.match(word + "a").end() > len(word) else "a"
+            ids = self.library.encode(lead + word)[len(self.library.encode(lead)):]
+        return np.array(ids, dtype=np.int32).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
-        units = [UNIT.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
+        units = [self.unit.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
+        needed = {w for text in units for w in text}
+        if len(self.cache) > CACHED_WORDS:  # words of these texts are likely to be common ones
+            self.cache = {w: self.cache[w] for w in needed & self.cache.keys()}
         new: dict[int, list[str]] = {}
-        for word in {w for text in units for w in text} - self.cache.keys():
+        for word in needed - self.cache.keys():
             new.setdefault(len(word), []).append(word)
         for length, words in new.items():
             if length > LONG_WORD:  # one long word would need as many steps as it has characters
-                self.cache.update((w, np.array(self.library.encode(w[1:]), dtype=np.int32).tobytes()) for w in words)
+                self.cache.update((w, self.encode_long(w)) for w in words)
                 continue
             step = CELLS // length
             for i in range(0, len(words), step):
