@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadflow.config import new_run_dir
 from leadflow.operators import (
     bursts,
+    call_paths,
     calls,
     cleaning,
     conversion_curve,
@@ -647,3 +648,8 @@ def reason_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact attempts: calls to a lead at one stage without a pause of over 48 hours."""
     return bursts.call_bursts(_t(spark, data_dir, "interactions"))
+
+
+def common_call_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of calls that commonly come before a conversion or a loss."""
+    return call_paths.common_call_paths(_t(spark, data_dir, "interactions"))
