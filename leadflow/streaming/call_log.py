@@ -27,17 +27,23 @@ from leadflow.schemas import INTERACTIONS
 from leadflow.sources.committed import committed_units, read_unit, write_once
 
 
-def read_call_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The call records of a landing folder (or glob) as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(INTERACTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+# A micro-batch takes this much of the arrived files, however many they are.
+BATCH_BYTES = 1 << 30
+
+
+def read_call_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The call records of a landing folder (or glob) as a stream, oldest files first.
+
+    Micro-batches are bounded by size, so that all tasks have work and many
+    small files don't mean many micro-batches; ``files_per_batch`` bounds
+    them by the number of files instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(INTERACTIONS).option(*limit).parquet(landing)
 
 
 def append_call_log(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Append every record that has arrived to the stored call table; return the table.
 
     Runs until the landing folder is drained (``availableNow``), then stops.
@@ -130,7 +136,7 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
 
 
 def upsert_lead_status(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, compact_every: int = 16) -> DataFrame:
+                       files_per_batch: int | None = None, compact_every: int = 16) -> DataFrame:
     """Merge every arrived micro-batch into the status table; return the merged table."""
     query = (
         read_call_stream(spark, landing, files_per_batch)

@@ -1,10 +1,12 @@
 """Running views over the streaming call log: stage funnel, daily counts, alerts.
 
-All three are Structured Streaming queries with a checkpoint, so their
-state (in the state store) and their progress survive a restart.
+All three are Structured Streaming queries with a checkpoint.  Their state
+is kept in files that each micro-batch writes once under its own id, so it
+survives a restart and a repeated micro-batch changes nothing.
 
 * :func:`stream_stage_funnel` keeps, per stage, the distinct leads called
-  and reached, de-duplicating (stage, lead) marks in state.
+  and reached: a micro-batch stores the (stage, lead) marks that no earlier
+  one had and adds their number to the running counts.
 * :func:`stream_daily_counts` counts calls per call day and stage.  A row
   is late, and dropped, when it was logged eight or more days after
   midnight UTC of its call day; the rule uses the row's own values, so
@@ -42,6 +44,32 @@ def _snapshot_sink(spark: SparkSession, out_dir: str):
     return write
 
 
+def _before(units: list[str], batch: str) -> list[str]:
+    return [unit for unit in units if unit.rsplit("/", 1)[1] < batch]
+
+
+def _new_marks(marks: DataFrame, out_dir: str, batch: str) -> DataFrame:
+    """Store and return the distinct marks of a micro-batch that no earlier one had (nulls equal nulls)."""
+    spark = marks.sparkSession
+    fresh = marks.distinct()
+    earlier = _before(committed_units(spark, f"{out_dir}/marks", "b="), batch)
+    if earlier:
+        seen = _read_units(spark, earlier)
+        fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in marks.columns], "left_anti")
+    write_once(fresh, f"{out_dir}/marks/{batch}")
+    return read_unit(spark, f"{out_dir}/marks/{batch}")
+
+
+def _add_to_snapshot(counts: DataFrame, out_dir: str, batch: str, keys: list[str]) -> None:
+    """Store the running counts after a micro-batch: its own added to those before it."""
+    spark = counts.sparkSession
+    earlier = _before(committed_units(spark, f"{out_dir}/snapshots", "b="), batch)
+    if earlier:
+        total = [(F.max if c == "last_logged_at" else F.sum)(c).alias(c) for c in counts.columns if c not in keys]
+        counts = counts.unionByName(read_unit(spark, earlier[-1])).groupBy(*keys).agg(*total)
+    write_once(counts, f"{out_dir}/snapshots/{batch}")
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame | None:
     units = committed_units(spark, f"{out_dir}/snapshots", "b=")
     return read_unit(spark, units[-1]) if units else None
@@ -72,17 +100,15 @@ def stage_funnel(calls: DataFrame) -> DataFrame:
 
 
 def stream_stage_funnel(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming stage funnel over the arrived files; return the latest result."""
     marks = stage_funnel_marks(read_call_stream(spark, landing, files_per_batch))
-    counts = count_marks(marks.dropDuplicates(["lead_stage", "lead_id", "kind"]))
-    _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(spark, out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def count(df: DataFrame, batch_id: int) -> None:
+        batch = f"b={batch_id:012d}"
+        _add_to_snapshot(count_marks(_new_marks(df, out_dir, batch)), out_dir, batch, ["lead_stage"])
+
+    _run(marks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     latest = latest_snapshot(spark, out_dir)
     return latest if latest is not None else count_marks(spark.createDataFrame([], marks.schema))
 
@@ -154,7 +180,7 @@ def _read_units(spark: SparkSession, units: list[str]) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming daily counts; return the latest result for every day."""
     kept = kept_daily_rows(read_call_stream(spark, landing, files_per_batch))
     counts = _daily_parts(kept, kept.dropDuplicates(["call_date", "lead_stage", "lead_id"]))
@@ -202,7 +228,7 @@ def _alerts(firsts: DataFrame) -> DataFrame:
 
 
 def stream_unreached_alerts(spark: SparkSession, landing: str, alerts_dir: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Run the alert stream below ``alerts_dir``; return every alert raised so far.
 
     Micro-batches only collect each key's first calls.  Alerts are decided

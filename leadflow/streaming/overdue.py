@@ -71,7 +71,7 @@ def decide(marks: DataFrame, decided_to: int | None) -> DataFrame:
     return alerts.unionByName(still_open).unionByName(needed)
 
 
-def stream_overdue_followups(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def stream_overdue_followups(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the call records that have arrived; return every alert raised so far.
 
     A row gives call_id, lead_id, interested_at and overdue_since, seven

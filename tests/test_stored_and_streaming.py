@@ -276,6 +276,29 @@ def test_finished_days_have_their_final_counts(spark, data_root):
     assert multiset(finished) == multiset(final.join(finished.select("call_date").distinct(), "call_date").select(*finished.columns))
 
 
+@pytest.mark.parametrize("stream,batch", [
+    (monitors.stream_stage_funnel, monitors.stage_funnel),
+])
+def test_running_counts_over_one_and_many_micro_batches(spark, odd_dir, stream, batch):
+    run, calls = make_mixed_files(spark, odd_dir)
+    expected = multiset(batch(calls))
+    assert multiset(stream(spark, f"{run}/landing/*", f"{run}/one", f"{run}/ckpt-one")) == expected
+    assert len(os.listdir(f"{run}/one/snapshots")) == 1
+    assert multiset(stream(spark, f"{run}/landing/*", f"{run}/many", f"{run}/ckpt-many", files_per_batch=2)) == expected
+    assert len(os.listdir(f"{run}/many/snapshots")) > 1
+
+
+def test_running_counts_go_on_after_a_restart(spark):
+    run = fresh_dir()
+    # Made-up calls: the second delivery repeats a lead, also with a null stage, and brings a new one.
+    for i, leads in enumerate(["AB", "AC"]):
+        rows = [(i, lead, stage, "1/3/2022", "successful", "x") for lead in leads for stage in ("lead", None)]
+        calls = spark.createDataFrame([(*r, None) for r in rows], INTERACTIONS).withColumn("logged_at", F.timestamp_seconds(F.lit(1_641_200_000 + i)))
+        calls.write.parquet(f"{run}/landing/b={i}")
+        funnel_now = monitors.stream_stage_funnel(spark, f"{run}/landing/*", f"{run}/funnel", f"{run}/ckpt-funnel").collect()
+    assert [tuple(r) for r in funnel_now] == [("lead", 3, 3)]
+
+
 def test_csv_as_other_tools_write_it(spark):
     # Made-up fields with commas, doubled quotes and a line break.
     rows = [["1", 'say "hi", twice'], ["2", "two\nlines"], ["3", ""]]
