@@ -35,15 +35,6 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def _snapshot_sink(spark: SparkSession, out_dir: str):
-    """foreachBatch writer keeping one committed snapshot per micro-batch."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_once(df, f"{out_dir}/snapshots/b={batch_id:012d}")
-
-    return write
-
-
 def _before(units: list[str], batch: str) -> list[str]:
     return [unit for unit in units if unit.rsplit("/", 1)[1] < batch]
 
@@ -130,7 +121,7 @@ def kept_daily_rows(calls: DataFrame) -> DataFrame:
 def _daily_parts(kept: DataFrame, distinct_leads: DataFrame) -> DataFrame:
     calls = kept.select("call_date", "lead_stage", "logged_at", "successful", F.lit("call").alias("kind"))
     leads = distinct_leads.select(
-        "call_date", "lead_stage", "logged_at", F.lit(False).alias("successful"), F.lit("lead").alias("kind")
+        "call_date", "lead_stage", F.lit(None).cast("timestamp").alias("logged_at"), F.lit(False).alias("successful"), F.lit("lead").alias("kind")
     )
     return calls.unionByName(leads).groupBy("call_date", "lead_stage").agg(
         F.count_if(F.col("kind") == "call").alias("n_calls"),
@@ -183,14 +174,13 @@ def stream_daily_counts(spark: SparkSession, landing: str, out_dir: str, checkpo
                         files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming daily counts; return the latest result for every day."""
     kept = kept_daily_rows(read_call_stream(spark, landing, files_per_batch))
-    counts = _daily_parts(kept, kept.dropDuplicates(["call_date", "lead_stage", "lead_id"]))
-    _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(spark, out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def count(df: DataFrame, batch_id: int) -> None:
+        batch = f"b={batch_id:012d}"
+        leads = _new_marks(df.select("call_date", "lead_stage", "lead_id"), out_dir, batch)
+        _add_to_snapshot(_daily_parts(df, leads), out_dir, batch, ["call_date", "lead_stage"])
+
+    _run(kept.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _append_finished_days(spark, out_dir)
     latest = latest_snapshot(spark, out_dir)
     if latest is None:

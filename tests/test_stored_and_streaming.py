@@ -278,6 +278,7 @@ def test_finished_days_have_their_final_counts(spark, data_root):
 
 @pytest.mark.parametrize("stream,batch", [
     (monitors.stream_stage_funnel, monitors.stage_funnel),
+    (monitors.stream_daily_counts, monitors.daily_counts),
 ])
 def test_running_counts_over_one_and_many_micro_batches(spark, odd_dir, stream, batch):
     run, calls = make_mixed_files(spark, odd_dir)
@@ -296,7 +297,9 @@ def test_running_counts_go_on_after_a_restart(spark):
         calls = spark.createDataFrame([(*r, None) for r in rows], INTERACTIONS).withColumn("logged_at", F.timestamp_seconds(F.lit(1_641_200_000 + i)))
         calls.write.parquet(f"{run}/landing/b={i}")
         funnel_now = monitors.stream_stage_funnel(spark, f"{run}/landing/*", f"{run}/funnel", f"{run}/ckpt-funnel").collect()
+        daily_now = monitors.stream_daily_counts(spark, f"{run}/landing/*", f"{run}/daily", f"{run}/ckpt-daily").collect()
     assert [tuple(r) for r in funnel_now] == [("lead", 3, 3)]
+    assert {(r.lead_stage, r.n_calls, r.n_successful, r.n_leads) for r in daily_now} == {("lead", 4, 4, 3), (None, 4, 4, 3)}
 
 
 def test_csv_as_other_tools_write_it(spark):
