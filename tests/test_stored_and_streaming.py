@@ -280,8 +280,12 @@ def test_finished_days_have_their_final_counts(spark, data_root):
     (monitors.stream_stage_funnel, monitors.stage_funnel),
     (monitors.stream_daily_counts, monitors.daily_counts),
 ])
-def test_running_counts_over_one_and_many_micro_batches(spark, odd_dir, stream, batch):
-    run, calls = make_mixed_files(spark, odd_dir)
+def test_running_counts_over_one_and_many_micro_batches(spark, stream, batch):
+    run = fresh_dir()
+    # Made-up calls: 40 leads, some called again in other files, some stages and statuses null.
+    rows = [(i, f"L{i % 40}", [None, "lead", "awareness"][i % 3], f"1/{1 + i % 5}/2022", [None, "successful"][i % 2], "x", None) for i in range(300)]
+    calls = spark.createDataFrame(rows, INTERACTIONS).withColumn("logged_at", F.timestamp_seconds(F.lit(1_641_200_000) + F.col("call_id")))
+    calls.repartition(7, F.xxhash64("call_id")).write.parquet(f"{run}/landing/b=0")
     expected = multiset(batch(calls))
     assert multiset(stream(spark, f"{run}/landing/*", f"{run}/one", f"{run}/ckpt-one")) == expected
     assert len(os.listdir(f"{run}/one/snapshots")) == 1
