@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct, ratio_pct_sql
+from leadflow.functions.spread import spread
 from leadflow.functions.text import AFFORDABILITY_REASON, canonical_reason
 from leadflow.operators.cleaning import CLEANED_LEADS_SQL, CLEANED_REASONS_SQL, canonical_reason_sql, impute_ages
 from leadflow.schemas import REASON_COLUMNS
@@ -155,14 +156,14 @@ def reasons_by_cycle(reasons: DataFrame, assignments: DataFrame) -> DataFrame:
     assigned in two cycles counts in both; null cycles are left out.
     """
     stage_names = {DEMO: "demo", CONSIDER: "consider", CONVERT: "convert"}
-    long = reasons.select(
+    long = spread(reasons.select("lead_id", *stage_names), "lead_id").select(
         "lead_id",
         F.explode(F.array(*[
             F.struct(F.lit(stage).alias("stage"), canonical_reason(F.col(c)).alias("reason"))
             for c, stage in stage_names.items()
         ])).alias("r"),
     ).where(F.col("r.reason").isNotNull()).select("lead_id", "r.stage", "r.reason").distinct()
-    cycles = assignments.where(F.col("cycle").isNotNull()).select("cycle", "lead_id").distinct()
+    cycles = spread(assignments.where(F.col("cycle").isNotNull()).select("cycle", "lead_id"), "lead_id").distinct()
     return long.join(cycles, "lead_id").groupBy("cycle", "stage", "reason").agg(
         F.count("*").alias("n_leads")
     )
