@@ -37,9 +37,8 @@ def reasons_by(reasons: DataFrame, leads: DataFrame, reason: str, segment: str)
 
     A null segment value forms its own group.
     """
-    pairs = reasons.where(F.col(reason).isNotNull()).select("lead_id", reason).join(
-        leads.select("lead_id", segment), "lead_id"
-    )
+    given = spread(reasons.where(F.col(reason).isNotNull()).select("lead_id", reason), "lead_id")
+    pairs = given.join(leads.select("lead_id", segment), "lead_id")
     return pairs.groupBy(segment, reason).agg(F.count("lead_id").alias("total_leads"))
 
 
