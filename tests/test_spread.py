@@ -19,6 +19,7 @@ def tables(spark):
 @pytest.mark.parametrize("counts", [
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONVERT),
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONSIDER),
+    lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.DEMO),
     lambda t: reasons.reasons_by_cycle(t["reasons"], t["assignments"]),
 ])
 def test_reasons_meet_their_leads_in_all_partitions(tables, counts):
