@@ -1,8 +1,8 @@
 """The tables behind the dashboard: one resolved record per lead, and its totals for every slicer setting.
 
 The call log is read once and reduced per (lead, call) before it is
-reduced per lead, so copies of a call and a lead with very many calls
-collapse before the shuffle.  All per-lead parts are grouped by lead, so
+reduced per lead, so a lead with very many calls is dealt over many tasks
+and collapses before the shuffle by lead.  All per-lead parts are grouped by lead, so
 joining them moves no row again.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.metrics import pct, ratio_pct_sql
+from leadflow.functions.spread import spread
 from leadflow.functions.spelling import commonest, with_one_spelling
 from leadflow.operators.cleaning import CLEANED_LEADS_SQL, CLEANED_REASONS_SQL, IMPUTE_OUTLIERS_SQL, impute_ages, impute_watch, merge_reason_spellings
 from leadflow.operators.funnel import LEAD, exit_stage, is_conversion_stage, is_interested
@@ -30,7 +31,7 @@ EXITS = {
 def lead_profiles(leads: DataFrame, demos: DataFrame, assignments: DataFrame) -> DataFrame:
     """What is known of each lead before any call: segments, age, first cycle and best view of a demo."""
     people = with_one_spelling(impute_ages(leads).where(F.col(LEAD).isNotNull()), SEGMENTS)
-    people = people.groupBy(LEAD).agg(*map(commonest, ["age", *SEGMENTS]))
+    people = spread(people, LEAD).groupBy(LEAD).agg(*map(commonest, ["age", *SEGMENTS]))
     cycles = assignments.groupBy(LEAD).agg(F.min("cycle").alias("first_cycle"))
     views = impute_watch(demos).groupBy(LEAD).agg(F.max("watched_percentage").alias("best_watched"), F.lit(True).alias("has_demo"))
     return people.join(cycles, LEAD, "left").join(views, LEAD, "left")
@@ -38,7 +39,8 @@ def lead_profiles(leads: DataFrame, demos: DataFrame, assignments: DataFrame) ->
 
 def lead_calls(interactions: DataFrame) -> DataFrame:
     """Number of calls, interest and conversion of each lead in the call log."""
-    calls = interactions.groupBy(LEAD, "call_id").agg(F.bool_or(is_interested()).alias("interest"), F.bool_or(is_conversion_stage()).alias("conversion"))
+    calls = spread(interactions.select(LEAD, "call_id", is_interested().alias("interest"), is_conversion_stage().alias("conversion")), LEAD, "call_id")
+    calls = calls.groupBy(LEAD, "call_id").agg(F.bool_or("interest").alias("interest"), F.bool_or("conversion").alias("conversion"))
     return calls.groupBy(LEAD).agg(F.count("call_id").alias("n_calls"), F.bool_or("interest").alias("has_interest"), F.bool_or("conversion").alias("has_conversion"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.spread import spread
 from leadflow.operators.dashboard import dashboard_model, lead_calls, lead_reasons, lead_table
 from leadflow.operators.funnel import LEAD
 from leadflow.sources.committed import committed_attempt, committed_units, read_unit, write_once
@@ -26,7 +27,7 @@ def next_lead_table(before: DataFrame | None, delivered: dict[str, DataFrame], r
     """
     if before is None or any(delivered[name].take(1) for name in ("leads", "demos", "assignments")):
         return dashboard_model(*(rows[name] for name in ("leads", "demos", "reasons", "assignments", "interactions")))
-    named = delivered["interactions"].select(LEAD).union(delivered["reasons"].select(LEAD)).distinct()
+    named = spread(delivered["interactions"].select(LEAD).union(delivered["reasons"].select(LEAD)).distinct(), LEAD)
     profiles = before.join(named, LEAD, "left_semi").withColumn("has_demo", F.col("exit_stage") != "Dropped at Demo Stage").drop("n_calls", "exit_stage", "drop_reason")
     calls, reasons = (rows[name].join(named, LEAD, "left_semi") for name in ("interactions", "reasons"))
     return before.join(named, LEAD, "left_anti").unionByName(lead_table(profiles, lead_calls(calls), lead_reasons(reasons)))
@@ -35,7 +36,7 @@ def next_lead_table(before: DataFrame | None, delivered: dict[str, DataFrame], r
 def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Leads whose record differs, with the calls, exit stage and drop-out reason of both."""
     told = ["n_calls", "exit_stage", "drop_reason"]
-    old = before.select(LEAD, F.struct(*before.columns).alias("old"))
+    old = spread(before, LEAD).select(LEAD, F.struct(*before.columns).alias("old"))
     new = after.select(LEAD, F.struct(*before.columns).alias("new"))
     changed = old.join(new, LEAD, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return changed.select(LEAD, *[c for name in told for c in (F.col(f"old.{name}").alias(f"{name}_before"), F.col(f"new.{name}"))])

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from leadflow.operators import reasons
+from leadflow.operators.dashboard import dashboard_model
 from leadflow.schemas import RAW_TABLES
 
 
@@ -16,6 +17,15 @@ def tables(spark):
             for name, schema in RAW_TABLES.items()}
 
 
+def n_partitions(df):
+    return df.rdd.getNumPartitions()
+
+
+def test_lead_table_keeps_its_partitions(spark, tables):
+    model = dashboard_model(*(tables[name] for name in ("leads", "demos", "reasons", "assignments", "interactions")))
+    assert n_partitions(model) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("counts", [
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONVERT),
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONSIDER),
