@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.dates import parse_date_text
+from leadflow.functions.spread import spread
 from leadflow.functions.stages import is_successful
 from leadflow.sources.committed import committed_units, read_unit, write_once
 from leadflow.streaming.call_log import read_call_stream
@@ -197,21 +198,28 @@ def finished_days(spark: SparkSession, out_dir: str) -> DataFrame | None:
 # Unreached alerts --------------------------------------------------------------------
 
 FIRST_CALLS = 3
+# The calls of one lead and stage are first looked through in so many parts.
+CALL_PARTS = 16
 
 
 def first_calls(calls: DataFrame) -> DataFrame:
     """The three earliest distinct calls of every lead and stage.
 
-    Copies of a call share a rank, so Spark can drop later calls before the
-    shuffle and a hot lead sends few rows.
+    They are among the earliest of each part of the calls, so a hot lead is
+    first reduced in many parts.  Copies of a call fall in one part and share
+    a rank.
     """
-    order = Window.partitionBy("lead_id", "lead_stage").orderBy("logged_at", "call_id")
-    return calls.withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= FIRST_CALLS).drop("_n").distinct()
+    def earliest(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("logged_at", "call_id")
+        return spread(rows, *keys).withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= FIRST_CALLS).drop("_n")
+
+    parts = calls.withColumn("_part", F.pmod(F.xxhash64("call_id"), F.lit(CALL_PARTS)))
+    return earliest(earliest(parts, "lead_id", "lead_stage", "_part").drop("_part"), "lead_id", "lead_stage").distinct()
 
 
 def _alerts(firsts: DataFrame) -> DataFrame:
     """Keys whose three first calls all failed."""
-    per_key = firsts.groupBy("lead_id", "lead_stage").agg(
+    per_key = spread(firsts, "lead_id", "lead_stage").groupBy("lead_id", "lead_stage").agg(
         F.count("*").alias("_k"), F.bool_and("failed").alias("_all_failed"), F.max("logged_at").alias("alerted_at")
     )
     return per_key.where((F.col("_k") == FIRST_CALLS) & F.col("_all_failed")).select("lead_id", "lead_stage", "alerted_at")
@@ -239,7 +247,9 @@ def stream_unreached_alerts(spark: SparkSession, landing: str, alerts_dir: str,
         merged = committed_units(spark, f"{alerts_dir}/merged", "b=")
         newer = [u for u in read if not merged or u.rsplit("/", 1)[1] > merged[-1].rsplit("/", 1)[1]]
         if newer:
-            write_once(first_calls(_read_units(spark, merged[-1:] + newer)), f"{alerts_dir}/merged/{last}")
+            units = merged[-1:] + newer
+            firsts = _read_units(spark, units)
+            write_once(first_calls(firsts) if len(units) > 1 else firsts, f"{alerts_dir}/merged/{last}")
         raised = _alerts(read_unit(spark, f"{alerts_dir}/merged/{last}"))
         earlier = [u for u in committed_units(spark, f"{alerts_dir}/alerts", "b=") if not u.endswith(last)]
         if earlier:

@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.operators import reasons
 from leadflow.operators.dashboard import dashboard_model
 from leadflow.schemas import RAW_TABLES
+from leadflow.streaming.monitors import first_calls
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,11 @@ def test_lead_table_keeps_its_partitions(spark, tables):
     assert n_partitions(model) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_first_calls_keep_their_partitions(spark, tables):
+    calls = tables["interactions"].select("lead_id", "lead_stage", "call_id", "logged_at", F.lit(True).alias("failed"))
+    assert n_partitions(first_calls(calls)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("counts", [
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONVERT),
     lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reasons.CONSIDER),
