@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from leadflow.functions.dates import parse_date_text
+from leadflow.functions.spread import count_copies, in_parts
 
 # Columns with fewer values than this are ranked in full; above it the
 # approximate sketch (relative error 1/SKETCH_ACCURACY) brackets each rank.
@@ -318,6 +319,25 @@ def value_text(col: Column, data_type) -> Column:
     return col.cast("string")
 
 
+def counted_values(tables: dict[str, DataFrame], readable: bool = True) -> DataFrame:
+    """Every distinct value of every column as (table_name, column_name, value text) and its number of rows ``_n``.
+
+    Tables are dealt in small parts before their columns are taken apart, so
+    no task holds the values of a whole file.  With ``readable`` false, values are plain string casts: still one text
+    per distinct value, which is all that counting distinct values needs.
+    """
+    frames = []
+    for name, df in tables.items():
+        texts = in_parts(df).select("_part", *[
+            (value_text(F.col(f.name), f.dataType) if readable else F.col(f.name).cast("string")).alias(f.name)
+            for f in df.schema.fields
+        ])
+        # Unlike unpivot, inline leaves rows known to be dealt by part, so they aren't dealt again.
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])
+        frames.append(texts.select(F.lit(name).alias("table_name"), F.inline(values), "_part"))
+    return count_copies(frames)
+
+
 def long_values(tables: dict[str, DataFrame], readable: bool = True) -> DataFrame:
     """Every value of every column as (table_name, column_name, value text).
 
@@ -346,11 +366,10 @@ def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
 def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column; none for a table without rows.
 
-    Each distinct value is counted first: copies collapse before the
-    shuffle, and the totals then add up one row per distinct value.
+    Each distinct value is counted first, and the totals then add up one
+    row per distinct value.
     """
-    per_value = long_values(tables, readable=False).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("_n"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    return counted_values(tables, readable=False).groupBy("table_name", "column_name").agg(
         F.sum("_n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
         F.count("value").alias("n_distinct"),

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import reasons
+from leadflow.operators import profiling, reasons
 from leadflow.operators.dashboard import dashboard_model
 from leadflow.schemas import RAW_TABLES
 from leadflow.streaming.monitors import first_calls
@@ -42,3 +42,11 @@ def test_first_calls_keep_their_partitions(spark, tables):
 def test_reasons_meet_their_leads_in_all_partitions(tables, counts):
     plan = counts(tables)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("counts", [profiling.value_counts])
+def test_tables_are_dealt_before_they_are_counted(tables, counts):
+    """Twice per table or column list: in parts as read, then by value; nothing else is dealt by value."""
+    plan = counts(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") > len(tables)
+    assert not [line for line in plan.splitlines() if "_part" in line and "ENSURE_REQUIREMENTS" in line]
