@@ -270,27 +270,12 @@ def describe_dates(demos: DataFrame, col: str = "demo_watched_date", exact_below
     )
 
 
-def string_long(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(table_name, column_name, value) over string columns, and the list of those columns."""
-    frames, names = [], []
-    for name, df in tables.items():
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        names.extend((name, c) for c in cols)
-        frames.append(
-            df.select(*cols).unpivot([], cols, "column_name", "value")
-            .select(F.lit(name).alias("table_name"), "column_name", "value")
-        )
-    spark = next(iter(tables.values())).sparkSession
-    columns = spark.createDataFrame(names, "table_name string, column_name string")
-    return union_all(frames), columns
-
-
 def describe_categorical(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, distinct count, commonest value and its frequency of every text column."""
-    long, columns = string_long(tables)
-    counts = long.where(F.col("value").isNotNull()).groupBy("table_name", "column_name", "value").agg(
-        F.count("*").alias("cnt")
-    )
+    texts = {name: df.select(*[f.name for f in df.schema if isinstance(f.dataType, StringType)]) for name, df in tables.items()}
+    names = [(name, c) for name, df in texts.items() for c in df.columns]
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(names, "table_name string, column_name string")
+    counts = counted_values(texts, readable=False).where("value IS NOT NULL").withColumnRenamed("_n", "cnt")
     summary = counts.groupBy("table_name", "column_name").agg(
         F.sum("cnt").alias("n"),
         F.count("*").alias("n_unique"),
@@ -338,29 +323,9 @@ def counted_values(tables: dict[str, DataFrame], readable: bool = True) -> DataF
     return count_copies(frames)
 
 
-def long_values(tables: dict[str, DataFrame], readable: bool = True) -> DataFrame:
-    """Every value of every column as (table_name, column_name, value text).
-
-    With ``readable`` false, values are plain string casts: still one text
-    per distinct value, which is all that counting distinct values needs.
-    """
-    frames = []
-    for name, df in tables.items():
-        texts = df.select(*[
-            (value_text(F.col(f.name), f.dataType) if readable else F.col(f.name).cast("string")).alias(f.name)
-            for f in df.schema.fields
-        ])
-        frames.append(
-            texts.unpivot([], df.columns, "column_name", "value").select(
-                F.lit(name).alias("table_name"), "column_name", "value"
-            )
-        )
-    return union_all(frames)
-
-
 def distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct values of every column; null is a value."""
-    return long_values(tables).distinct()
+    return counted_values(tables).drop("_n")
 
 
 def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
