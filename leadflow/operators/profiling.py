@@ -90,11 +90,10 @@ def duplicate_keys(tables: dict[str, DataFrame], key: str = "lead_id") -> DataFr
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct whole rows (nulls equal nulls), as one row.
 
-    Grouping by every column collapses copies map-side, so a row repeated
-    very many times costs one partial row per task.
+    Copies collapse within small parts of the table first, so a row repeated
+    very many times costs one row per part, and no task holds many rows.
     """
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-    return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("n_duplicates"))
+    return count_copies([in_parts(df)]).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("n_duplicates"))
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -48,7 +48,7 @@ def test_distinct_values_keep_their_partitions(spark, tables):
     assert n_partitions(profiling.distinct_values(tables)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("counts", [profiling.value_counts])
+@pytest.mark.parametrize("counts", [profiling.duplicate_rows, profiling.value_counts])
 def test_tables_are_dealt_before_they_are_counted(tables, counts):
     """Twice per table or column list: in parts as read, then by value; nothing else is dealt by value."""
     plan = counts(tables)._jdf.queryExecution().executedPlan().toString()
