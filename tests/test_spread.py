@@ -50,7 +50,7 @@ def test_distinct_values_keep_their_partitions(spark, tables):
 
 @pytest.mark.parametrize("counts", [profiling.duplicate_rows, profiling.value_counts])
 def test_tables_are_dealt_before_they_are_counted(tables, counts):
-    """Twice per table or column list: in parts as read, then by value; nothing else is dealt by value."""
+    """Every table is dealt in parts, then what was counted by value; nothing is dealt in between."""
     plan = counts(tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") > len(tables)
     assert not [line for line in plan.splitlines() if "_part" in line and "ENSURE_REQUIREMENTS" in line]
