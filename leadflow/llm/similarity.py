@@ -1,12 +1,15 @@
 """Join documents whose word-shingle sets have a high Jaccard similarity.
 
-Equal sets are one class from the start.  A pair of different sets can
-only be similar enough if it shares a shingle in the first few shingles of
-both under *every* global order of the shingles.  Three orders are used:
+Equal sets are one class from the start.  Similar sets differ in few
+shingles, so most parts of one, cut at fixed hashes, are parts of the other
+too; only classes that share enough whole parts stay in play.
 
-* hash order decides which classes stay in play at all,
-* rare-first order (exact counts among those) proposes pairs, together
-  with a bound from the positions of the shared shingle,
+A pair of different sets can only be similar enough if it shares a shingle
+in the first few shingles of both under *every* global order of the
+shingles.  Three orders are used:
+
+* rare-first order (exact counts among the classes in play) proposes pairs,
+  together with a bound from the positions of the shared shingle,
 * ascending and descending hash order must both agree before a pair's sets
   are intersected.
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from leadflow.llm.common import let, lower_ascii, read_table, stored, words_of
 
 PAIRS_AT_ONCE = 500
-EXTRA = 0.05  # share of a set by which the hash-order prefix is longer than needed for one common shingle
+SPARE_PARTS = 0.1  # parts a set has beyond those that changes can spoil, as a share of these
 BROADCAST_CLASSES = 1_000_000  # of 16 bytes each
 
 
@@ -46,6 +49,31 @@ def least_overlap(size: Column, percent: int) -> Column:
     return F.ceil(size * percent / 100).cast("int")
 
 
+def most_changes(size: Column, percent: int) -> Column:
+    """Shingles found in only one of two similar sets, at most; ``size`` is that of the smaller set."""
+    return F.floor(size * (100 - percent) / percent)
+
+
+def set_parts(s: Column, percent: int) -> Column:
+    """A sorted set cut at fixed hashes: an array of ``parts`` (hashes of the non-empty ones) and ``needed``.
+
+    A changed shingle spoils one part, so a similar set has at least
+    ``needed`` of the parts too.  The cuts depend on the number of binary
+    digits of the smaller set's size; there is one entry for each number
+    that the smaller set of a pair can have.
+    """
+
+    def cut(digits: Column) -> Column:
+        largest = F.pow(F.lit(2), digits) - 1
+        place = let(F.ceil(most_changes(largest, percent) * F.lit(1 + SPARE_PARTS)) + 2, lambda count: F.transform(s, lambda x: F.shiftright(F.shiftright(x, 32) * count, 32)))
+        starts = let(place, lambda p: F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.coalesce(F.get(p, i - 1) != F.get(p, i), F.lit(True))))
+        parts = let(starts, lambda b: F.transform(b, lambda i, n: F.xxhash64(digits, F.slice(s, i + 1, F.coalesce(F.get(b, n + 1), F.size(s)) - i))))
+        return let(parts, lambda h: F.struct(h.alias("parts"), (F.size(h) - most_changes(F.least(F.size(s), largest), percent)).alias("needed")))
+
+    digits = lambda size: F.length(F.bin(size))
+    return F.transform(F.sequence(digits(least_overlap(F.size(s), percent)), digits(F.size(s))), cut)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and its component's smallest node, for the undirected edges ``x`` - ``y``.
 
@@ -115,21 +143,21 @@ def similarity_components(docs: DataFrame, key: str, text: str, width: int = 5,
     """
     given = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sized = given.select("id", shingle_set(F.col("text"), width).alias("s")).withColumn("size", F.size("s"))
-    wanted = lambda share_of: F.ceil(share_of * F.lit(EXTRA)).cast("int")
-    head = F.slice("s", 1, F.least(F.col("size"), F.col("size") - least_overlap(F.col("size"), percent) + F.greatest(wanted(F.col("size")), F.lit(1))))
-    rows = stored(sized.select("id", "size", F.when(F.col("size") > 0, F.xxhash64("s")).alias("cid"), head.alias("head")), "similarity")
+    cuts = F.when(F.col("size") > 0, set_parts(F.col("s"), percent))
+    rows = stored(sized.select("id", "size", F.when(F.col("size") > 0, F.xxhash64("s")).alias("cid"), cuts.alias("cuts")), "similarity")
 
     known = rows.filter(F.col("cid").isNotNull() & F.col("id").isNotNull())
-    classes = known.groupBy("cid").agg(F.min("id").alias("first_id"), F.first("size").alias("size"))
-    heads = known.groupBy("cid").agg(F.min_by("head", "id").alias("head")).select("cid", F.explode("head").alias("shingle"))
-    repeated = heads.groupBy("shingle").count().filter("count > 1").select("shingle")
-    in_play = heads.join(repeated, "shingle").groupBy("cid").count().join(classes, "cid").filter(
-        F.col("count") >= wanted(least_overlap(F.col("size"), percent)))
+    classes = known.groupBy("cid").agg(F.min("id").alias("first_id"), F.first("size").alias("size"), F.min(F.array_min("cuts.needed")).alias("needed"))
+    parts = known.groupBy("cid").agg(F.first("cuts.parts").alias("parts")).select("cid", F.explode(F.flatten("parts")).alias("part")).repartition("part")
+    # The smallest and largest class also tell whether there are two, and need no second shuffle of the parts.
+    common = parts.groupBy("part").agg(F.min("cid").alias("a"), F.max("cid").alias("b")).filter("a != b").select("part")
+    shared = parts.join(common, "part").groupBy("cid").count()
+    in_play = classes.join(shared, "cid", "left").filter(F.coalesce("count", F.lit(0)) >= F.col("needed"))
     in_play = stored(in_play.select("cid", F.col("first_id").alias("id")), "similarity")
     # Few enough ids go to the texts; more of them meet the texts in a shuffle.
     chosen = F.broadcast(in_play) if in_play.count() <= BROADCAST_CLASSES else in_play
-    sets = given.join(chosen, "id").select("cid", shingle_set(F.col("text"), width).alias("shingles"))
-    sets = stored(sets.filter(F.xxhash64("shingles") == F.col("cid")), "similarity")
+    sets = stored(given.join(chosen, "id").select("cid", shingle_set(F.col("text"), width).alias("shingles")), "similarity")
+    sets = sets.filter(F.xxhash64("shingles") == F.col("cid"))  # before storing, this would become a join key and need the sets of all texts
     if not sets.groupBy("cid").count().filter("count > 1").isEmpty():  # only repeated rows come here twice
         sets = stored(sets.dropDuplicates(["cid"]), "similarity")
 

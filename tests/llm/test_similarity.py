@@ -78,3 +78,41 @@ def test_sample_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.document_components(spark, sf001).collect()}
     assert got == brute(rows, 3, 90)
+
+
+def test_sets_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    """Only near copies have their whole sets stored, however many texts hold the same passage."""
+    rng = random.Random(1)
+    passage = " ".join(f"p{i}" for i in range(150))
+    # Made-up texts: almost half of each is the common passage; the last one nearly repeats the first.
+    texts = [f"{passage} {' '.join(f'u{n}y{j}' for j in range(rng.randrange(180, 220)))}" for n in range(60)]
+    texts.append(texts[0] + " more")
+    whole = []
+
+    def counted(df, job, write=similarity.stored):
+        out = write(df, job)
+        if "shingles" in out.columns:
+            whole.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    got = similarity.similarity_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", 3, 90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {n: n % 60 for n in range(61)}
+    assert whole == [2]
+
+
+@pytest.mark.parametrize("percent", [40, 80, 90, 100])
+def test_similar_sets_share_the_needed_parts(spark, percent):
+    """Sets that differ as much as the threshold allows have enough equal parts, for every size."""
+    rng = random.Random(percent)
+    pairs = []
+    for size in range(1, 140):
+        s = [rng.randrange(-2**63, 2**63) for _ in range(size)]
+        changes = size * (100 - percent) // percent
+        pairs.append((sorted(s), sorted(s + [rng.randrange(-2**63, 2**63) for _ in range(changes)])))
+        kept = -(-2 * size * percent // (100 + percent))  # two sets of this size may have so few in common
+        pairs.append((sorted(s), sorted(s[:kept] + [rng.randrange(-2**63, 2**63) for _ in range(size - kept)])))
+    df = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    for r in df.select(similarity.set_parts(F.col("a"), percent).alias("a"), similarity.set_parts(F.col("b"), percent).alias("b")).collect():
+        a, b = ({p for cut in side for p in cut.parts} for side in r)
+        assert all(len(a & b) >= min(cut.needed for cut in side) for side in r)
