load_changes: look up changed parts in a set, read equal loads once

Symptom: Comparing two loads took 2190 CPU seconds a GB, most of it while reading rows to be counted, and two equal loads were read a second time.
Evidence: The filter for changed parts took one character of a 4096-character text, which walks through the text for every row. That stage used 59 CPU seconds on the call log, while hashing the same rows in full used 10.
Fix: The changed parts are a plain IN list. If there are none, the filter is false and the second read falls away.
Effect: at 1 GB of input CPU 2497 -> 1512 s, shuffle 4.56 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 13728 -> 6016 s, shuffle 27.10 -> 27.12 GB, spill 9.13 -> 8.07 GB, read 20.12 -> 20.12 GB, longest task 89 -> 40 s, peak JVM execution memory of a task 1074 -> 1084 MB; with hot keys, at 1 GB of input CPU 2624 -> 1435 s, shuffle 4.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -37,13 +37,13 @@ def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per lead, the rows added, repeated and removed; rows are equal if all columns are, null equal to null.
 
     Leads are dealt into parts, and parts that did not change are skipped
-    where the rows are read.  Copies of a row are counted before the shuffle.
+    where the rows are read; loads without any change are not read again.
+    Copies of a row are counted before the shuffle.
     """
-    parts = set(changed_parts(earlier, later))
-    marks = "".join("1" if part in parts else "0" for part in range(PARTS))
-    changed = F.substring(F.lit(marks), part_of(F.col(LEAD)) + 1, F.lit(1)) == "1"
-    both = earlier.where(changed).withColumn("_later", F.lit(0)).unionByName(later.where(changed).withColumn("_later", F.lit(1)))
-    counts = both.groupBy(*earlier.columns).agg(F.sum(1 - F.col("_later")).alias("_a"), F.sum("_later").alias("_b"))
+    parts = changed_parts(earlier, later)
+    both = earlier.withColumn("_later", F.lit(0)).unionByName(later.withColumn("_later", F.lit(1))).withColumn("_part", part_of(F.col(LEAD)))
+    changed = both.where(f"_part IN ({', '.join(map(str, parts))})" if parts else "false")
+    counts = changed.groupBy(*earlier.columns).agg(F.sum(1 - F.col("_later")).alias("_a"), F.sum("_later").alias("_b"))
     a, b = F.col("_a"), F.col("_b")
     total = lambda rows, when: F.sum(F.when(when, rows).otherwise(0))
     return counts.where(a != b).groupBy(LEAD).agg(

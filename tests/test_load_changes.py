@@ -28,3 +28,12 @@ def test_equal_parts_are_skipped(spark):
     swapped = rows.selectExpr("lead_id", "n", "if(lead_id = 'L17', b, a) AS a", "if(lead_id = 'L17', a, b) AS b")
     assert len(changed_parts(rows, swapped)) == 1 < PARTS
     assert [tuple(r) for r in table_changes(rows, swapped).collect()] == [("L17", 3, 0, 3)]
+
+
+def test_equal_loads_are_not_read_again(spark, tmp_path):
+    rows = [("L1", None), ("L1", None), (None, "x"), ("", "")]
+    spark.createDataFrame(rows, "lead_id string, a string").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    same, more = table_changes(stored, stored.repartition(3)), table_changes(stored, stored.union(stored.where("a = 'x'")))
+    assert "parquet" not in same._jdf.queryExecution().optimizedPlan().toString() and same.collect() == []
+    assert "parquet" in more._jdf.queryExecution().optimizedPlan().toString() and [tuple(r) for r in more.collect()] == [(None, 0, 1, 0)]
