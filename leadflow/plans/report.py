@@ -33,7 +33,13 @@ def _by_age(reason: str) -> Callable[[Tables], DataFrame]:
     return lambda t: reasons.reasons_by_cleaned_age(t["reasons"], t["leads"], reason)
 
 
+def _funnel_counts(t: Tables) -> DataFrame:
+    """The stored funnel counts if there are any yet, else counted anew."""
+    return t["funnel_counts"] if "funnel_counts" in t else funnel.funnel_counts(t["leads"], t["demos"], t["interactions"])
+
+
 # The analyses of the funnel report, in the order they are written.
+# An analysis also finds the reports written before it among its tables.
 ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "total_leads": lambda t: volumes.total_leads(t["leads"]),
     "conversion_rate": lambda t: funnel.conversion_rate(t["leads"], t["interactions"]),
@@ -42,7 +48,7 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "conversions_per_cycle": lambda t: funnel.conversions_per_cycle(t["assignments"], t["interactions"]),
     "funnel_reach": lambda t: funnel.funnel_reach(t["interactions"], t["demos"]),
     "funnel_counts": lambda t: funnel.funnel_counts(t["leads"], t["demos"], t["interactions"]),
-    "funnel_drop_rates": lambda t: funnel.drop_rates(funnel.funnel_counts(t["leads"], t["demos"], t["interactions"])),
+    "funnel_drop_rates": lambda t: funnel.drop_rates(_funnel_counts(t)),
     "contacted_introduction": _contacted("lead", "lead_introduction", "total_leads_for_introduction"),
     "contacted_demo_schedule": _contacted("lead", "demo_schedule", "total_demo_scheduled_leads"),
     "demo_attendance": lambda t: engagement.demo_attendance(t["demos"]),
@@ -93,9 +99,9 @@ def run_reports(spark: SparkSession, cleaned: Tables, out_dir: str, only: list[s
     names = [n for n in ANALYSES if only is None or n in only]
     for name in names:
         write_once(ANALYSES[name](tables), f"{out_dir}/reports/{name}")
+        tables[name] = read_unit(spark, f"{out_dir}/reports/{name}")
     counts = [
-        read_unit(spark, f"{out_dir}/reports/{name}").agg(F.count("*").alias("n_rows"))
-        .select(F.lit(name).alias("report_name"), "n_rows")
+        tables[name].agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows")
         for name in names
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)

@@ -12,7 +12,7 @@ from leadflow.operators import cleaning, funnel
 from leadflow.plans import loading, report
 from leadflow.schemas import INTERACTIONS
 from leadflow.sources.catalog import read_table, write_table
-from leadflow.sources.committed import committed_attempt
+from leadflow.sources.committed import committed_attempt, read_unit, write_once
 from leadflow.sources.files import read_csv, write_csv
 from leadflow.sources.tables import read_raw
 from leadflow.streaming import call_log, monitors
@@ -120,6 +120,16 @@ def test_report_run_resumes_without_redoing_reports(spark, odd_dir):
         assert result[name] == report.ANALYSES[name](tables).count()
 
 
+def test_drop_rates_come_from_the_stored_counts(spark, odd_dir):
+    out = fresh_dir()
+    cleaned = loading.write_cleaned_tables(spark, odd_dir, out)
+    # Made-up counts, so that rates counted anew would differ.
+    counts = spark.sql("SELECT 100L AS total_leads, 50L AS awareness_leads, 20L AS consideration_leads, 5L AS conversion_leads")
+    write_once(counts, f"{out}/reports/funnel_counts")
+    report.run_reports(spark, cleaned, out, only=["funnel_counts", "funnel_drop_rates"])
+    assert [tuple(r) for r in read_unit(spark, f"{out}/reports/funnel_drop_rates").collect()] == [(50.0, 60.0, 75.0)]
+
+
 def test_csv_round_trip(spark, odd_dir):
     calls = read_raw(spark, odd_dir, "interactions")
     folder = f"{fresh_dir()}/calls_csv"
