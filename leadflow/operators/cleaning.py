@@ -52,8 +52,8 @@ def impute_group_mean(df: DataFrame, col: str, by: str, donor: Column, outlier:
     included) and rounded half away from zero.  An outlier whose group is
     null or has no donor becomes null; non-outliers are unchanged.
 
-    Groups are few and large (a language, an education).  The number of
-    groups is counted first: up to ``broadcast_groups`` the means are
+    Groups are few and large (a language, an education).  The means are
+    worked out first: up to ``broadcast_groups`` of them are fetched and
     broadcast, so the rows are never shuffled; above it the join back is
     salted: each mean is copied ``salts`` times and every row picks one copy
     by a hash of its values, which spreads one group over ``salts`` join
@@ -66,8 +66,9 @@ def impute_group_mean(df: DataFrame, col: str, by: str, donor: Column, outlier:
     )
     columns = df.columns
     flagged = df.withColumn("_outlier", F.coalesce(outlier, F.lit(False)))
-    if means.count() <= broadcast_groups:
-        joined = flagged.join(F.broadcast(means), by, "left")
+    fetched = means.limit(broadcast_groups + 1).toArrow()
+    if fetched.num_rows <= broadcast_groups:
+        joined = flagged.join(F.broadcast(df.sparkSession.createDataFrame(fetched, means.schema)), by, "left")
     else:
         copies = means.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         salted = flagged.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int"))

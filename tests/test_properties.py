@@ -118,6 +118,12 @@ def test_duplicated_calls_change_no_band_or_path(tables):
                 funnel.reassignment_outcome(tables["assignments"], noisy))
 
 
+def test_group_means_are_worked_out_once(tables):
+    """The imputed rows carry the fetched means; nothing is left to aggregate when they are read."""
+    for df in (cleaning.impute_watch(tables["demos"]), cleaning.impute_watch(tables["demos"].where("false"))):
+        assert "Aggregate" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_imputation_and_quarantine_never_shuffle_the_rows_when_ids_are_few(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
